@@ -18,17 +18,34 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 2_000_000
 
 
+def _order_number(df: DataFrame, key: str) -> Column:
+    """A number that never decreases as ``key`` increases (ties allowed)."""
+    dtype = df.schema[key].dataType.typeName()
+    c = F.col(key)
+    if dtype in ("string", "binary"):
+        head = F.substring(F.encode(c, "UTF-8") if dtype == "string" else c, 1, 7)
+        return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("long")
+    if dtype.startswith("timestamp"):
+        return F.unix_micros(c.cast("timestamp"))
+    if dtype == "date":
+        return F.unix_date(c)
+    if dtype == "boolean":
+        return c.cast("int")
+    return c
+
+
 def _with_bucket(df: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
+    df = df.withColumn("_order", _order_number(df, key).cast("double"))
     stats = df.agg(
-        F.min(key).alias("_kmin"),
-        F.max(key).alias("_kmax"),
+        F.min("_order").alias("_kmin"),
+        F.max("_order").alias("_kmax"),
         F.count(F.lit(1)).alias("_n"),
     )
     nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
-    span = F.col("_kmax").cast("double") - F.col("_kmin").cast("double") + F.lit(1.0)
-    offset = F.col(key).cast("double") - F.col("_kmin").cast("double")
-    bucket = F.least(F.floor(offset / span * nb), nb - 1).cast("long")
-    return df.crossJoin(F.broadcast(stats)).withColumn("_bucket", bucket).drop("_kmin", "_kmax", "_n")
+    span = F.col("_kmax") - F.col("_kmin") + F.lit(1.0)
+    offset = F.col("_order") - F.col("_kmin")
+    bucket = F.coalesce(F.least(F.floor(offset / span * nb), nb - 1), F.lit(0)).cast("long")
+    return df.crossJoin(F.broadcast(stats)).withColumn("_bucket", bucket).drop("_kmin", "_kmax", "_n", "_order")
 
 
 def running_max_before(
