@@ -35,17 +35,17 @@ def _order_number(df: DataFrame, key: str) -> Column:
 
 
 def _with_bucket(df: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
-    df = df.withColumn("_order", _order_number(df, key).cast("double"))
+    df = df.withColumn("_ord_key", _order_number(df, key).cast("double"))
     stats = df.agg(
-        F.min("_order").alias("_kmin"),
-        F.max("_order").alias("_kmax"),
-        F.count(F.lit(1)).alias("_n"),
+        F.min("_ord_key").alias("_ord_kmin"),
+        F.max("_ord_key").alias("_ord_kmax"),
+        F.count(F.lit(1)).alias("_ord_n"),
     )
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
-    span = F.col("_kmax") - F.col("_kmin") + F.lit(1.0)
-    offset = F.col("_order") - F.col("_kmin")
+    nb = F.greatest(F.lit(1), F.ceil(F.col("_ord_n") / F.lit(rows_per_bucket)))
+    span = F.col("_ord_kmax") - F.col("_ord_kmin") + F.lit(1.0)
+    offset = F.col("_ord_key") - F.col("_ord_kmin")
     bucket = F.coalesce(F.least(F.floor(offset / span * nb), nb - 1), F.lit(0)).cast("long")
-    return df.crossJoin(F.broadcast(stats)).withColumn("_bucket", bucket).drop("_kmin", "_kmax", "_n", "_order")
+    return df.crossJoin(F.broadcast(stats)).withColumn("_ord_bucket", bucket).drop("_ord_kmin", "_ord_kmax", "_ord_n", "_ord_key")
 
 
 def running_max_before(
@@ -56,15 +56,15 @@ def running_max_before(
     ``order_key`` must be non-null and unique.  Nulls in ``value`` are ignored.
     """
     b = _with_bucket(df, order_key, rows_per_bucket)
-    inside = Window.partitionBy("_bucket").orderBy(order_key).rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_in_bucket", F.max(value).over(inside))
-    per_bucket = b.groupBy("_bucket").agg(F.max(value).alias("_bmax"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_bucket", F.max("_bmax").over(earlier).alias("_carry"))
+    inside = Window.partitionBy("_ord_bucket").orderBy(order_key).rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("_ord_inside", F.max(value).over(inside))
+    per_bucket = b.groupBy("_ord_bucket").agg(F.max(value).alias("_ord_bmax"))
+    earlier = Window.orderBy("_ord_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("_ord_bucket", F.max("_ord_bmax").over(earlier).alias("_ord_carry"))
     return (
-        b.join(carried, "_bucket", "left")
-        .withColumn(out, F.greatest(F.col("_carry"), F.col("_in_bucket")))
-        .drop("_bucket", "_in_bucket", "_carry")
+        b.join(carried, "_ord_bucket", "left")
+        .withColumn(out, F.greatest(F.col("_ord_carry"), F.col("_ord_inside")))
+        .drop("_ord_bucket", "_ord_inside", "_ord_carry")
     )
 
 
@@ -79,14 +79,14 @@ def dense_ids(
     """
     lead = order[0]
     b = _with_bucket(df, lead, rows_per_bucket)
-    inside = Window.partitionBy("_bucket").orderBy(*order)
-    b = b.withColumn("_pos", F.row_number().over(inside))
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_shift"))
+    inside = Window.partitionBy("_ord_bucket").orderBy(*order)
+    b = b.withColumn("_ord_pos", F.row_number().over(inside))
+    sizes = b.groupBy("_ord_bucket").agg(F.count(F.lit(1)).alias("_ord_size"))
+    earlier = Window.orderBy("_ord_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("_ord_bucket", F.coalesce(F.sum("_ord_size").over(earlier), F.lit(0)).alias("_ord_shift"))
     base = start if isinstance(start, Column) else F.lit(start)
     return (
-        b.join(shifts, "_bucket", "left")
-        .withColumn(out, (base + F.col("_shift") + F.col("_pos") - 1).cast("long"))
-        .drop("_bucket", "_pos", "_shift")
+        b.join(shifts, "_ord_bucket", "left")
+        .withColumn(out, (base + F.col("_ord_shift") + F.col("_ord_pos") - 1).cast("long"))
+        .drop("_ord_bucket", "_ord_pos", "_ord_shift")
     )
