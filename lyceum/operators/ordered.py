@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lyceum.session import checkpoint_root
+
 ROWS_PER_BUCKET = 2_000_000
 
 
@@ -69,15 +71,26 @@ def running_max_before(
 
 
 def dense_ids(
-    df: DataFrame, order: list[str], out: str, start: Column | int = 1, rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame,
+    order: list[str],
+    out: str,
+    start: Column | int = 1,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    materialize: bool = True,
 ) -> DataFrame:
     """Adds ``out`` = start, start+1, ... in ascending ``order`` (ties broken by the later keys).
 
     The first order key defines the buckets; rows are numbered inside each
     bucket and shifted by the row count of all earlier buckets.  ``start`` may
-    be a column of a one-row frame already joined in, or an int.
+    be a column of a one-row frame already joined in, or an int.  The numbering
+    reads its input several times (range, bucket sizes, rows), so by default the
+    input is checkpointed once to the shared checkpoint folder first; this also
+    fixes the input, so every pass numbers the same rows.
     """
     lead = order[0]
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     b = _with_bucket(df, lead, rows_per_bucket)
     inside = Window.partitionBy("_ord_bucket").orderBy(*order)
     b = b.withColumn("_ord_pos", F.row_number().over(inside))

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.plans.params import DEFAULT_AS_OF
+from lyceum.session import checkpoint_root
 from lyceum.sources.tables import Tables
 
 RESULT_COLUMNS = ["table_name", "rule", "row_key", "n_rows"]
@@ -93,19 +94,30 @@ def _union(frames: list[DataFrame], spark: SparkSession) -> DataFrame:
     return reduce(DataFrame.unionByName, frames) if frames else _empty(spark)
 
 
-def row_rule_violations(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
-    """Counts rows breaking row-local rules; a rule whose condition is unknown passes."""
-    if not rules:
-        return _empty(df.sparkSession)
+def _rule_entries(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
+    """(table_name, rule, row_key) for every rule a row breaks; a rule whose condition is unknown passes."""
     broken = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]))
+    return df.select(
+        F.lit(table).alias("table_name"), F.explode(broken).alias("rule"), row_key(ROW_KEYS[table]).alias("row_key")
+    )
+
+
+def _count_entries(entries: DataFrame, least: int) -> DataFrame:
     return (
-        df.select(row_key(ROW_KEYS[table]).alias("row_key"), F.explode(broken).alias("rule"))
-        .groupBy("rule", "row_key")
+        entries.groupBy("table_name", "rule", "row_key")
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(F.lit(table).alias("table_name"), "rule", "row_key", "n_rows")
+        .where(F.col("n_rows") >= least)
+        .select(*RESULT_COLUMNS)
     )
 
 
+def row_rule_violations(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
+    """Counts rows breaking row-local rules."""
+    if not rules:
+        return _empty(df.sparkSession)
+    return _count_entries(_rule_entries(df, table, rules), 1)
+
+
 # ---------------------------------------------------------------- row-local rules
 
 def not_null_rules(table: str) -> list[Rule]:
@@ -177,8 +189,12 @@ def domain_rules(table: str) -> list[Rule]:
 
 
 def _row_local(t: Mapping[str, DataFrame], make: Callable[[str], list[Rule]]) -> DataFrame:
+    """Row-local rules of every table: one scan per table, one grouping for all of them."""
     spark = t["account"].sparkSession
-    return _union([row_rule_violations(t[name], name, make(name)) for name in CHECKED_TABLES if make(name)], spark)
+    entries = [_rule_entries(t[name], name, make(name)) for name in CHECKED_TABLES if make(name)]
+    if not entries:
+        return _empty(spark)
+    return _count_entries(reduce(DataFrame.unionByName, entries), 1)
 
 
 def check_not_null(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -216,38 +232,45 @@ def _duplicates(df: DataFrame, table: str, cols: list[str], rule: str | None = N
     )
 
 
+# Unique keys per table: (columns, the account role the key applies to, or None for all rows).
+UNIQUE_KEYS: dict[str, list[tuple[list[str], str | None]]] = {
+    "account": [(["user_id"], None), (["login"], None), (["email"], "TEACHER"), (["email"], "ADMIN")],
+    "course": [(["course_id"], None), (["name"], None)],
+    "teacher_course": [(["teacher_id", "course_id"], None)],
+    "study_group": [(["group_id"], None), (["name"], None), (["curator_teacher_id", "academic_year", "semester"], None)],
+    "student_group_enrollment": [(["enrollment_id"], None)],
+    "schedule_version": [(["schedule_version_id"], None), (["academic_year", "semester", "version_no"], None)],
+    "schedule_item": [(["schedule_item_id"], None)],
+    "schedule_ack": [(["schedule_version_id", "teacher_id"], None)],
+    "teacher_workslot": [(["workslot_id"], None), (["teacher_id", "academic_year", "semester", "day_of_week", "pair_no"], None)],
+    "exam_grade": [(["grade_id"], None), (["retake.retake_id"], None)],
+    "payment": [(["payment_id"], None)],
+}
+PROGRAM_KEYS = [["program_id", "course_id"], ["program_id", "seq_no"]]
+
+
+def _stacked_duplicates(df: DataFrame, table: str, keys: list[tuple[list[str], str | None]]) -> DataFrame:
+    """All of a table's unique keys in one scan: each row yields one (table, rule, key text) entry per
+    key without a null part.  Keys are numbers or single text columns, so the key text identifies the
+    key value exactly."""
+    entries = []
+    for cols, cond in keys:
+        ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+        if cond is not None:
+            ok = ok & F.coalesce(F.col("role") == cond, F.lit(False))
+        entries.append(F.when(ok, F.struct(F.lit("unique:" + ",".join(cols)).alias("rule"), row_key(cols).alias("row_key"))))
+    return df.select(F.explode(F.array_compact(F.array(*entries))).alias("k")).select(
+        F.lit(table).alias("table_name"), F.col("k.rule").alias("rule"), F.col("k.row_key").alias("row_key")
+    )
+
+
 def check_unique(t: Mapping[str, DataFrame]) -> DataFrame:
-    acc = t["account"]
     programs = t["course"].select("course_id", F.explode("programs").alias("p")).select(
         F.col("p.program_id").alias("program_id"), "course_id", F.col("p.seq_no").alias("seq_no")
     )
-    frames = [
-        _duplicates(acc, "account", ["user_id"]),
-        _duplicates(acc, "account", ["login"]),
-        _duplicates(acc.where(F.col("role") == "TEACHER"), "account", ["email"]),
-        _duplicates(acc.where(F.col("role") == "ADMIN"), "account", ["email"]),
-        _duplicates(t["course"], "course", ["course_id"]),
-        _duplicates(t["course"], "course", ["name"]),
-        _duplicates(programs, "course", ["program_id", "course_id"]),
-        _duplicates(programs, "course", ["program_id", "seq_no"]),
-        _duplicates(t["teacher_course"], "teacher_course", ["teacher_id", "course_id"]),
-        _duplicates(t["study_group"], "study_group", ["group_id"]),
-        _duplicates(t["study_group"], "study_group", ["name"]),
-        _duplicates(t["study_group"], "study_group", ["curator_teacher_id", "academic_year", "semester"]),
-        _duplicates(t["student_group_enrollment"], "student_group_enrollment", ["enrollment_id"]),
-        _duplicates(t["schedule_version"], "schedule_version", ["schedule_version_id"]),
-        _duplicates(t["schedule_version"], "schedule_version", ["academic_year", "semester", "version_no"]),
-        _duplicates(t["schedule_item"], "schedule_item", ["schedule_item_id"]),
-        _duplicates(t["schedule_ack"], "schedule_ack", ["schedule_version_id", "teacher_id"]),
-        _duplicates(t["teacher_workslot"], "teacher_workslot", ["workslot_id"]),
-        _duplicates(
-            t["teacher_workslot"], "teacher_workslot", ["teacher_id", "academic_year", "semester", "day_of_week", "pair_no"]
-        ),
-        _duplicates(t["exam_grade"], "exam_grade", ["grade_id"]),
-        _duplicates(t["exam_grade"], "exam_grade", ["retake.retake_id"]),
-        _duplicates(t["payment"], "payment", ["payment_id"]),
-    ]
-    return _union(frames, acc.sparkSession)
+    frames = [_stacked_duplicates(t[name], name, keys) for name, keys in UNIQUE_KEYS.items()]
+    frames.append(_stacked_duplicates(programs, "course", [(cols, None) for cols in PROGRAM_KEYS]))
+    return _count_entries(reduce(DataFrame.unionByName, frames), 2)
 
 
 def check_partial_unique(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -263,76 +286,97 @@ def check_partial_unique(t: Mapping[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- references
 
-def _role_ids(account: DataFrame, role: str) -> DataFrame:
-    return account.where(F.col("role") == role).select(F.col("user_id").alias("_p0")).distinct()
-
-
-def _dangling(child: DataFrame, table: str, cols: list[str], parent: DataFrame, rule: str | None = None) -> DataFrame:
-    """Child rows whose (non-null) reference has no parent row; ``parent`` has columns _p0, _p1, ..."""
-    names = [f"_p{i}" for i in range(len(cols))]
-    keys = ROW_KEYS[table]
-    refs = child.select(row_key(keys).alias("row_key"), *[F.col(c).alias(n) for c, n in zip(cols, names)]).dropna(
-        subset=names
+# Single-valued references: (child table, child columns, parent kind).
+REFERENCES = (
+    ("teacher_course", ["teacher_id"], "teacher"),
+    ("teacher_course", ["course_id"], "course"),
+    ("study_group", ["course_id"], "course"),
+    ("study_group", ["curator_staff_id"], "staff"),
+    ("study_group", ["curator_teacher_id"], "teacher"),
+    ("student_group_enrollment", ["student_id"], "student"),
+    ("student_group_enrollment", ["group_id"], "group"),
+    ("schedule_item", ["schedule_version_id"], "version"),
+    ("schedule_item", ["group_id"], "group"),
+    ("schedule_item", ["teacher_id"], "teacher"),
+    ("schedule_item", ["course_id"], "course"),
+    ("schedule_item", ["teacher_id", "course_id"], "teacher_course"),
+    ("schedule_ack", ["schedule_version_id"], "version"),
+    ("schedule_ack", ["teacher_id"], "teacher"),
+    ("teacher_workslot", ["teacher_id"], "teacher"),
+    ("exam_grade", ["student_user_id"], "student"),
+    ("exam_grade", ["course_id"], "course"),
+    ("exam_grade", ["examiner_teacher_id"], "teacher"),
+    ("exam_grade", ["retake.examiner_teacher_id"], "teacher"),
+    ("payment", ["student_id"], "student"),
+    ("payment", ["teacher_id", "course_id"], "teacher_course"),
+    ("payment", ["accepted_by_staff_user_id"], "staff"),
+)
+
+
+def parent_keys(t: Mapping[str, DataFrame]) -> DataFrame:
+    """(kind, key) of every row a reference may point to, keys as text."""
+    acc = t["account"]
+    roles = acc.where(F.col("role").isin("TEACHER", "STUDENT", "ADMIN")).select(
+        F.when(F.col("role") == "TEACHER", "teacher").when(F.col("role") == "STUDENT", "student").otherwise("staff").alias("kind"),
+        F.col("user_id").cast("string").alias("key"),
     )
-    return (
-        refs.join(parent, names, "left_anti")
-        .groupBy("row_key")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .select(
-            F.lit(table).alias("table_name"), F.lit(rule or "fk:" + ",".join(cols)).alias("rule"), "row_key", "n_rows"
+    parts = [
+        roles,
+        t["course"].select(F.lit("course").alias("kind"), F.col("course_id").cast("string").alias("key")),
+        t["study_group"].select(F.lit("group").alias("kind"), F.col("group_id").cast("string").alias("key")),
+        t["schedule_version"].select(F.lit("version").alias("kind"), F.col("schedule_version_id").cast("string").alias("key")),
+        t["teacher_course"].select(F.lit("teacher_course").alias("kind"), row_key(["teacher_id", "course_id"]).alias("key")),
+    ]
+    return reduce(DataFrame.unionByName, parts).where(F.col("key").isNotNull()).distinct()
+
+
+def _references(t: Mapping[str, DataFrame]) -> DataFrame:
+    """One (table_name, rule, row_key, kind, key) row per non-null reference, one scan per child table."""
+    by_table: dict[str, list[tuple[list[str], str]]] = {}
+    for table, cols, kind in REFERENCES:
+        by_table.setdefault(table, []).append((cols, kind))
+    frames = []
+    for table, refs in by_table.items():
+        entries = []
+        for cols, kind in refs:
+            ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+            entries.append(F.when(ok, F.struct(
+                F.lit("fk:" + ",".join(cols)).alias("rule"), F.lit(kind).alias("kind"), row_key(cols).alias("key"))))
+        frames.append(
+            t[table].select(row_key(ROW_KEYS[table]).alias("row_key"), F.explode(F.array_compact(F.array(*entries))).alias("r"))
+            .select(F.lit(table).alias("table_name"), "r.rule", "row_key", "r.kind", "r.key")
         )
-    )
+    return reduce(DataFrame.unionByName, frames)
 
 
 def check_foreign_keys(t: Mapping[str, DataFrame]) -> DataFrame:
-    acc = t["account"]
-    teacher = _role_ids(acc, "TEACHER")
-    student = _role_ids(acc, "STUDENT")
-    staff = _role_ids(acc, "ADMIN")
-    course = t["course"].select(F.col("course_id").alias("_p0")).distinct()
-    group = t["study_group"].select(F.col("group_id").alias("_p0")).distinct()
-    version = t["schedule_version"].select(F.col("schedule_version_id").alias("_p0")).distinct()
-    pair = t["teacher_course"].select(F.col("teacher_id").alias("_p0"), F.col("course_id").alias("_p1")).distinct()
-
+    """References to missing rows, in two phases so a hot key is never shuffled as a whole:
+    the distinct referenced keys (combined map-side) are anti-joined to the parents' keys, and the
+    usually tiny set of missing keys is then semi-joined back to the references."""
+    refs = _references(t)
+    missing = refs.select("kind", "key").distinct().join(parent_keys(t), ["kind", "key"], "left_anti")
+    # Fixed once: the optimizer would otherwise copy this subtree into every branch of the union of references.
+    checkpoint_root(refs.sparkSession)
+    missing = missing.checkpoint(eager=True)
+    single = (
+        refs.join(missing, ["kind", "key"], "left_semi")
+        .groupBy("table_name", "rule", "row_key")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    course = t["course"].select(F.col("course_id").alias("_ref")).distinct()
     # A course row with several dangling prerequisites counts once.
-    prereq_rows = t["course"].withColumn("_row", F.monotonically_increasing_id())
-    prereq_refs = prereq_rows.select("course_id", "_row", F.explode("prereq_course_ids").alias("_ref"))
     prereq = (
-        prereq_refs.dropna(subset=["_ref"])
-        .join(course.withColumnRenamed("_p0", "_ref"), "_ref", "left_anti")
+        t["course"].withColumn("_row", F.monotonically_increasing_id())
+        .select("course_id", "_row", F.explode("prereq_course_ids").alias("_ref"))
+        .dropna(subset=["_ref"])
+        .join(course, "_ref", "left_anti")
         .select("course_id", "_row")
         .distinct()
         .groupBy(row_key(["course_id"]).alias("row_key"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit("course").alias("table_name"), F.lit("fk:prereq_course_ids").alias("rule"), "row_key", "n_rows")
     )
-    si, eg, pay = t["schedule_item"], t["exam_grade"], t["payment"]
-    frames = [
-        prereq,
-        _dangling(t["teacher_course"], "teacher_course", ["teacher_id"], teacher),
-        _dangling(t["teacher_course"], "teacher_course", ["course_id"], course),
-        _dangling(t["study_group"], "study_group", ["course_id"], course),
-        _dangling(t["study_group"], "study_group", ["curator_staff_id"], staff),
-        _dangling(t["study_group"], "study_group", ["curator_teacher_id"], teacher),
-        _dangling(t["student_group_enrollment"], "student_group_enrollment", ["student_id"], student),
-        _dangling(t["student_group_enrollment"], "student_group_enrollment", ["group_id"], group),
-        _dangling(si, "schedule_item", ["schedule_version_id"], version),
-        _dangling(si, "schedule_item", ["group_id"], group),
-        _dangling(si, "schedule_item", ["teacher_id"], teacher),
-        _dangling(si, "schedule_item", ["course_id"], course),
-        _dangling(si, "schedule_item", ["teacher_id", "course_id"], pair),
-        _dangling(t["schedule_ack"], "schedule_ack", ["schedule_version_id"], version),
-        _dangling(t["schedule_ack"], "schedule_ack", ["teacher_id"], teacher),
-        _dangling(t["teacher_workslot"], "teacher_workslot", ["teacher_id"], teacher),
-        _dangling(eg, "exam_grade", ["student_user_id"], student),
-        _dangling(eg, "exam_grade", ["course_id"], course),
-        _dangling(eg, "exam_grade", ["examiner_teacher_id"], teacher),
-        _dangling(eg, "exam_grade", ["retake.examiner_teacher_id"], teacher),
-        _dangling(pay, "payment", ["student_id"], student),
-        _dangling(pay, "payment", ["teacher_id", "course_id"], pair),
-        _dangling(pay, "payment", ["accepted_by_staff_user_id"], staff),
-    ]
-    return _union(frames, acc.sparkSession)
+    return prereq.unionByName(single.select(*RESULT_COLUMNS))
 
 
 # ---------------------------------------------------------------- timetable clashes

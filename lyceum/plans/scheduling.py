@@ -6,6 +6,8 @@ lessons are numbered k = 0, 1, ... (two per group, groups in id order) and
 lesson k goes to slot (k + offset(teacher)) mod 42, so a teacher never holds
 two lessons in one slot, and neither does a group (its two lessons have
 consecutive k).  A teacher with more than 21 groups cannot place the rest.
+The lesson and placement frames are each read several times, so they are
+checkpointed once to the shared checkpoint folder.
 Within each slot, lessons and rooms are both ranked by capacity, largest
 first, and paired by rank; a group whose lesson finds no room at least as big
 as the group is unplaced as a whole.  The result obeys every clash and
@@ -23,6 +25,7 @@ from lyceum.functions.hashing import seeded_index
 from lyceum.plans.changes import activate_first_version
 from lyceum.plans.derive import assign_group_teachers, slot_of
 from lyceum.plans.params import DEFAULT_AS_OF, DEFAULT_SEED
+from lyceum.session import checkpoint_root
 from lyceum.sources.tables import Tables
 
 SLOTS = 42
@@ -52,9 +55,10 @@ def build_timetable(
     g = g.withColumn("_i", F.row_number().over(by_teacher) - 1).withColumn(
         "_offset", seeded_index(seed, F.lit(SLOTS), F.col("teacher_id"))
     )
+    checkpoint_root(g.sparkSession)
     lessons = g.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_j")).withColumn(
         "_k", F.col("_i") * LESSONS_PER_GROUP + F.col("_j")
-    )
+    ).checkpoint(eager=True)
     over_full = lessons.where(F.col("_i") * LESSONS_PER_GROUP + (LESSONS_PER_GROUP - 1) >= SLOTS).select("group_id").distinct()
     lessons = lessons.join(over_full, "group_id", "left_anti").withColumn(
         "_slot", F.pmod(F.col("_k") + F.col("_offset"), F.lit(SLOTS))
@@ -65,7 +69,7 @@ def build_timetable(
         "classroom_id", F.col("capacity").alias("_room_cap"),
         F.row_number().over(Window.orderBy(F.col("capacity").desc(), F.col("classroom_id"))).alias("_rank"),
     )
-    placed = ranked.join(F.broadcast(room_rank), "_rank", "left")
+    placed = ranked.join(F.broadcast(room_rank), "_rank", "left").checkpoint(eager=True)
     no_room = placed.where(
         F.col("classroom_id").isNull() | (F.col("_room_cap") < F.col("capacity"))
     ).select("group_id").distinct()
