@@ -4,12 +4,11 @@ The payment feed carries redelivered copies (same payment_id, identical
 values), so every view counts a payment once.  How copies are removed depends
 on the grouping key:
 
-* grouped by (student, course) or finer, the feed is hash-partitioned on that
-  key once; dropping copies and aggregating then run inside the same
-  partitions (one shuffle);
-* grouped by course or month, where one course can hold a large share of the
-  rows, copies are dropped on payment_id (an even key) and the aggregate
-  runs map-side before its small shuffle.
+* copies are dropped with a map-side partial aggregate on payment_id (plus
+  the grouping key where the view has one), so a payment delivered many
+  times never reaches a reducer as more than one row per map task;
+* the view's aggregate then combines map-side before its own shuffle, so a
+  course holding a large share of the rows costs one row per map task too.
 """
 
 from __future__ import annotations
@@ -39,8 +38,14 @@ def dedupe_payments(payment: DataFrame) -> DataFrame:
 
 
 def distinct_payments_by(payment: DataFrame, keys: list[str]) -> DataFrame:
-    """Payments once each, hash-partitioned on ``keys`` for a following groupBy(keys)."""
-    return payment.repartition(*keys).dropDuplicates([*keys, "payment_id"])
+    """Payments once each, for a following groupBy(keys).
+
+    Copies are dropped on (keys, payment_id) with a map-side partial
+    aggregate first, so even a payment redelivered a million times leaves each
+    task as one row; the following groupBy(keys) combines map-side as well, so
+    neither shuffle concentrates a hot student or course in one task.
+    """
+    return payment.dropDuplicates([*keys, "payment_id"])
 
 
 def _money_sum(cond: F.Column) -> F.Column:
