@@ -39,3 +39,16 @@ def test_reports_not_empty(spark, sf_mid):
     for run in (reports.run_course_outcomes, reports.run_teacher_workload, reports.run_student_profile,
                 reports.run_unacknowledged_schedules):
         assert run(spark, sf_mid).limit(1).count() == 1
+
+
+def test_cooccurrence_matrix_matches_pairs(spark, sf_small):
+    wide = catalogue.run_course_cooccurrence(spark, sf_small).collect()
+    pairs = {(r.row_course, r.col_course) for r in catalogue.run_course_pairs_sharing_program(spark, sf_small).collect()}
+    cols = [c for c in wide[0].asDict() if c.startswith("c_")]
+    ids = [int(c[2:]) for c in cols]
+    assert ids == sorted(ids) and sorted(r.row_course for r in wide) == ids
+    for r in wide:
+        for c, i in zip(cols, ids):
+            assert r[c] == (1 if (r.row_course, i) in pairs else 0)
+        assert r[f"c_{r.row_course}"] == 0
+    assert all((b, a) in pairs for a, b in pairs)
