@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lyceum.functions.numeric import half_up_rate
@@ -144,3 +144,49 @@ SELECT g.group_id, g.capacity, COALESCE(a.o, 0) AS open_students, COALESCE(a.al,
        COALESCE(COALESCE(a.o, 0) > g.capacity, false) AS over_capacity
 FROM study_group g LEFT JOIN a USING (group_id)
 """
+
+
+OPEN_END = "9999-12-31 00:00:00"
+
+
+def overlapping_enrollments(enrollment: DataFrame) -> DataFrame:
+    """Enrolments that begin before an earlier-starting enrolment of the same student has ended.
+
+    A sweep per student: ordered by (start_at, enrollment_id), each row is
+    compared with the latest end among the rows before it (an open end counts
+    as never ending), so overlaps are found without pairing a student's rows
+    with one another.  ``covering_enrollment_id`` is the earlier row with that
+    latest end (the greater id on ties).  Rows that end before they start hold
+    no time and are left out.
+    """
+    rows = enrollment.where(F.col("end_at").isNull() | (F.col("end_at") >= F.col("start_at"))).where(
+        F.col("start_at").isNotNull()
+    )
+    end = F.coalesce(F.col("end_at"), F.lit(OPEN_END).cast("timestamp_ntz"))
+    before = Window.partitionBy("student_id").orderBy("start_at", "enrollment_id").rowsBetween(Window.unboundedPreceding, -1)
+    swept = rows.withColumn("_cover", F.max(F.struct(end.alias("end"), F.col("enrollment_id").alias("id"))).over(before))
+    return swept.where(F.col("start_at") < F.col("_cover.end")).select(
+        "enrollment_id", "student_id", "group_id", "start_at", "end_at",
+        F.col("_cover.id").alias("covering_enrollment_id"),
+        F.when(F.col("_cover.end") < F.lit(OPEN_END).cast("timestamp_ntz"), F.col("_cover.end")).alias("covering_end_at"),
+    )
+
+
+def run_overlapping_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlapping_enrollments(read_table(spark, data_dir, "student_group_enrollment"))
+
+
+OVERLAPPING_ENROLLMENTS_SQL = """
+WITH r AS (
+  SELECT *, COALESCE(end_at, TIMESTAMP '9999-12-31 00:00:00') AS e FROM student_group_enrollment
+  WHERE start_at IS NOT NULL AND (end_at IS NULL OR end_at >= start_at)
+),
+w AS (
+  SELECT *, max({'e': e, 'id': enrollment_id}) OVER (
+    PARTITION BY student_id ORDER BY start_at, enrollment_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS c
+  FROM r
+)
+SELECT enrollment_id, student_id, group_id, start_at, end_at, c.id AS covering_enrollment_id,
+       CASE WHEN c.e < TIMESTAMP '9999-12-31 00:00:00' THEN c.e END AS covering_end_at
+FROM w WHERE start_at < c.e
+"""

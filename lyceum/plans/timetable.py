@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lyceum.functions.numeric import half_up_rate
 from lyceum.plans.versions import active_version_per_term
 from lyceum.sources.tables import read_table
 
@@ -190,3 +191,51 @@ SELECT academic_year, semester, from_no AS from_version_no, to_no AS to_version_
 UNION ALL
 SELECT academic_year, semester, from_no, to_no, 'removed', group_id, day_of_week, pair_no, teacher_id, course_id, classroom_id FROM removed
 """
+
+
+def room_utilisation(schedule_version: DataFrame, schedule_item: DataFrame) -> DataFrame:
+    """Per (timetable version, classroom): lessons, occupied slots of the 42-slot week, their share,
+    distinct groups and teachers, and slots booked more than once."""
+    keys = ["schedule_version_id", "classroom_id"]
+    per_slot = schedule_item.groupBy(*keys, *SLOT).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.collect_set("group_id").alias("_groups"),
+        F.collect_set("teacher_id").alias("_teachers"),
+    )
+    per_room = per_slot.groupBy(*keys).agg(
+        F.sum("_n").alias("lessons"),
+        F.count(F.lit(1)).alias("used_slots"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_groups")))).cast("bigint").alias("groups"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("_teachers")))).cast("bigint").alias("teachers"),
+        F.count_if(F.col("_n") > 1).alias("double_booked_slots"),
+    )
+    versions = schedule_version.select("schedule_version_id", *TERM, "version_no", "is_active")
+    return per_room.join(F.broadcast(versions), "schedule_version_id").select(
+        "schedule_version_id", *TERM, "version_no", "is_active", "classroom_id", "lessons", "used_slots",
+        half_up_rate(F.col("used_slots"), F.lit(42)).alias("occupancy_pct"), "groups", "teachers", "double_booked_slots",
+    )
+
+
+def run_room_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return room_utilisation(read_table(spark, data_dir, "schedule_version"), read_table(spark, data_dir, "schedule_item"))
+
+
+ROOM_UTILISATION_SQL = """
+WITH s AS (
+  SELECT schedule_version_id, classroom_id, day_of_week, pair_no, COUNT(*) AS n FROM schedule_item GROUP BY 1, 2, 3, 4
+),
+r AS (
+  SELECT schedule_version_id, classroom_id, SUM(n) AS lessons, COUNT(*) AS used_slots,
+         COUNT(*) FILTER (WHERE n > 1) AS double_booked_slots
+  FROM s GROUP BY 1, 2
+),
+d AS (
+  SELECT schedule_version_id, classroom_id, COUNT(DISTINCT group_id) AS groups, COUNT(DISTINCT teacher_id) AS teachers
+  FROM schedule_item GROUP BY 1, 2
+)
+SELECT r.schedule_version_id, v.academic_year, v.semester, v.version_no, v.is_active, r.classroom_id,
+       CAST(r.lessons AS BIGINT) AS lessons, r.used_slots,
+       CAST(((20000 * r.used_slots + 42) // 84) * 0.01 AS DECIMAL(5,2)) AS occupancy_pct, d.groups, d.teachers,
+       r.double_booked_slots
+FROM r JOIN d USING (schedule_version_id, classroom_id) JOIN schedule_version v USING (schedule_version_id)
+"""
