@@ -2,8 +2,8 @@
 
 Stages run in order; each reads the current tables from the run folder,
 writes the tables it produces as new versions below
-``<run>/tables/<table>/<stage>``, and then writes its completion marker
-``<run>/stages/<stage>``.  A restarted run skips every stage whose marker
+``<run>/tables/<table>/<stage>/attempt=<id>``, and then writes its completion
+marker ``<run>/stages/<stage>`` naming that attempt.  Nothing is overwritten.  A restarted run skips every stage whose marker
 exists and redoes an interrupted stage from its inputs on storage, never from
 in-memory lineage.  Every stage is deterministic (seeded picks, explicit
 ``as_of``), so a resumed run ends with the same tables as an uninterrupted one.
@@ -12,6 +12,7 @@ in-memory lineage.  Every stage is deterministic (seeded picks, explicit
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from lyceum.plans.params import DEFAULT_AS_OF, DEFAULT_SEED
 from lyceum.plans.payments import PAYMENT_COLUMNS
 from lyceum.plans.scheduling import build_timetable, latest_group_term
 from lyceum.sources.centre_csv import assemble_centre_tables, load_csv_files
-from lyceum.sources.centre_csv import _exists as path_exists
+from lyceum.sources.storage import path_exists
 
 EMPTY_TABLES = {
     "schedule_version": "schedule_version_id bigint, academic_year smallint, semester smallint, version_no smallint, "
@@ -61,11 +62,17 @@ class LoadRun:
     def done(self, stage: str) -> bool:
         return path_exists(self.spark, f"{self._marker(stage)}/_SUCCESS")
 
+    def _attempt(self, stage: str) -> str:
+        """The attempt id recorded by a completed stage's marker."""
+        return self.spark.read.parquet(self._marker(stage)).first()["attempt"]
+
     def table(self, name: str) -> DataFrame:
         """The newest version of a table written by a completed stage (an empty table if none)."""
         for stage in reversed(STAGES):
-            path = f"{self.run_dir}/tables/{name}/{stage}"
-            if self.done(stage) and path_exists(self.spark, f"{path}/_SUCCESS"):
+            if not self.done(stage):
+                continue
+            path = f"{self.run_dir}/tables/{name}/{stage}/attempt={self._attempt(stage)}"
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
                 return self.spark.read.parquet(path)
         if name in EMPTY_TABLES:
             return self.spark.createDataFrame([], EMPTY_TABLES[name])
@@ -76,9 +83,16 @@ class LoadRun:
         return {n: self.table(n) for n in names}
 
     def _write(self, stage: str, outputs: dict[str, DataFrame]) -> None:
+        """Writes a stage's tables under a new attempt id, then the marker naming that attempt.
+
+        An attempt cut short by a stop is never named by a marker, so readers
+        never see it; the redone stage writes a new attempt beside it.
+        """
+        attempt = uuid.uuid4().hex
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{self.run_dir}/tables/{name}/{stage}")
-        self.spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").parquet(self._marker(stage))
+            df.write.mode("errorifexists").parquet(f"{self.run_dir}/tables/{name}/{stage}/attempt={attempt}")
+        self.spark.createDataFrame([(stage, attempt)], "stage string, attempt string").write.mode(
+            "errorifexists").parquet(self._marker(stage))
 
     # ---- stages
     def _load(self, t) -> dict[str, DataFrame]:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 from lyceum.operators.ordered import dense_ids
 from lyceum.functions.text import clean_text, parse_boolean, parse_date, parse_decimal, parse_integer, parse_timestamp
 from lyceum.sources.csv import CSV_OPTIONS, csv_scan
+from lyceum.sources.storage import path_exists
 
 # (column, kind, required) per source file.
 FILE_SPECS: dict[str, list[tuple[str, str, bool]]] = {
@@ -80,12 +81,6 @@ def _parse(kind: str, cleaned: Column) -> Column:
     return cleaned
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 @dataclass
 class CsvLoad:
     tables: dict[str, DataFrame]   # typed rows per file
@@ -98,7 +93,7 @@ def load_file(spark: SparkSession, csv_dir: str, name: str, as_of: dt.datetime)
     schema = file_schema(name)
     path = f"{csv_dir.rstrip('/')}/{name}.csv"
     empty_rejects = spark.createDataFrame([], "file string, line string, reason string")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema), empty_rejects
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     raw = csv_scan(spark, path, [c for c, _, _ in spec])

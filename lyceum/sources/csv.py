@@ -21,8 +21,8 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Writes ``df`` as header CSV in the centre's dialect (all values as text)."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes ``df`` as header CSV in the centre's dialect (all values as text) to a new folder."""
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     text.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 

@@ -1,30 +1,71 @@
-"""Writing tables as Parquet and reading them back."""
+"""Tables as folders of immutable versions.
+
+Nothing is ever deleted or overwritten in place.  Replacing a table writes a
+new version folder ``<table>/version=<stamp>``; appending adds files to the
+newest version; a reader sees the newest committed version (the one with
+Spark's ``_SUCCESS`` marker).  A write that dies half-way leaves an
+uncommitted folder that readers skip, so a retry simply writes again.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Bulk write in ``overwrite`` (replace) or ``append`` mode.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    Never point ``path`` at a folder that ``df`` itself reads: Spark would
-    delete its own input before reading it.
-    """
-    if mode not in ("overwrite", "append"):
-        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-    df.write.mode(mode).parquet(path)
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
 
 
-def read_back(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed version folders of a table, oldest first."""
+    fs, p = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    names = sorted(
+        s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("version=")
+    )
+    return [f"{table_dir.rstrip('/')}/{n}" for n in names if fs.exists(_fs(spark, f"{table_dir.rstrip('/')}/{n}/_SUCCESS")[1])]
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Writes ``df`` to ``path`` and returns a scan of it, cutting the lineage.
+def new_version_name() -> str:
+    return f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    Used between iterations of loops and before steps that must see one fixed
-    version of their input; ``path`` should lie in the shared checkpoint folder.
+
+def write_table(df: DataFrame, table_dir: str, mode: str = "overwrite") -> str:
+    """Replaces (``overwrite``) or extends (``append``) a table; returns the version folder written.
+
+    Replace writes a fresh version folder; append adds files to the newest
+    committed version (or starts the first one).  Never point ``table_dir`` at
+    a table that ``df`` reads while replacing it with itself in a single step:
+    the new version is written before the old one stops being the newest, so
+    this is safe here, unlike overwriting a folder in place.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    if mode not in ("overwrite", "append"):
+        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
+    spark = df.sparkSession
+    current = committed_versions(spark, table_dir)
+    if mode == "append" and current:
+        target = current[-1]
+        df.write.mode("append").parquet(target)
+        return target
+    target = f"{table_dir.rstrip('/')}/{new_version_name()}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def read_back(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest committed version of a table."""
+    versions = committed_versions(spark, table_dir)
+    if not versions:
+        raise FileNotFoundError(f"no committed version below {table_dir}")
+    return spark.read.parquet(versions[-1])

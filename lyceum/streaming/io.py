@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,10 +45,11 @@ def folder_stream(spark: SparkSession, folder: str, like: DataFrame, max_files_p
 class UpsertLog:
     """An updatable result table kept as a log of keyed upserts.
 
-    Each micro-batch of an update-mode query is written to its own
-    ``batch_id=N`` folder, replacing that folder if the batch is replayed after
-    a failure, so a batch lands exactly once.  Reading keeps, per key, the row
-    of the latest batch that touched it.
+    Each micro-batch of an update-mode query is written to a new folder
+    ``batch_id=N/attempt=<id>``.  A batch replayed after a failure carries the
+    same rows (the checkpoint fixes its input offsets), so readers take one
+    committed attempt per batch and ignore the rest; nothing is overwritten.
+    Reading keeps, per key, the row of the latest batch that touched it.
     """
 
     def __init__(self, path: str, keys: Sequence[str]):
@@ -55,12 +57,18 @@ class UpsertLog:
         self.keys = list(keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
+        log = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*/attempt=*")
+        first_attempt = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        log = log.join(F.broadcast(first_attempt), ["batch_id", "attempt"], "left_semi")
         latest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        return log.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
+        return (
+            log.withColumn("_rank", F.row_number().over(latest))
+            .where(F.col("_rank") == 1)
+            .drop("_rank", "batch_id", "attempt")
+        )
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

@@ -90,3 +90,17 @@ def test_roster_merge_is_idempotent(spark):
     assert got == [(5, 1, 11, "closed"), (8, 1, 10, "opened"), (9, 3, 10, "opened")]
     after = ingest.apply_enrollment_changes(enr, changes)
     assert ingest.roster_enrollment_changes(accepted, after, groups, as_of).count() == 0
+
+
+def test_versioned_table_writes_never_delete(spark, tmp_path):
+    from lyceum.sources.storage import committed_versions, read_back, write_table
+
+    folder = str(tmp_path / "t")
+    a = spark.createDataFrame([(1,), (2,)], "x long")
+    b = spark.createDataFrame([(3,)], "x long")
+    first = write_table(a, folder)
+    write_table(b, folder)
+    write_table(a.limit(1), folder, "append")
+    assert sorted(r.x for r in read_back(spark, folder).collect()) == [1, 3]
+    assert len(committed_versions(spark, folder)) == 2
+    assert sorted(r.x for r in spark.read.parquet(first).collect()) == [1, 2]
