@@ -313,3 +313,32 @@ SELECT 'schedule_version' AS table_name, CAST(schedule_version_id AS VARCHAR) AS
 UNION ALL SELECT 'schedule_item', CAST(schedule_item_id AS VARCHAR) FROM schedule_item WHERE schedule_version_id IN (SELECT * FROM v)
 UNION ALL SELECT 'schedule_ack', CAST(schedule_version_id AS VARCHAR) || '|' || CAST(teacher_id AS VARCHAR) FROM schedule_ack WHERE schedule_version_id IN (SELECT * FROM v)
 """
+
+
+class DeleteRefused(ValueError):
+    """Raised when rows outside the cascade still reference what is being deleted."""
+
+
+def delete_timetable_versions(
+    t: Mapping[str, DataFrame], version_ids: DataFrame, entrance_exam: DataFrame | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Deletes timetable versions as one operation: their lessons and acknowledgements go with them,
+    and entrance exams linked to a deleted lesson lose the link.
+
+    Returns (deleted rows, the changed tables).  Versions and lessons have no
+    restricting references, so this delete is never refused; course deletes
+    are (see ``delete_restrict`` and ``refuse_if_blocked``).
+    """
+    deleted, remaining = delete_cascade(t, version_ids)
+    gone_lessons = t["schedule_item"].join(
+        version_ids.select("schedule_version_id").distinct(), "schedule_version_id", "left_semi"
+    ).select("schedule_item_id")
+    if entrance_exam is not None:
+        remaining["entrance_exam"] = delete_set_null(entrance_exam, "schedule_item_id", gone_lessons, "schedule_item_id")
+    return deleted, remaining
+
+
+def refuse_if_blocked(blockers: DataFrame) -> None:
+    """Refuses a restricted delete as a whole when any blocking row exists."""
+    if blockers.limit(1).count() > 0:
+        raise DeleteRefused("rows still reference the rows to delete; see the blocker report")

@@ -92,3 +92,17 @@ def test_cascade_then_set_null(spark):
     gone = items.join(rest["schedule_item"], "schedule_item_id", "left_anti")
     cleared = changes.delete_set_null(exams, "schedule_item_id", gone, "schedule_item_id")
     assert sorted((r.entrance_exam_id, r.schedule_item_id) for r in cleared.collect()) == [(100, None), (101, 11), (102, None)]
+
+
+def test_version_delete_chain_and_refusal(spark):
+    versions = spark.createDataFrame([(1,), (2,)], "schedule_version_id long")
+    items = spark.createDataFrame([(10, 1), (11, 2)], "schedule_item_id long, schedule_version_id long")
+    acks = spark.createDataFrame([(1, 5, "SEEN")], "schedule_version_id long, teacher_id long, status string")
+    exams = spark.createDataFrame([(100, 10), (101, 11)], "entrance_exam_id long, schedule_item_id long")
+    t = {"schedule_version": versions, "schedule_item": items, "schedule_ack": acks}
+    _, rest = changes.delete_timetable_versions(t, spark.createDataFrame([(1,)], "schedule_version_id long"), exams)
+    assert sorted((r.entrance_exam_id, r.schedule_item_id) for r in rest["entrance_exam"].collect()) == [(100, None), (101, 11)]
+    blockers = spark.createDataFrame([("payment", "course_id", 1, 3)], "child_table string, child_column string, course_id long, n_rows long")
+    with pytest.raises(changes.DeleteRefused):
+        changes.refuse_if_blocked(blockers)
+    changes.refuse_if_blocked(blockers.limit(0))
