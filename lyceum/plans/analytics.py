@@ -87,8 +87,8 @@ def student_history_features(exam_grade: DataFrame, payment: DataFrame, enrollme
 
     Grades, payments and enrolments are stacked as one event stream per
     student; a range window over microseconds ending one microsecond before each
-    event sums what came earlier.  Only the student's own earlier rows enter a
-    grade's features.
+    event sums what came earlier that day, and the totals of earlier days are
+    added.  Only the student's own earlier rows enter a grade's features.
     """
     z = F.lit(0)
     grades = exam_grade.where(F.col("exam_date").isNotNull()).select(
@@ -114,16 +114,32 @@ def student_history_features(exam_grade: DataFrame, payment: DataFrame, enrollme
         z.alias("e_grade"), z.alias("e_pass"), F.lit(0).cast("long").alias("e_gsum"), z.alias("e_paid"),
         F.lit(0).cast("decimal(20,2)").alias("e_psum"), z.alias("e_refund"), z.alias("e_cancel"), F.lit(1).alias("e_enrol"),
     )
-    events = grades.unionByName(pays).unionByName(enrols).withColumn("_us", F.unix_micros(F.col("ts").cast("timestamp")))
-    before = Window.partitionBy("student_id").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    events = grades.unionByName(pays).unionByName(enrols).withColumn(
+        "_us", F.unix_micros(F.col("ts").cast("timestamp"))
+    ).withColumn("_day", F.floor(F.col("_us") / F.lit(86_400_000_000)))
     sums = {
         "prior_attempts": "e_grade", "prior_passes": "e_pass", "prior_grade_sum": "e_gsum", "prior_paid_n": "e_paid",
         "prior_paid_sum": "e_psum", "prior_refund_n": "e_refund", "prior_cancel_n": "e_cancel", "prior_enrolments": "e_enrol",
     }
-    out = events.select(
-        "student_id", "ts", "grade_id", "course_id", "first_attempt", "label",
-        *[F.coalesce(F.sum(src).over(before), F.lit(0)).cast("double").alias(name) for name, src in sums.items()],
-    ).where(F.col("grade_id").isNotNull())
+    # Sums over earlier events run per (student, day); earlier days are carried in from a one-row-per-day
+    # summary, so a student with a very long record is spread over many tasks.
+    inside = Window.partitionBy("student_id", "_day").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("student_id", "_day").agg(*[F.sum(src).alias(f"_d_{name}") for name, src in sums.items()])
+    earlier = Window.partitionBy("student_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("student_id", "_day", *[F.sum(f"_d_{name}").over(earlier).alias(f"_c_{name}") for name in sums])
+    out = (
+        events.select(
+            "student_id", "_day", "ts", "grade_id", "course_id", "first_attempt", "label",
+            *[F.sum(src).over(inside).alias(f"_i_{name}") for name, src in sums.items()],
+        )
+        .where(F.col("grade_id").isNotNull())
+        .join(carried, ["student_id", "_day"])
+        .select(
+            "student_id", "ts", "grade_id", "course_id", "first_attempt", "label",
+            *[(F.coalesce(F.col(f"_c_{name}"), F.lit(0)) + F.coalesce(F.col(f"_i_{name}"), F.lit(0))).cast("double").alias(name)
+              for name in sums],
+        )
+    )
     return out.withColumns({
         "prior_pass_rate": F.when(F.col("prior_attempts") > 0, F.col("prior_passes") / F.col("prior_attempts")).otherwise(0.5),
         "prior_mean_grade": F.when(F.col("prior_attempts") > 0, F.col("prior_grade_sum") / F.col("prior_attempts")).otherwise(60.0),

@@ -163,8 +163,20 @@ def overlapping_enrollments(enrollment: DataFrame) -> DataFrame:
         F.col("start_at").isNotNull()
     )
     end = F.coalesce(F.col("end_at"), F.lit(OPEN_END).cast("timestamp_ntz"))
-    before = Window.partitionBy("student_id").orderBy("start_at", "enrollment_id").rowsBetween(Window.unboundedPreceding, -1)
-    swept = rows.withColumn("_cover", F.max(F.struct(end.alias("end"), F.col("enrollment_id").alias("id"))).over(before))
+    cover = F.struct(end.alias("end"), F.col("enrollment_id").alias("id"))
+    # The sweep runs per (student, month of start); earlier months are carried in from a one-row-per-month
+    # summary, so even a student holding a large share of the rows is spread over many tasks.
+    rows = rows.withColumn("_month", F.trunc(F.col("start_at").cast("date"), "month")).withColumn("_c", cover)
+    inside = Window.partitionBy("student_id", "_month").orderBy("start_at", "enrollment_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    months = rows.groupBy("student_id", "_month").agg(F.max("_c").alias("_mmax"))
+    earlier = Window.partitionBy("student_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    carried = months.select("student_id", "_month", F.max("_mmax").over(earlier).alias("_carry"))
+    swept = (
+        rows.withColumn("_inside", F.max("_c").over(inside))
+        .join(carried, ["student_id", "_month"])
+        .withColumn("_cover", F.greatest(F.col("_carry"), F.col("_inside")))
+    )
     return swept.where(F.col("start_at") < F.col("_cover.end")).select(
         "enrollment_id", "student_id", "group_id", "start_at", "end_at",
         F.col("_cover.id").alias("covering_enrollment_id"),
