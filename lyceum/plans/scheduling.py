@@ -9,8 +9,10 @@ consecutive k).  A teacher with more than 21 groups cannot place the rest.
 The lesson and placement frames are each read several times, so they are
 checkpointed once to the shared checkpoint folder.
 Within each slot, lessons and rooms are both ranked by capacity, largest
-first, and paired by rank; a group whose lesson finds no room at least as big
-as the group is unplaced as a whole.  The result obeys every clash and
+first, and paired by rank (only the top lessons, as many as there are rooms,
+can get one); a group whose lesson finds no room at least as big as the group
+is unplaced as a whole.  The room list is a bounded dimension: its size is
+read once to bound the per-slot ranking, and it is broadcast.  The result obeys every clash and
 capacity rule; it is valid, not optimal.
 """
 
@@ -63,17 +65,20 @@ def build_timetable(
     lessons = lessons.join(over_full, "group_id", "left_anti").withColumn(
         "_slot", F.pmod(F.col("_k") + F.col("_offset"), F.lit(SLOTS))
     )
+    # Only as many lessons as there are rooms can be placed in a slot, so each slot keeps its top lessons by
+    # capacity; with a literal bound Spark cuts every slot to that many rows on the map side (window group limit).
+    n_rooms = rooms.count()
     in_slot = Window.partitionBy("_slot").orderBy(F.col("capacity").desc(), F.col("group_id"), F.col("_j"))
-    ranked = lessons.withColumn("_rank", F.row_number().over(in_slot))
+    ranked = lessons.withColumn("_rank", F.row_number().over(in_slot)).where(F.col("_rank") <= F.lit(n_rooms))
     room_rank = rooms.select(
         "classroom_id", F.col("capacity").alias("_room_cap"),
         F.row_number().over(Window.orderBy(F.col("capacity").desc(), F.col("classroom_id"))).alias("_rank"),
     )
-    placed = ranked.join(F.broadcast(room_rank), "_rank", "left").checkpoint(eager=True)
-    no_room = placed.where(
-        F.col("classroom_id").isNull() | (F.col("_room_cap") < F.col("capacity"))
-    ).select("group_id").distinct()
-    kept = placed.join(no_room, "group_id", "left_anti")
+    fitted = ranked.join(F.broadcast(room_rank), "_rank").where(F.col("_room_cap") >= F.col("capacity"))
+    fitted = fitted.checkpoint(eager=True)
+    whole = fitted.groupBy("group_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == LESSONS_PER_GROUP)
+    no_room = lessons.select("group_id").distinct().join(whole, "group_id", "left_anti")
+    kept = fitted.join(whole.select("group_id"), "group_id", "left_semi")
     day, pair = slot_of(F.col("_slot"))
     out = kept.crossJoin(version).select(
         "schedule_version_id", day.alias("day_of_week"), pair.alias("pair_no"), "group_id", "teacher_id", "course_id",
