@@ -410,20 +410,63 @@ def check_schedule_conflicts(schedule_item: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- the whole report
 
+# Keys that may hold one row only among rows meeting a condition: (table, rule, columns, condition column, value).
+PARTIAL_KEYS = (
+    ("schedule_version", "one_active_version", ["academic_year", "semester"], "is_active", True),
+    ("student_group_enrollment", "one_open_enrollment", ["student_id"], "end_at", None),
+)
+
+
+def _key_entry(rule: str, cols: list[str], cond: Column | None = None) -> Column:
+    ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
+    if cond is not None:
+        ok = ok & F.coalesce(cond, F.lit(False))
+    return F.when(ok, F.struct(F.lit(rule).alias("rule"), row_key(cols).alias("row_key"), F.lit(2).alias("least")))
+
+
+def _table_entries(t: Mapping[str, DataFrame], name: str, as_of: dt.date) -> DataFrame:
+    """Every non-reference rule of one table as (table_name, rule, row_key, least) entries from one scan:
+    row-local rules (an entry per breaking row, reported from one row) and keys (an entry per row,
+    reported from two rows)."""
+    rules = not_null_rules(name) + range_rules(name, as_of) + row_rules(name) + domain_rules(name)
+    entries = [
+        F.when(F.coalesce(cond, F.lit(False)), F.struct(
+            F.lit(rule).alias("rule"), row_key(ROW_KEYS[name]).alias("row_key"), F.lit(1).alias("least")))
+        for rule, cond in rules
+    ]
+    for cols, role in UNIQUE_KEYS.get(name, []):
+        entries.append(_key_entry("unique:" + ",".join(cols), cols, None if role is None else F.col("role") == role))
+    for table, rule, cols, flag, value in PARTIAL_KEYS:
+        if table == name:
+            cond = F.col(flag) == F.lit(value) if value is not None else F.col(flag).isNull()
+            entries.append(_key_entry(rule, cols, cond))
+    if name == "schedule_item":
+        slot = ["schedule_version_id", "day_of_week", "pair_no"]
+        entries += [_key_entry(f"clash:{kind}", [*slot, col]) for kind, col in CLASH_RESOURCES]
+    return t[name].select(F.lit(name).alias("table_name"), F.explode(F.array_compact(F.array(*entries))).alias("e"))
+
+
 def integrity_report(t: Mapping[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF.date()) -> DataFrame:
     """Every check over every table in one violations table.
 
-    The row-local rules of a table share one scan of it.
+    All rules except references come from one projection per table and are
+    counted by a single grouping (keys need two rows, other rules one); the
+    reference checks run as in ``check_foreign_keys``.
     """
-    local = _row_local(
-        t, lambda name: not_null_rules(name) + range_rules(name, as_of) + row_rules(name) + domain_rules(name)
+    programs = t["course"].select(F.explode("programs").alias("p"), "course_id").select(
+        F.col("p.program_id").alias("program_id"), "course_id", F.col("p.seq_no").alias("seq_no"))
+    program_entries = programs.select(
+        F.lit("course").alias("table_name"),
+        F.explode(F.array_compact(F.array(*[_key_entry("unique:" + ",".join(c), c) for c in PROGRAM_KEYS]))).alias("e"),
     )
-    return (
-        local.unionByName(check_unique(t))
-        .unionByName(check_partial_unique(t))
-        .unionByName(check_foreign_keys(t))
-        .unionByName(check_schedule_conflicts(t["schedule_item"]))
+    entries = reduce(DataFrame.unionByName, [_table_entries(t, name, as_of) for name in CHECKED_TABLES] + [program_entries])
+    counted = (
+        entries.groupBy("table_name", F.col("e.rule").alias("rule"), F.col("e.row_key").alias("row_key"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.max("e.least").alias("_least"))
+        .where(F.col("n_rows") >= F.col("_least"))
+        .select(*RESULT_COLUMNS)
     )
+    return counted.unionByName(check_foreign_keys(t))
 
 
 class IntegrityViolations(ValueError):
