@@ -50,9 +50,8 @@ def sf_mid() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    if not os.path.isdir(path):
-        path = os.path.join(data_root(), "odd")
+    """The copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd-rows copy of the tables")
     return path

@@ -104,3 +104,19 @@ def test_versioned_table_writes_never_delete(spark, tmp_path):
     assert sorted(r.x for r in read_back(spark, folder).collect()) == [1, 3]
     assert len(committed_versions(spark, folder)) == 2
     assert sorted(r.x for r in spark.read.parquet(first).collect()) == [1, 2]
+
+
+def test_strict_roster_load_refuses_rejects(spark, tmp_path):
+    from lyceum.sources.roster import RosterRejected
+
+    # Made-up roster lines for the test.
+    roster = spark.createDataFrame([("1", "Анна", "10", None, None, None), ("x2", "Борис", "10", None, None, None)],
+                                   "user_id string, fio string, group_id string, phone string, email string, comment string")
+    groups = spark.createDataFrame([(10,)], "group_id long")
+    load = load_roster(roster, groups)
+    enr = spark.createDataFrame([], "enrollment_id long, student_id long, group_id long, start_at timestamp_ntz, end_at timestamp_ntz")
+    with pytest.raises(RosterRejected):
+        ingest.write_roster_load(load, enr, str(tmp_path / "strict"), dt.datetime(2026, 2, 1), strict=True)
+    ingest.write_roster_load(load, enr, str(tmp_path / "lenient"), dt.datetime(2026, 2, 1))
+    from lyceum.sources.storage import read_back
+    assert [r.reason for r in read_back(spark, str(tmp_path / "lenient" / "roster_rejected")).collect()] == ["bad_integer"]

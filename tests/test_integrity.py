@@ -70,3 +70,11 @@ def test_partition_count_does_not_matter(spark, sf_small):
     base = integrity.integrity_report(t)
     spread = integrity.integrity_report(Tables(spark, sf_small, {n: t[n].repartition(13) for n in integrity.CHECKED_TABLES}))
     assert base.exceptAll(spread).count() == 0 and spread.exceptAll(base).count() == 0
+
+
+def test_strict_report_writes_then_refuses(spark, sf_small, tmp_path):
+    t, _, _ = _faulty_tables(spark, sf_small)
+    with pytest.raises(integrity.IntegrityViolations):
+        integrity.write_integrity_report(t, str(tmp_path / "report"), strict=True)
+    written = integrity.write_integrity_report(t, str(tmp_path / "report2"))
+    assert written.where(F.col("rule") == "one_curator").count() == 2
