@@ -310,3 +310,48 @@ a AS (
 SELECT a.accepted_by_staff_user_id, a.month, acc.fio AS staff_fio, a.n_payments, a.amount, a.n_students
 FROM a LEFT JOIN account acc ON acc.user_id = a.accepted_by_staff_user_id
 """
+
+
+def teacher_revenue(payment: DataFrame, account: DataFrame) -> DataFrame:
+    """Per (teacher, calendar year of payment): tuition paid, refunded and net, paying students and courses.
+
+    Each payment counts once; a refund is subtracted in the year it was made.
+    """
+    s = F.col("status")
+    agg = (
+        dedupe_payments(payment)
+        .where(F.col("paid_at").isNotNull())
+        .groupBy("teacher_id", F.year("paid_at").alias("pay_year"))
+        .agg(
+            _money_sum(s == "PAID").alias("paid_amount"),
+            _money_sum(s == "REFUND").alias("refund_amount"),
+            F.count_distinct(F.when(s == "PAID", F.col("student_id"))).alias("paying_students"),
+            F.count_distinct(F.when(s == "PAID", F.col("course_id"))).alias("courses"),
+        )
+    )
+    names = account.select(F.col("user_id").alias("teacher_id"), "fio")
+    return agg.join(names, "teacher_id", "left").select(
+        "teacher_id", "fio", "pay_year", "paid_amount", "refund_amount",
+        (F.col("paid_amount") - F.col("refund_amount")).cast("decimal(21,2)").alias("net_amount"),
+        "paying_students", "courses",
+    )
+
+
+def run_teacher_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return teacher_revenue(read_table(spark, data_dir, "payment"), read_table(spark, data_dir, "account"))
+
+
+TEACHER_REVENUE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payment WHERE paid_at IS NOT NULL),
+a AS (
+  SELECT teacher_id, CAST(year(paid_at) AS INTEGER) AS pay_year,
+         CAST(COALESCE(SUM(price) FILTER (WHERE status = 'PAID'), 0) AS DECIMAL(20,2)) AS paid_amount,
+         CAST(COALESCE(SUM(price) FILTER (WHERE status = 'REFUND'), 0) AS DECIMAL(20,2)) AS refund_amount,
+         COUNT(DISTINCT student_id) FILTER (WHERE status = 'PAID') AS paying_students,
+         COUNT(DISTINCT course_id) FILTER (WHERE status = 'PAID') AS courses
+  FROM p GROUP BY 1, 2
+)
+SELECT a.teacher_id, acc.fio, a.pay_year, a.paid_amount, a.refund_amount,
+       CAST(a.paid_amount - a.refund_amount AS DECIMAL(21,2)) AS net_amount, a.paying_students, a.courses
+FROM a LEFT JOIN account acc ON acc.user_id = a.teacher_id
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("refund_cancel_rates", payments.run_refund_cancel_rates, payments.REFUND_CANCEL_RATES_SQL),
     ("revenue_by_course_month", payments.run_revenue_by_course_month, payments.REVENUE_BY_COURSE_MONTH_SQL),
     ("cashier_activity", payments.run_cashier_activity, payments.CASHIER_ACTIVITY_SQL),
+    ("teacher_revenue", payments.run_teacher_revenue, payments.TEACHER_REVENUE_SQL),
     ("course_outcomes", reports.run_course_outcomes, reports.COURSE_OUTCOMES_SQL),
     ("teacher_workload", reports.run_teacher_workload, reports.TEACHER_WORKLOAD_SQL),
     ("student_profile", reports.run_student_profile, reports.STUDENT_PROFILE_SQL),
