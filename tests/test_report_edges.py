@@ -90,3 +90,52 @@ def test_teacher_workload_edges(spark):
     t["schedule_version"] = t["schedule_version"].withColumn("is_active", F.lit(False))
     none = reports.teacher_workload(t).collect()
     assert all((r.courses_now, r.students, r.working_days, r.busiest_day, r.is_curator) == (0, 0, 0, -1, "Нет") for r in none)
+
+
+def _payments(spark, rows):
+    return spark.createDataFrame(
+        [(i, s, 7, c, Decimal(p), D(2024, 1, 1), st, None) for i, s, c, p, st in rows],
+        "payment_id long, student_id long, teacher_id long, course_id long, price decimal(10,2), paid_at timestamp_ntz, status string, accepted_by_staff_user_id long",
+    )
+
+
+def test_student_profile_edges(spark):
+    accounts = [(1, "STUDENT", "Аня", None, "a@x", "1"), (2, "STUDENT", "Боря", None, None, None),
+                (3, "STUDENT", "Вика", None, None, None), (7, "TEACHER", "Т", "Lead", None, None)]
+    versions = [(1, 2024, 1, 1, False), (2, 2024, 1, 2, True)]
+    groups = [(100, 2024, 1, 10, 10, None), (101, 2024, 1, 11, 10, None)]
+    enrolments = [(1, 1, 100, D(2024, 9, 1), D(2024, 12, 1)), (2, 1, 101, D(2024, 9, 1), None), (3, 3, 100, D(2024, 9, 1), None)]
+    items = [(1, 1, 5, 6, 100, 7, 10, 1),   # a later slot, but in the older version
+             (2, 2, 1, 1, 100, 7, 10, 1), (3, 2, 1, 1, 101, 7, 11, 1)]   # tie in version 2 at (1, 1): course 11 wins
+    grades = [(1, 1, 10, 70, True, False), (2, 1, 12, 50, False, False), (3, 3, 10, 55, False, False)]
+    t = _tables(spark, versions, groups, enrolments, grades, [], accounts, items,
+                courses=[(10, "Алгебра"), (11, "Геометрия"), (12, "Химия")])
+    t["payment"] = _payments(spark, [
+        (1, 1, 10, "100.00", "PAID"), (1, 1, 10, "100.00", "PAID"),   # redelivered copy
+        (2, 1, 10, "50.00", "PAID"),                                  # course paid twice
+        (3, 1, 11, "80.00", "REFUND"), (4, 1, 11, "80.00", "PAID"),   # refund then repayment
+        (5, 3, 10, "30.00", "CANCELED"),
+    ])
+    got = {r.student_id: r for r in reports.student_profile(t).collect()}
+    a = got[1]
+    assert a.last_course == "Геометрия"
+    assert (a.bought_courses, a.total_paid, a.all_paid) == (2, Decimal("230.00"), "Нет")
+    assert (a.completion_pct, a.avg_grade, a.has_unfinished) == (Decimal("50.00"), Decimal("60.00"), "Да")
+    b = got[2]
+    assert (b.last_course, b.bought_courses, b.total_paid, b.all_paid, b.completion_pct, b.avg_grade, b.has_unfinished) == (
+        None, 0, Decimal("0.00"), "Да", Decimal("0.00"), None, "Нет")
+    c = got[3]
+    assert (c.last_course, c.bought_courses, c.all_paid, c.has_unfinished) == ("Алгебра", 0, "Нет", "Нет")
+
+
+def test_unacknowledged_edges(spark):
+    accounts = [(t, "TEACHER", f"T{t}", "Middle", None, None) for t in (1, 2, 3, 4, 5)]
+    versions = [(1, 2024, 1, 1, True), (2, 2024, 2, 1, True)]
+    items = [(i, 2, 1, i, 100, t, c, 1) for i, (t, c) in enumerate([(1, 10), (1, 11), (2, 10), (3, 10), (4, 10), (5, 10), (5, 99)], 1)]
+    t = _tables(spark, versions, [], [], [], [], accounts, items)
+    t["schedule_ack"] = spark.createDataFrame(
+        [(2, 2, "SEEN"), (2, 3, "APPROVED"), (2, 4, "REJECTED"), (1, 5, "APPROVED")],
+        "schedule_version_id long, teacher_id long, status string")
+    rows = [(r.teacher_id, r.not_ack_cnt, r.courses, r.not_ack_pct) for r in reports.unacknowledged_schedules(t).collect()]
+    assert rows == [(1, 2, "Алгебра, Геометрия", Decimal("100.00")), (4, 1, "Алгебра", Decimal("100.00")),
+                    (5, 1, "Алгебра", Decimal("50.00"))]
