@@ -152,26 +152,28 @@ def student_profile(t: Mapping[str, DataFrame]) -> DataFrame:
         "last_course_id",
         "left",
     ).select("student_id", "last_course")
-    pays = distinct_payments_by(t["payment"], ["student_id"])
-    money = pays.groupBy("student_id").agg(
-        F.coalesce(F.sum(F.when(F.col("status") == "PAID", F.col("price"))), F.lit(0))
-        .cast("decimal(20,2)")
-        .alias("total_paid"),
+    # One pass over the payment feed at the (student, course) grain; the pass flag joins at that grain,
+    # and a second, map-side-combined aggregate rolls it up per student.
+    per_course = distinct_payments_by(t["payment"], ["student_id", "course_id"]).groupBy("student_id", "course_id").agg(
+        F.sum(F.when(F.col("status") == "PAID", F.col("price"))).alias("_paid"),
         F.bool_and(F.coalesce(F.col("status") == "PAID", F.lit(False))).alias("_all_paid"),
+        F.count_if(F.col("status") == "PAID").alias("_paid_n"),
     )
-    bought = pays.where(F.col("status") == "PAID").select("student_id", "course_id").distinct()
     passed = (
         t["exam_grade"].where(F.col("passed"))
         .select(F.col("student_user_id").alias("student_id"), "course_id")
         .distinct()
         .withColumn("_passed", F.lit(True))
     )
+    bought = F.col("_paid_n") > 0
     completion = (
-        bought.join(passed, ["student_id", "course_id"], "left")
+        per_course.join(passed, ["student_id", "course_id"], "left")
         .groupBy("student_id")
         .agg(
-            F.count(F.lit(1)).alias("bought_courses"),
-            F.count_if(F.col("_passed")).alias("_completed"),
+            F.coalesce(F.sum("_paid"), F.lit(0)).cast("decimal(20,2)").alias("total_paid"),
+            F.bool_and("_all_paid").alias("_all_paid"),
+            F.count_if(bought).alias("bought_courses"),
+            F.count_if(bought & F.coalesce(F.col("_passed"), F.lit(False))).alias("_completed"),
         )
     )
     grades = t["exam_grade"].groupBy(F.col("student_user_id").alias("student_id")).agg(
@@ -180,7 +182,6 @@ def student_profile(t: Mapping[str, DataFrame]) -> DataFrame:
     out = (
         students.join(last_name, "student_id", "left")
         .join(completion, "student_id", "left")
-        .join(money, "student_id", "left")
         .join(grades, "student_id", "left")
     )
     n_bought = F.coalesce(F.col("bought_courses"), F.lit(0).cast("bigint"))
