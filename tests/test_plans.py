@@ -59,3 +59,44 @@ def test_partitioning_does_not_change_results(spark, sf_small, job):
     a = sorted(map(tuple, job(arg(t)).collect()))
     b = sorted(map(tuple, job(arg(spread)).collect()))
     assert a == b
+
+
+def _top_level_groups(text: str) -> list[str]:
+    groups, depth, start = [], 0, None
+    for i, ch in enumerate(text):
+        if ch == "[":
+            if depth == 0:
+                start = i
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+            if depth == 0:
+                groups.append(text[start:i + 1])
+    return groups
+
+
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window operators printed without a partition spec: after the window expressions comes only an
+    ordering (or nothing), where a partitioned window prints its partition columns."""
+    out = []
+    for line in plan.splitlines():
+        if "Window [" in line and "WindowGroupLimit" not in line:
+            groups = _top_level_groups(line.split("Window ", 1)[1])
+            if len(groups) == 2 and (groups[1] == "[]" or " ASC NULLS" in groups[1] or " DESC NULLS" in groups[1]):
+                out.append(line)
+    return out
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+def test_no_unpartitioned_window_over_facts(spark, sf_small, job):
+    for line in unpartitioned_windows(_plan(job(spark, sf_small))):
+        assert "_ord_" in line, line  # only the bounded per-bucket summaries of the ordered scans
+
+
+def test_window_detector_sees_unpartitioned_windows(spark):
+    from pyspark.sql import Window
+
+    df = spark.range(10).select((F.col("id") % 3).alias("g"), "id")
+    assert len(unpartitioned_windows(_plan(df.withColumn("r", F.row_number().over(Window.orderBy("id")))))) == 1
+    assert not unpartitioned_windows(_plan(df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("id")))))
+    assert not unpartitioned_windows(_plan(df.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("g")))))
