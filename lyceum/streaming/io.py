@@ -7,10 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lyceum.sources.tables import table_path
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -56,6 +63,14 @@ class UpsertLog:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
+    def prepare(self, schema: StructType) -> None:
+        """Records the result's columns as an empty batch -1, so a stream that has not delivered
+        anything yet still reads as an empty table."""
+        spark = SparkSession.getActiveSession()
+        target = f"{self.path}/batch_id=-1/attempt=schema"
+        if not _exists(spark, f"{target}/_SUCCESS"):
+            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(target)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 

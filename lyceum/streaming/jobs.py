@@ -71,7 +71,9 @@ def paid_revenue(payments: DataFrame) -> DataFrame:
 
 def start_payment_revenue(payments: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
     sink = UpsertLog(run.sink, REVENUE_KEYS)
-    writer = paid_revenue(payments).writeStream.outputMode("update").foreachBatch(sink.write_batch)
+    result = paid_revenue(payments)
+    sink.prepare(result.schema)
+    writer = result.writeStream.outputMode("update").foreachBatch(sink.write_batch)
     return _start(writer, run, available_now)
 
 
@@ -94,7 +96,9 @@ def pass_counts(grades: DataFrame) -> DataFrame:
 
 def start_grade_pass_rate(grades: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
     sink = UpsertLog(run.sink, PASS_RATE_KEYS)
-    writer = pass_counts(grades).writeStream.outputMode("update").foreachBatch(sink.write_batch)
+    result = pass_counts(grades)
+    sink.prepare(result.schema)
+    writer = result.writeStream.outputMode("update").foreachBatch(sink.write_batch)
     return _start(writer, run, available_now)
 
 
@@ -121,7 +125,9 @@ def current_groups(enrolments: DataFrame) -> DataFrame:
 
 def start_current_group(enrolments: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
     sink = UpsertLog(run.sink, CURRENT_GROUP_KEYS)
-    writer = current_groups(enrolments).writeStream.outputMode("update").foreachBatch(sink.write_batch)
+    result = current_groups(enrolments)
+    sink.prepare(result.schema)
+    writer = result.writeStream.outputMode("update").foreachBatch(sink.write_batch)
     return _start(writer, run, available_now)
 
 

@@ -64,3 +64,14 @@ def test_current_group_restart(spark, sf_small):
     writes[1]()
     jobs.start_current_group(folder_stream(spark, feed, enr), run).awaitTermination()
     assert_same(jobs.read_current_group(spark, run), duck(sf_small), jobs.CURRENT_GROUP_STREAM_SQL)
+
+
+def test_empty_feed_reads_as_empty_result(spark, sf_small):
+    payment = spark.read.parquet(f"{sf_small}/payment.parquet")
+    base = fresh_dir(spark, "stream-test")
+    feed = f"{base}/feed"
+    payment.limit(0).write.parquet(feed)
+    run = jobs.StreamRun(f"{base}/sink", f"{base}/checkpoint")
+    jobs.start_payment_revenue(folder_stream(spark, feed, payment), run).awaitTermination()
+    out = jobs.read_payment_revenue(spark, run)
+    assert out.count() == 0 and out.columns == ["course_id", "day", "paid_amount", "n_payments"]
