@@ -9,6 +9,8 @@ a recomputation from the first step.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,24 +29,26 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 
     Breadth-first: step k extends the pairs first found at step k - 1 by one
     edge and keeps only pairs not seen before, so the first depth found is the
-    shortest.  ``edges`` has columns src, dst.
+    shortest.  Only each step's new pairs are checkpointed; the reached set is
+    the union of those steps, never rewritten.  ``edges`` has columns src, dst.
     """
     e = _cut(edges.select("src", "dst").dropna().distinct())
-    reached = e.withColumn("depth", F.lit(1))
-    frontier = reached
+    steps = [e.withColumn("depth", F.lit(1))]
+    frontier = steps[0]
     for _ in range(MAX_STEPS):
+        reached = reduce(DataFrame.unionByName, steps).select("src", "dst")
         step = (
             frontier.select("src", F.col("dst").alias("mid"), "depth")
             .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
             .groupBy("src", "dst")
             .agg((F.min("depth") + 1).alias("depth"))
         )
-        new = _cut(step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti"))
+        new = _cut(step.join(reached, ["src", "dst"], "left_anti"))
         if new.isEmpty():
             break
-        reached = _cut(reached.unionByName(new))
+        steps.append(new)
         frontier = new
-    return reached.withColumn("depth", F.col("depth").cast("int"))
+    return reduce(DataFrame.unionByName, steps).withColumn("depth", F.col("depth").cast("int"))
 
 
 def strongly_connected_on_cycles(closure: DataFrame) -> DataFrame:
