@@ -62,7 +62,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int =
     rows = stored(encoded(docs, vocabulary or default_vocabulary()), "tokens")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("part").agg(F.sum("tokens").alias("total"))  # one row per input partition
-    parts = parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("line"))
+    # Stored, so that Spark knows how small it is before it plans to move the tokens.
+    parts = stored(parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("line")), "token-totals")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
