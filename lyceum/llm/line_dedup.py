@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.llm.components import components
+from lyceum.llm.frames import stored
 from lyceum.sources.tables import read_table
 
 # Common letters, each with a bit that tells whether a line has an odd number of them.
-LETTERS = "etaoinshrdlucmfwypvbgk"
+LETTERS = "etaoinsr"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def _links(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
     own, sought = _segment_keys(F.col("line"), F.col("length"), edits)
     keyed = long.select("code", _odd_letters(F.col("line")).alias("odd"), own.alias("own"), sought.alias("sought"))
     entries = keyed.select("code", "odd", F.posexplode(F.concat("own", "sought")).alias("n", "key"))
-    entries = entries.select("key", "code", "odd", (F.col("n") > edits).alias("seeks")).distinct()
+    entries = stored(entries.select("key", "code", "odd", (F.col("n") > edits).alias("seeks")).distinct(), "line-segments")
     # An edit changes the number of at most two letters.
     near = F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= 2 * edits
     pairs = (
