@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lyceum.llm.frames import unit_interval
+from lyceum.llm.frames import stored, unit_interval
 from lyceum.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -109,7 +109,8 @@ def learn_filter(labelled: DataFrame, docs_per_language: int = 2000, grams_per_l
     is there at least half as common as in the language that uses it most.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text")
-    shares = known.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share"))
+    # Stored, so that Spark knows how small it is and leaves the texts where they are.
+    shares = stored(known.groupBy("lang").agg(F.least(F.lit(1.0), docs_per_language / F.count("*")).alias("share")), "languages")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
