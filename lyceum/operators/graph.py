@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from lyceum.session import checkpoint_root
 
-MAX_STEPS = 10_000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -35,7 +33,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     e = _cut(edges.select("src", "dst").dropna().distinct())
     steps = [e.withColumn("depth", F.lit(1))]
     frontier = steps[0]
-    for _ in range(MAX_STEPS):
+    while True:
         reached = reduce(DataFrame.unionByName, steps).select("src", "dst")
         step = (
             frontier.select("src", F.col("dst").alias("mid"), "depth")
@@ -71,14 +69,15 @@ def longest_path_from(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, depth): most edges on a path starting at the node, for an acyclic edge set.
 
     Relaxation: depth(n) = max over edges n -> m of depth(m) + 1, else 0,
-    repeated until nothing changes (as many steps as the longest path).
+    repeated until nothing changes (as many steps as the longest path).  On a
+    cycle depths would grow for ever, so a step beyond the number of nodes raises.
     """
     e = _cut(edges.select("src", "dst").dropna().distinct())
     all_nodes = nodes.select("node").unionByName(e.select(F.col("src").alias("node"))).unionByName(
         e.select(F.col("dst").alias("node"))
     ).distinct()
     depth = _cut(all_nodes.withColumn("depth", F.lit(0)))
-    for _ in range(MAX_STEPS):
+    for _ in range(depth.count() + 1):
         pushed = (
             e.join(depth.select(F.col("node").alias("dst"), "depth"), "dst")
             .groupBy(F.col("src").alias("node"))
@@ -91,7 +90,7 @@ def longest_path_from(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if nxt.where(F.col("depth") != F.col("_old")).isEmpty():
             return nxt.drop("_old")
         depth = nxt.drop("_old")
-    raise RuntimeError("longest path did not converge; is the edge set acyclic?")
+    raise ValueError("the edges close a cycle")
 
 
 def connected_components_bipartite(membership: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def connected_components_bipartite(membership: DataFrame) -> DataFrame:
     """
     m = _cut(membership.select("set_id", "item").dropna().distinct())
     label = _cut(m.select("item").distinct().withColumn("component_id", F.col("item")))
-    for _ in range(MAX_STEPS):
+    while True:
         per_set = m.join(label, "item").groupBy("set_id").agg(F.min("component_id").alias("_set_label"))
         spread = m.join(per_set, "set_id").groupBy("item").agg(F.min("_set_label").alias("_new"))
         nxt = _cut(
@@ -114,4 +113,3 @@ def connected_components_bipartite(membership: DataFrame) -> DataFrame:
         if nxt.where(F.col("component_id") != F.col("_old")).isEmpty():
             return nxt.drop("_old")
         label = nxt.drop("_old")
-    raise RuntimeError("components did not converge")

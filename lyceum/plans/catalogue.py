@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from lyceum.functions.numeric import NONE_LABEL
 from lyceum.sources.tables import read_table
 
-# Widest matrix the wide co-occurrence report will build; beyond it use the long form.
-MAX_MATRIX_COURSES = 10_000
-
 
 def teacher_label(fio: F.Column, qualification: F.Column) -> F.Column:
     """'fio (qualification)'; null when either part is null."""
@@ -61,18 +58,14 @@ def course_pairs_sharing_program(course: DataFrame) -> DataFrame:
 def course_cooccurrence(course: DataFrame, courses: list[int] | None = None) -> DataFrame:
     """Wide 0/1 matrix: one row and one ``c_<id>`` column per course in any programme.
 
-    A cell is 1 when the two (different) courses share a programme.  The column
-    list is the bounded set of catalogue courses; it is read once (or supplied by
-    the caller) and checked against ``MAX_MATRIX_COURSES`` before pivoting.
+    A cell is 1 when the two (different) courses share a programme.  ``courses``
+    picks the rows and columns; without it the matrix holds every course, whose
+    ids are read once as they name the columns.  For a large catalogue the long
+    form, ``course_pairs_sharing_program``, is the better shape.
     """
     members = program_membership(course).select("course_id").distinct()
     if courses is None:
-        found = [r[0] for r in members.orderBy("course_id").limit(MAX_MATRIX_COURSES + 1).collect()]
-        if len(found) > MAX_MATRIX_COURSES:
-            raise ValueError(
-                f"more than {MAX_MATRIX_COURSES} courses; use course_pairs_sharing_program (long form)"
-            )
-        courses = found
+        courses = [r[0] for r in members.collect()]
     courses = sorted(int(c) for c in courses)
     pairs = course_pairs_sharing_program(course)
     wide = pairs.groupBy("row_course").pivot("col_course", courses).agg(F.max(F.lit(1)))

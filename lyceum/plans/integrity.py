@@ -248,6 +248,12 @@ UNIQUE_KEYS: dict[str, list[tuple[list[str], str | None]]] = {
     "payment": [(["payment_id"], None)],
 }
 PROGRAM_KEYS = [["program_id", "course_id"], ["program_id", "seq_no"]]
+# Accounts of a role form a profile of their own, which names the rules of its keys.
+ROLE_PROFILES = {"TEACHER": "teacher", "ADMIN": "admin_staff"}
+
+
+def unique_rule(cols: list[str], role: str | None = None) -> str:
+    return "unique:" + (f"{ROLE_PROFILES[role]}." if role else "") + ",".join(cols)
 
 
 def _stacked_duplicates(df: DataFrame, table: str, keys: list[tuple[list[str], str | None]]) -> DataFrame:
@@ -259,7 +265,7 @@ def _stacked_duplicates(df: DataFrame, table: str, keys: list[tuple[list[str], s
         ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
         if cond is not None:
             ok = ok & F.coalesce(F.col("role") == cond, F.lit(False))
-        entries.append(F.when(ok, F.struct(F.lit("unique:" + ",".join(cols)).alias("rule"), row_key(cols).alias("row_key"))))
+        entries.append(F.when(ok, F.struct(F.lit(unique_rule(cols, cond)).alias("rule"), row_key(cols).alias("row_key"))))
     return df.select(F.explode(F.array_compact(F.array(*entries))).alias("k")).select(
         F.lit(table).alias("table_name"), F.col("k.rule").alias("rule"), F.col("k.row_key").alias("row_key")
     )
@@ -435,7 +441,7 @@ def _table_entries(t: Mapping[str, DataFrame], name: str, as_of: dt.date) -> Dat
         for rule, cond in rules
     ]
     for cols, role in UNIQUE_KEYS.get(name, []):
-        entries.append(_key_entry("unique:" + ",".join(cols), cols, None if role is None else F.col("role") == role))
+        entries.append(_key_entry(unique_rule(cols, role), cols, None if role is None else F.col("role") == role))
     for table, rule, cols, flag, value in PARTIAL_KEYS:
         if table == name:
             cond = F.col(flag) == F.lit(value) if value is not None else F.col(flag).isNull()

@@ -93,8 +93,8 @@ def _unique() -> list[str]:
     return [
         _dup("account", ["user_id"]),
         _dup("account", ["login"]),
-        _dup("account", ["email"], where="role = 'TEACHER'"),
-        _dup("account", ["email"], where="role = 'ADMIN'"),
+        _dup("account", ["email"], rule="unique:teacher.email", where="role = 'TEACHER'"),
+        _dup("account", ["email"], rule="unique:admin_staff.email", where="role = 'ADMIN'"),
         _dup("course", ["course_id"]),
         _dup("course", ["name"]),
         _dup("course", ["program_id", "course_id"], source=_PROGRAMS),

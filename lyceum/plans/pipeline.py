@@ -50,10 +50,10 @@ STAGES = ("load", "timetable", "acknowledgements", "workslots", "bills", "entran
 class LoadRun:
     """One run of the whole load below ``run_dir``, resumable after a stop."""
 
-    def __init__(self, spark: SparkSession, csv_dir: str, run_dir: str, rooms: DataFrame,
+    def __init__(self, spark: SparkSession, csv_dir: str, run_dir: str, rooms: DataFrame, entrance: derive.EntranceTerms,
                  as_of: dt.datetime = DEFAULT_AS_OF, seed: int = DEFAULT_SEED):
         self.spark, self.csv_dir, self.run_dir = spark, csv_dir, run_dir.rstrip("/")
-        self.rooms, self.as_of, self.seed = rooms, as_of, seed
+        self.rooms, self.entrance, self.as_of, self.seed = rooms, entrance, as_of, seed
 
     # ---- storage
     def _marker(self, stage: str) -> str:
@@ -126,7 +126,7 @@ class LoadRun:
         return {"payment": t["payment"].unionByName(bills)}
 
     def _entrance_exams(self, t) -> dict[str, DataFrame]:
-        return {"entrance_exam": derive.register_entrance_exams(t, self.as_of)}
+        return {"entrance_exam": derive.register_entrance_exams(t, self.entrance)}
 
     def _grades(self, t) -> dict[str, DataFrame]:
         new = derive.record_exam_grades(t, self.as_of).withColumn("retake", F.lit(None).cast(t["exam_grade"].schema["retake"].dataType))

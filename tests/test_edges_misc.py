@@ -55,8 +55,9 @@ def test_bills_without_staff_and_exams_with_one_course(spark):
         [(1, 1, 100, dt.datetime(2024, 9, 1), None)], [(1, 1, 1, 1, 100, 7, 10, 5)], [(7, 10, Decimal("500.00"))])
     bills = derive.bill_students(t).collect()
     assert [(b.payment_id, b.student_id, b.price, b.accepted_by_staff_user_id) for b in bills] == [(1, 1, Decimal("500.00"), None)]
-    exams = derive.register_entrance_exams(t).collect()
-    assert [(e.student_user_id, e.course_id, e.schedule_item_id, e.grade_value, e.passed) for e in exams] == [(1, 10, 1, 41, False)]
+    terms = derive.EntranceTerms(F.pmod("student_user_id", F.lit(101)), F.lit(dt.datetime(2026, 1, 15)), Decimal("450.00"))
+    exams = derive.register_entrance_exams(t, terms).collect()
+    assert [(e.student_user_id, e.course_id, e.schedule_item_id, e.grade_value, e.passed) for e in exams] == [(1, 10, 1, 1, False)]
 
 
 def test_teacher_with_more_groups_than_the_week_holds(spark):

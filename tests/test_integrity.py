@@ -78,3 +78,13 @@ def test_strict_report_writes_then_refuses(spark, sf_small, tmp_path):
         integrity.write_integrity_report(t, str(tmp_path / "report"), strict=True)
     written = integrity.write_integrity_report(t, str(tmp_path / "report2"))
     assert written.where(F.col("rule") == "one_curator").count() == 2
+
+
+def test_an_email_is_unique_within_a_role(spark, sf_small):
+    t = Tables(spark, sf_small)
+    people = [(-1, "TEACHER", "one@example.org"), (-2, "ADMIN", "one@example.org"), (-3, "TEACHER", "two@example.org"), (-4, "TEACHER", "two@example.org")]
+    invented = spark.createDataFrame([(i, f"login{i}", r, e) for i, r, e in people], "user_id long, login string, role string, email string")
+    t = t.with_table("account", t["account"].limit(0).unionByName(invented, allowMissingColumns=True))
+    for check in (integrity.check_unique, integrity.integrity_report):
+        found = check(t).where("table_name = 'account' and rule like 'unique:%'").collect()
+        assert [(r.rule, r.row_key, r.n_rows) for r in found] == [("unique:teacher.email", "two@example.org", 2)]
