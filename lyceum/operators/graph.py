@@ -65,32 +65,28 @@ def strongly_connected_on_cycles(closure: DataFrame) -> DataFrame:
     return comp.join(on_cycle, "node")
 
 
-def longest_path_from(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, depth): most edges on a path starting at the node, for an acyclic edge set.
+def peel(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(settled, rest): nodes taken off layer by layer, and the edges left over.
 
-    Relaxation: depth(n) = max over edges n -> m of depth(m) + 1, else 0,
-    repeated until nothing changes (as many steps as the longest path).  On a
-    cycle depths would grow for ever, so a step beyond the number of nodes raises.
+    A node leaves when none of its edges src -> dst leads to a node still
+    there, so its layer (``depth``) is the most edges on any path from it.
+    Nodes that reach a cycle never leave; ``rest`` holds their edges to each
+    other.  Each step joins the layer just settled with the edges still open.
     """
-    e = _cut(edges.select("src", "dst").dropna().distinct())
-    all_nodes = nodes.select("node").unionByName(e.select(F.col("src").alias("node"))).unionByName(
-        e.select(F.col("dst").alias("node"))
-    ).distinct()
-    depth = _cut(all_nodes.withColumn("depth", F.lit(0)))
-    for _ in range(depth.count() + 1):
-        pushed = (
-            e.join(depth.select(F.col("node").alias("dst"), "depth"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg((F.max("depth") + 1).alias("_up"))
-        )
-        nxt = depth.join(pushed, "node", "left").select(
-            "node", F.greatest(F.col("depth"), F.coalesce(F.col("_up"), F.lit(0))).alias("depth"), F.col("depth").alias("_old")
-        )
-        nxt = _cut(nxt)
-        if nxt.where(F.col("depth") != F.col("_old")).isEmpty():
-            return nxt.drop("_old")
-        depth = nxt.drop("_old")
-    raise ValueError("the edges close a cycle")
+    rest = _cut(edges.select("src", "dst").dropna().distinct())
+    open_nodes = _cut(
+        nodes.select("node").unionByName(rest.select(F.col("src").alias("node")))
+        .unionByName(rest.select(F.col("dst").alias("node"))).distinct()
+    )
+    layers: list[DataFrame] = []
+    while True:
+        layer = _cut(open_nodes.join(rest.select(F.col("src").alias("node")), "node", "left_anti")
+                     .withColumn("depth", F.lit(len(layers))))
+        layers.append(layer)
+        if layer.isEmpty():
+            return reduce(DataFrame.unionByName, layers), rest
+        open_nodes = _cut(open_nodes.join(layer, "node", "left_anti"))
+        rest = _cut(rest.join(layer.select(F.col("node").alias("dst")), "dst", "left_anti").select("src", "dst"))
 
 
 def connected_components_bipartite(membership: DataFrame) -> DataFrame:
@@ -105,11 +101,14 @@ def connected_components_bipartite(membership: DataFrame) -> DataFrame:
     while True:
         per_set = m.join(label, "item").groupBy("set_id").agg(F.min("component_id").alias("_set_label"))
         spread = m.join(per_set, "set_id").groupBy("item").agg(F.min("_set_label").alias("_new"))
-        nxt = _cut(
+        lower = _cut(
             label.join(spread, "item", "left").select(
-                "item", F.least(F.col("component_id"), F.col("_new")).alias("component_id"), F.col("component_id").alias("_old")
+                "item", F.least(F.col("component_id"), F.col("_new")).alias("_near"), F.col("component_id").alias("_old")
             )
         )
+        # A label is an item too: taking over that item's own label doubles the distance covered by each step.
+        of_label = lower.select(F.col("item").alias("_near"), F.col("_near").alias("component_id"))
+        nxt = _cut(lower.join(of_label, "_near").select("item", "component_id", "_old"))
         if nxt.where(F.col("component_id") != F.col("_old")).isEmpty():
             return nxt.drop("_old")
         label = nxt.drop("_old")

@@ -1,105 +1,72 @@
 """Computations over a global row order without a single-partition window.
 
 A window with ``orderBy`` but no ``partitionBy`` sends every row to one task.
-Here the order key is cut into contiguous, equal-width ranges ("buckets"):
-rows are numbered or scanned inside each bucket by an ordinary partitioned
-window, and the small per-bucket summary (one row per bucket) is scanned to
-carry totals from one bucket to the next.  The bucket count grows with the
-row count, so every task stays about ``rows_per_bucket`` rows.  Bucketing is
-a pure function of the key and of table-wide min/max/count, so it is
-deterministic and needs no sampling.
+Here Spark range-partitions the rows on all order keys (it samples them, so
+far-off values, a constant first key or texts with a common prefix still give
+even ranges) and sorts each range.  Only the summary of the ranges, one row
+each, is scanned to carry totals from one range to the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lyceum.session import checkpoint_root
 
-ROWS_PER_BUCKET = 2_000_000
-
-
-def _order_number(df: DataFrame, key: str) -> Column:
-    """A number that never decreases as ``key`` increases (ties allowed)."""
-    dtype = df.schema[key].dataType.typeName()
-    c = F.col(key)
-    if dtype in ("string", "binary"):
-        head = F.substring(F.encode(c, "UTF-8") if dtype == "string" else c, 1, 7)
-        return F.conv(F.rpad(F.hex(head), 14, "0"), 16, 10).cast("long")
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(c.cast("timestamp"))
-    if dtype == "date":
-        return F.unix_date(c)
-    if dtype == "boolean":
-        return c.cast("int")
-    return c
-
-
-def _with_bucket(df: DataFrame, key: str, rows_per_bucket: int) -> DataFrame:
-    df = df.withColumn("_ord_key", _order_number(df, key).cast("double"))
-    stats = df.agg(
-        F.min("_ord_key").alias("_ord_kmin"),
-        F.max("_ord_key").alias("_ord_kmax"),
-        F.count(F.lit(1)).alias("_ord_n"),
-    )
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_ord_n") / F.lit(rows_per_bucket)))
-    span = F.col("_ord_kmax") - F.col("_ord_kmin") + F.lit(1.0)
-    offset = F.col("_ord_key") - F.col("_ord_kmin")
-    bucket = F.coalesce(F.least(F.floor(offset / span * nb), nb - 1), F.lit(0)).cast("long")
-    return df.crossJoin(F.broadcast(stats)).withColumn("_ord_bucket", bucket).drop("_ord_kmin", "_ord_kmax", "_ord_n", "_ord_key")
+# monotonically_increasing_id keeps the partition above this bit and the row's place in it below.
+PLACE_BITS = 33
+
+
+def in_ranges(df: DataFrame, order: list[str], ranges: int | None = None) -> DataFrame:
+    """``df`` with ``_ord_range`` and ``_ord_place``: the range holding the row and its place there, from 0.
+
+    The rows are checkpointed in their places, because sampled range bounds may
+    differ when a lost range is computed again.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    placed = ranged.sortWithinPartitions(*order).withColumn("_ord_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return placed.withColumns({
+        "_ord_range": F.shiftright("_ord_at", PLACE_BITS),
+        "_ord_place": F.col("_ord_at").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)),
+    }).drop("_ord_at")
+
+
+def _earlier_ranges() -> WindowSpec:
+    return Window.orderBy("_ord_range").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_max_before(
-    df: DataFrame, order_key: str, value: str, out: str, rows_per_bucket: int = ROWS_PER_BUCKET
-) -> DataFrame:
+def running_max_before(df: DataFrame, order_key: str, value: str, out: str, ranges: int | None = None) -> DataFrame:
     """Adds ``out`` = max(value) over all rows with a smaller ``order_key`` (null for none).
 
     ``order_key`` must be non-null and unique.  Nulls in ``value`` are ignored.
     """
-    b = _with_bucket(df, order_key, rows_per_bucket)
-    inside = Window.partitionBy("_ord_bucket").orderBy(order_key).rowsBetween(Window.unboundedPreceding, -1)
-    b = b.withColumn("_ord_inside", F.max(value).over(inside))
-    per_bucket = b.groupBy("_ord_bucket").agg(F.max(value).alias("_ord_bmax"))
-    earlier = Window.orderBy("_ord_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_ord_bucket", F.max("_ord_bmax").over(earlier).alias("_ord_carry"))
+    placed = in_ranges(df, [order_key], ranges)
+    inside = Window.partitionBy("_ord_range").orderBy("_ord_place").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = placed.groupBy("_ord_range").agg(F.max(value).alias("_ord_max"))
+    carried = per_range.select("_ord_range", F.max("_ord_max").over(_earlier_ranges()).alias("_ord_carry"))
     return (
-        b.join(carried, "_ord_bucket", "left")
+        placed.withColumn("_ord_inside", F.max(value).over(inside))
+        .join(F.broadcast(carried), "_ord_range")
         .withColumn(out, F.greatest(F.col("_ord_carry"), F.col("_ord_inside")))
-        .drop("_ord_bucket", "_ord_inside", "_ord_carry")
+        .drop("_ord_range", "_ord_place", "_ord_inside", "_ord_carry")
     )
 
 
-def dense_ids(
-    df: DataFrame,
-    order: list[str],
-    out: str,
-    start: Column | int = 1,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    materialize: bool = True,
-) -> DataFrame:
+def dense_ids(df: DataFrame, order: list[str], out: str, start: Column | int = 1, ranges: int | None = None) -> DataFrame:
     """Adds ``out`` = start, start+1, ... in ascending ``order`` (ties broken by the later keys).
 
-    The first order key defines the buckets; rows are numbered inside each
-    bucket and shifted by the row count of all earlier buckets.  ``start`` may
-    be a column of a one-row frame already joined in, or an int.  The numbering
-    reads its input several times (range, bucket sizes, rows), so by default the
-    input is checkpointed once to the shared checkpoint folder first; this also
-    fixes the input, so every pass numbers the same rows.
+    A row's number is its place in its range plus the rows of all earlier
+    ranges.  ``start`` may be a column of a one-row frame already joined in, or
+    an int.
     """
-    lead = order[0]
-    if materialize:
-        checkpoint_root(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    b = _with_bucket(df, lead, rows_per_bucket)
-    inside = Window.partitionBy("_ord_bucket").orderBy(*order)
-    b = b.withColumn("_ord_pos", F.row_number().over(inside))
-    sizes = b.groupBy("_ord_bucket").agg(F.count(F.lit(1)).alias("_ord_size"))
-    earlier = Window.orderBy("_ord_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sizes.select("_ord_bucket", F.coalesce(F.sum("_ord_size").over(earlier), F.lit(0)).alias("_ord_shift"))
+    placed = in_ranges(df, order, ranges)
+    sizes = placed.groupBy("_ord_range").agg(F.count(F.lit(1)).alias("_ord_size"))
+    shifts = sizes.select("_ord_range", F.coalesce(F.sum("_ord_size").over(_earlier_ranges()), F.lit(0)).alias("_ord_shift"))
     base = start if isinstance(start, Column) else F.lit(start)
     return (
-        b.join(shifts, "_ord_bucket", "left")
-        .withColumn(out, (base + F.col("_ord_shift") + F.col("_ord_pos") - 1).cast("long"))
-        .drop("_ord_bucket", "_ord_pos", "_ord_shift")
+        placed.join(F.broadcast(shifts), "_ord_range")
+        .withColumn(out, (base + F.col("_ord_shift") + F.col("_ord_place")).cast("long"))
+        .drop("_ord_range", "_ord_place", "_ord_shift")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.hashing import seeded_uniform
 from lyceum.plans.params import DEFAULT_SEED
-from lyceum.plans.payments import PAYMENT_COLUMNS
+from lyceum.plans.payments import dedupe_payments, distinct_payments
 from lyceum.sources.tables import Tables, read_table
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
@@ -71,7 +71,7 @@ def heavy_hitter_courses(payment: DataFrame, share: float = HEAVY_SHARE) -> Data
 def payment_sample(payment: DataFrame, fraction: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each distinct payment kept with probability ``fraction``, decided by seed and payment_id alone."""
     kept = payment.where(seeded_uniform(seed, F.col("payment_id")) < F.lit(fraction))
-    return kept.dropDuplicates(["payment_id"]).select(*PAYMENT_COLUMNS)
+    return dedupe_payments(kept)
 
 
 # ---------------------------------------------------------------- pass prediction
@@ -97,7 +97,7 @@ def student_history_features(exam_grade: DataFrame, payment: DataFrame, enrollme
         F.lit(1).alias("e_grade"), F.col("passed").cast("int").alias("e_pass"), F.col("grade_value").cast("long").alias("e_gsum"),
         z.alias("e_paid"), F.lit(0).cast("decimal(20,2)").alias("e_psum"), z.alias("e_refund"), z.alias("e_cancel"), z.alias("e_enrol"),
     )
-    pays = payment.dropDuplicates(["payment_id"]).where(F.col("paid_at").isNotNull()).select(
+    pays = distinct_payments(payment, "student_id", "paid_at", "price", "status").where(F.col("paid_at").isNotNull()).select(
         "student_id", F.col("paid_at").alias("ts"), F.lit(None).cast("bigint").alias("grade_id"),
         F.lit(None).cast("bigint").alias("course_id"), F.lit(None).cast("boolean").alias("first_attempt"),
         F.lit(None).cast("boolean").alias("label"),
@@ -182,7 +182,7 @@ SEGMENT_FEATURES = ["paid_sum", "payments", "grades", "mean_grade", "retakes", "
 def student_segment_features(t) -> DataFrame:
     """Per student account: spending, exam record, retakes and enrolment history."""
     students = t["account"].where(F.col("role") == "STUDENT").select(F.col("user_id").alias("student_id"))
-    pays = t["payment"].dropDuplicates(["payment_id"]).groupBy("student_id").agg(
+    pays = distinct_payments(t["payment"], "student_id", "price", "status").groupBy("student_id").agg(
         F.coalesce(F.sum(F.when(F.col("status") == "PAID", F.col("price"))), F.lit(0)).cast("double").alias("paid_sum"),
         F.count(F.lit(1)).cast("double").alias("payments"),
     )

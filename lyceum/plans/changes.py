@@ -15,7 +15,7 @@ from lyceum.plans.integrity import ROW_KEYS, row_key
 from lyceum.plans.params import DEFAULT_AS_OF
 from lyceum.plans.payments import PAYMENT_COLUMNS
 from lyceum.plans.versions import latest_active_version
-from lyceum.sources.tables import Tables, read_table
+from lyceum.sources.storage import TableStore
 
 
 def table_defaults(table: str, as_of: dt.datetime) -> dict[str, Column]:
@@ -44,7 +44,8 @@ def reissue_cancelled_payments(payment: DataFrame, as_of: dt.datetime) -> DataFr
     """A new PAID payment for every cancelled payment_id, ids continuing the table's."""
     cancelled = (
         payment.where(F.col("status") == "CANCELED")
-        .dropDuplicates(["payment_id"])
+        .select(*PAYMENT_COLUMNS)
+        .distinct()
         .select(
             F.col("payment_id").alias("source_payment_id"),
             "student_id", "teacher_id", "course_id", "price",
@@ -134,10 +135,9 @@ def delete_restrict(t: Mapping[str, DataFrame], course_ids: DataFrame) -> DataFr
     """
     ids = course_ids.select("course_id").distinct()
     frames = [
-        t[table].select(F.col(col).alias("course_id"))
-        .join(ids, "course_id", "left_semi")
-        .groupBy("course_id")
+        t[table].groupBy(F.col(col).alias("course_id"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
+        .join(ids, "course_id", "left_semi")
         .select(F.lit(table).alias("child_table"), F.lit(col).alias("child_column"), "course_id", "n_rows")
         for table, col in COURSE_BLOCKERS
     ]
@@ -147,6 +147,20 @@ def delete_restrict(t: Mapping[str, DataFrame], course_ids: DataFrame) -> DataFr
     return out
 
 
+def without_courses(course: DataFrame, course_ids: DataFrame) -> DataFrame:
+    """The course table without ``course_ids``, which also leave the other courses' prerequisite lists."""
+    ids = course_ids.select("course_id").distinct()
+    kept = course.join(ids, "course_id", "left_anti")
+    gone = ids.select(F.col("course_id").alias("_entry"), F.lit(True).alias("_gone"))
+    # What is left of a list depends on the list alone, so each distinct list is worked out once.
+    entries = kept.select("prereq_course_ids").distinct().select(
+        "prereq_course_ids", F.posexplode("prereq_course_ids").alias("_pos", "_entry"))
+    left = F.array_sort(F.collect_list(F.when(F.col("_gone").isNull(), F.struct("_pos", "_entry"))))
+    lists = entries.join(gone, "_entry", "left").groupBy("prereq_course_ids").agg(left.getField("_entry").alias("_left"))
+    return kept.join(lists, "prereq_course_ids", "left").withColumn(
+        "prereq_course_ids", F.coalesce("_left", "prereq_course_ids")).select(*course.columns)
+
+
 def courses_off_timetable(t: Mapping[str, DataFrame]) -> DataFrame:
     """Courses with no lesson in the current timetable: candidates for retirement."""
     current = F.broadcast(latest_active_version(t["schedule_version"]).select("schedule_version_id"))
@@ -199,40 +213,71 @@ def merge_payment_batch(target: DataFrame, batch: DataFrame) -> DataFrame:
     return merge_by_key(target.select(*PAYMENT_COLUMNS), batch.select(*PAYMENT_COLUMNS), ["payment_id"])
 
 
-# ---------------------------------------------------------------- registered runs
+# ---------------------------------------------------------------- jobs that store their changes
+
+def store_reissued_payments(store: TableStore, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Appends the reissued payments to the payment table and returns them."""
+    return store.append("payment", reissue_cancelled_payments(store["payment"], as_of))
+
+
+def store_missing_workslots(store: TableStore) -> DataFrame:
+    """Appends the work slots that active timetables need; a second run finds none."""
+    missing = sync_workslots_with_timetable(store["schedule_version"], store["schedule_item"], store["teacher_workslot"])
+    return store.append("teacher_workslot", missing)
+
+
+def delete_courses(store: TableStore, course_ids: DataFrame) -> DataFrame:
+    """Deletes courses with their prerequisite entries, or nothing if any row still needs one of them.
+
+    Returns the blocking rows' counts; none means the courses are gone.
+    """
+    blockers = store.replace("course_delete_blockers", delete_restrict(store, course_ids))
+    if blockers.isEmpty():
+        store.replace("course", without_courses(store["course"], course_ids))
+    return blockers
+
+
+def purge_superseded_versions(store: TableStore) -> DataFrame:
+    """Rewrites the timetable tables without superseded drafts; returns the deleted rows."""
+    deleted, remaining = delete_cascade(store, superseded_versions(store["schedule_version"]))
+    report = store.replace("deleted_timetable_rows", deleted)
+    for name, table in remaining.items():
+        store.replace(name, table)
+    return report
+
 
 def run_append_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reissue_cancelled_payments(read_table(spark, data_dir, "payment"), DEFAULT_AS_OF)
+    return store_reissued_payments(TableStore.fresh(spark, data_dir, "reissued-payments"))
 
 
 def run_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return sync_workslots_with_timetable(t["schedule_version"], t["schedule_item"], t["teacher_workslot"])
+    return store_missing_workslots(TableStore.fresh(spark, data_dir, "workslots"))
 
 
 def run_upsert_schedule_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    sv = read_table(spark, data_dir, "schedule_version")
-    return activate_first_version(sv, latest_term(sv), DEFAULT_AS_OF)
+    store = TableStore.fresh(spark, data_dir, "schedule-version")
+    versions = store["schedule_version"]
+    return store.replace("schedule_version", activate_first_version(versions, latest_term(versions), DEFAULT_AS_OF))
 
 
 def run_update_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    account = read_table(spark, data_dir, "account")
-    return correct_account_names(account, propose_name_corrections(account))
+    store = TableStore.fresh(spark, data_dir, "account-names")
+    account = store["account"]
+    return store.replace("account", correct_account_names(account, propose_name_corrections(account)))
 
 
 def run_delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_payments_with_status(read_table(spark, data_dir, "payment"))
+    store = TableStore.fresh(spark, data_dir, "payments-kept")
+    return store.replace("payment", drop_payments_with_status(store["payment"]))
 
 
 def run_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    return delete_restrict(t, courses_off_timetable(t))
+    store = TableStore.fresh(spark, data_dir, "retired-courses")
+    return delete_courses(store, courses_off_timetable(store))
 
 
 def run_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    deleted, _ = delete_cascade(t, superseded_versions(t["schedule_version"]))
-    return deleted
+    return purge_superseded_versions(TableStore.fresh(spark, data_dir, "purged-versions"))
 
 
 APPEND_WITH_IDS_SQL = """

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lyceum.operators.ordered import dense_ids
 from lyceum.plans.params import DEFAULT_AS_OF
-from lyceum.sources.roster import ROSTER_COLUMNS, RosterLoad, RosterRejected, coerce_integers, load_roster, normalize_nulls
-from lyceum.sources.storage import write_table
+from lyceum.sources.roster import ROSTER_COLUMNS, RosterRejected, coerce_integers, load_roster, normalize_nulls
+from lyceum.sources.storage import TableStore
 from lyceum.sources.tables import read_table
 
 ENROLLMENT_COLUMNS = ["enrollment_id", "student_id", "group_id", "start_at", "end_at"]
@@ -79,18 +79,33 @@ def apply_enrollment_changes(enrollment: DataFrame, changes: DataFrame) -> DataF
     return kept.unionByName(opened)
 
 
-def write_roster_load(
-    load: RosterLoad, enrollment: DataFrame, out_dir: str, as_of: dt.datetime, strict: bool = False
-) -> None:
-    """Writes students, their open enrolments, rejected lines and unknown groups below ``out_dir``.
+def store_roster_load(store: TableStore, as_of: dt.datetime = DEFAULT_AS_OF, strict: bool = False) -> DataFrame:
+    """Stores the roster's students, their open enrolments, rejected lines and unknown groups; returns the students.
 
-    In strict mode nothing is written when any line is rejected.
+    A student gets an enrolment where no open one in that group exists, so a
+    repeated load adds none.  In strict mode nothing is stored when any line is
+    rejected.
     """
-    if strict and load.rejected.limit(1).count() > 0:
+    load = load_roster(store["roster_upload"], store["study_group"])
+    if strict and not load.rejected.isEmpty():
         raise RosterRejected("roster has rejected lines; see the rejected output of a non-strict run")
-    write_table(load.accepted.select("user_id", "fio", "phone", "email"), f"{out_dir}/student")
-    write_table(load.rejected, f"{out_dir}/roster_rejected")
-    write_table(load.unknown_groups, f"{out_dir}/roster_unknown_groups")
+    students = store.replace("student", load.accepted)
+    store.replace("roster_rejected", load.rejected)
+    store.replace("roster_unknown_groups", load.unknown_groups)
+    enrolment = store["student_group_enrollment"]
+    already = enrolment.where(F.col("end_at").isNull()).select(F.col("student_id").alias("user_id"), "group_id")
+    fresh = students.join(already, ["user_id", "group_id"], "left_anti")
+    store.append("student_group_enrollment", split_enrollments(fresh, enrolment, store["study_group"], as_of))
+    return students
+
+
+def store_roster_changes(store: TableStore, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Merges the roster into the stored enrolment history; returns the rows closed and opened."""
+    groups, enrolment = store["study_group"], store["student_group_enrollment"]
+    accepted = load_roster(store["roster_upload"], groups).accepted
+    changes = store.replace("enrollment_changes", roster_enrollment_changes(accepted, enrolment, groups, as_of))
+    store.replace("student_group_enrollment", apply_enrollment_changes(enrolment, changes))
+    return changes
 
 
 def run_normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,21 +117,18 @@ def run_coerce_integers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_roster_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_roster(read_table(spark, data_dir, "roster_upload"), read_table(spark, data_dir, "study_group")).accepted
+    return store_roster_load(TableStore.fresh(spark, data_dir, "roster"))
 
 
 def run_split_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
-    groups = read_table(spark, data_dir, "study_group")
-    accepted = load_roster(read_table(spark, data_dir, "roster_upload"), groups).accepted
-    return split_enrollments(accepted, read_table(spark, data_dir, "student_group_enrollment"), groups, DEFAULT_AS_OF)
+    store = TableStore.fresh(spark, data_dir, "roster-enrollments")
+    accepted = load_roster(store["roster_upload"], store["study_group"]).accepted
+    rows = split_enrollments(accepted, store["student_group_enrollment"], store["study_group"], DEFAULT_AS_OF)
+    return store.append("student_group_enrollment", rows)
 
 
 def run_apply_roster_to_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
-    groups = read_table(spark, data_dir, "study_group")
-    accepted = load_roster(read_table(spark, data_dir, "roster_upload"), groups).accepted
-    return roster_enrollment_changes(
-        accepted, read_table(spark, data_dir, "student_group_enrollment"), groups, DEFAULT_AS_OF
-    )
+    return store_roster_changes(TableStore.fresh(spark, data_dir, "roster-changes"))
 
 
 _WS = r"[\x{09}-\x{0D}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

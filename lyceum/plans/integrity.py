@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.plans.params import DEFAULT_AS_OF
-from lyceum.session import checkpoint_root
+from lyceum.session import checkpoint_root, fresh_dir
 from lyceum.sources.storage import write_table
 from lyceum.sources.tables import Tables
 
@@ -522,4 +522,4 @@ def run_check_schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return integrity_report(Tables(spark, data_dir))
+    return write_integrity_report(Tables(spark, data_dir), fresh_dir(spark, "integrity-report"))

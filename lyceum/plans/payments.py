@@ -1,14 +1,11 @@
 """Payment views.
 
 The payment feed carries redelivered copies (same payment_id, identical
-values), so every view counts a payment once.  How copies are removed depends
-on the grouping key:
-
-* copies are dropped with a map-side partial aggregate on payment_id (plus
-  the grouping key where the view has one), so a payment delivered many
-  times never reaches a reducer as more than one row per map task;
-* the view's aggregate then combines map-side before its own shuffle, so a
-  course holding a large share of the rows costs one row per map task too.
+values), so every view counts a payment once.  Each view selects the columns it
+needs and drops repeats map-side first, so a payment delivered many times never
+reaches a reducer as more than one row per map task; its aggregate then
+combines map-side as well, so a course holding a large share of the rows costs
+one row per map task too.
 """
 
 from __future__ import annotations
@@ -17,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.functions.numeric import half_up_rate
+from lyceum.sources.storage import TableStore
 from lyceum.sources.tables import read_table
 
 PAYMENT_COLUMNS = [
@@ -32,20 +30,18 @@ PAYMENT_COLUMNS = [
 STATUSES = ("PAID", "CANCELED", "REFUND")
 
 
-def dedupe_payments(payment: DataFrame) -> DataFrame:
-    """One row per payment_id; copies are identical, so any copy will do."""
-    return payment.dropDuplicates(["payment_id"]).select(*PAYMENT_COLUMNS)
+def distinct_payments(payment: DataFrame, *columns: str) -> DataFrame:
+    """payment_id and ``columns`` of each payment, once.
 
+    Copies are identical, so dropping repeats of the selected columns counts
+    each payment once.  Spark does it by hashing, before and after the shuffle.
+    """
+    return payment.select("payment_id", *columns).distinct()
 
-def distinct_payments_by(payment: DataFrame, keys: list[str]) -> DataFrame:
-    """Payments once each, for a following groupBy(keys).
 
-    Copies are dropped on (keys, payment_id) with a map-side partial
-    aggregate first, so even a payment redelivered a million times leaves each
-    task as one row; the following groupBy(keys) combines map-side as well, so
-    neither shuffle concentrates a hot student or course in one task.
-    """
-    return payment.dropDuplicates([*keys, "payment_id"])
+def dedupe_payments(payment: DataFrame) -> DataFrame:
+    """One row per payment_id; copies are identical, so any copy will do."""
+    return distinct_payments(payment, *PAYMENT_COLUMNS[1:])
 
 
 def _money_sum(cond: F.Column) -> F.Column:
@@ -56,7 +52,7 @@ def student_course_payments(payment: DataFrame) -> DataFrame:
     """Per (student, course): PAID sum and event counts by status."""
     s = F.col("status")
     return (
-        distinct_payments_by(payment, ["student_id", "course_id"])
+        distinct_payments(payment, "student_id", "course_id", "price", "status")
         .groupBy("student_id", "course_id")
         .agg(
             _money_sum(s == "PAID").alias("paid_sum"),
@@ -75,7 +71,7 @@ def unpaid_enrollments(enrollment: DataFrame, study_group: DataFrame, payment: D
     )
     s = F.col("status")
     per_pair = (
-        distinct_payments_by(payment, ["student_id", "course_id"])
+        distinct_payments(payment, "student_id", "course_id", "price", "status")
         .groupBy("student_id", "course_id")
         .agg(
             F.count_if(s == "PAID").alias("paid_n"),
@@ -101,7 +97,7 @@ def tuition_balance(payment: DataFrame, teacher_course: DataFrame) -> DataFrame:
     keys = ["student_id", "teacher_id", "course_id"]
     s = F.col("status")
     paid = (
-        distinct_payments_by(payment, keys)
+        distinct_payments(payment, *keys, "price", "status")
         .groupBy(*keys)
         .agg((_money_sum(s == "PAID") - _money_sum(s == "REFUND")).alias("paid"))
     )
@@ -125,7 +121,7 @@ def refund_cancel_rates(payment: DataFrame) -> DataFrame:
     """Per (course, year of paid_at): events and the shares cancelled and refunded."""
     s = F.col("status")
     agg = (
-        dedupe_payments(payment)
+        distinct_payments(payment, "course_id", "paid_at", "price", "status")
         .withColumn("pay_year", F.year("paid_at"))
         .groupBy("course_id", "pay_year")
         .agg(
@@ -154,7 +150,7 @@ def revenue_by_course_month(payment: DataFrame) -> DataFrame:
     """Per (course, month): paid, refunded, cancelled and net amounts, and payment count."""
     s = F.col("status")
     agg = (
-        dedupe_payments(payment)
+        distinct_payments(payment, "course_id", "paid_at", "price", "status")
         .where(F.col("paid_at").isNotNull())
         .withColumn("month", month_of("paid_at"))
         .groupBy("course_id", "month")
@@ -179,7 +175,7 @@ def revenue_by_course_month(payment: DataFrame) -> DataFrame:
 def cashier_activity(payment: DataFrame, account: DataFrame) -> DataFrame:
     """Per (accepting staff member, month): PAID payments, amount and students; online is its own row."""
     agg = (
-        dedupe_payments(payment.where(F.col("status") == "PAID"))
+        distinct_payments(payment.where(F.col("status") == "PAID"), "accepted_by_staff_user_id", "student_id", "paid_at", "price")
         .withColumn("month", month_of("paid_at"))
         .groupBy("accepted_by_staff_user_id", "month")
         .agg(
@@ -195,7 +191,8 @@ def cashier_activity(payment: DataFrame, account: DataFrame) -> DataFrame:
 
 
 def run_dedupe_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_payments(read_table(spark, data_dir, "payment"))
+    store = TableStore.fresh(spark, data_dir, "distinct-payments")
+    return store.replace("payment", dedupe_payments(store["payment"]))
 
 
 def run_student_course_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +316,7 @@ def teacher_revenue(payment: DataFrame, account: DataFrame) -> DataFrame:
     """
     s = F.col("status")
     agg = (
-        dedupe_payments(payment)
+        distinct_payments(payment, "teacher_id", "student_id", "course_id", "paid_at", "price", "status")
         .where(F.col("paid_at").isNotNull())
         .groupBy("teacher_id", F.year("paid_at").alias("pay_year"))
         .agg(

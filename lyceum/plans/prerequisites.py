@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.operators.graph import (
-    connected_components_bipartite, longest_path_from, strongly_connected_on_cycles, transitive_closure,
+    connected_components_bipartite, peel, strongly_connected_on_cycles, transitive_closure,
 )
 from lyceum.plans.catalogue import program_membership
 from lyceum.plans.grades import direct_prerequisites
@@ -26,8 +26,17 @@ def prereq_closure(course: DataFrame) -> DataFrame:
 
 
 def prereq_cycles(course: DataFrame) -> DataFrame:
-    """Courses on a prerequisite cycle, with their component's smallest id and size."""
-    closure = transitive_closure(prerequisite_edges(course))
+    """Courses on a prerequisite cycle, with their component's smallest id and size.
+
+    Courses with settled prerequisites are taken off first, then courses that
+    nothing left over requires; only what lies on or between cycles remains to
+    be followed.
+    """
+    edges = prerequisite_edges(course)
+    _, above = peel(edges.select(F.col("src").alias("node")), edges)
+    back = above.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    _, core = peel(back.select(F.col("src").alias("node")), back)
+    closure = transitive_closure(core.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return strongly_connected_on_cycles(closure).select(
         F.col("node").alias("course_id"), F.col("component_id").alias("cycle_id"), F.col("component_size").alias("cycle_size")
     )
@@ -35,26 +44,9 @@ def prereq_cycles(course: DataFrame) -> DataFrame:
 
 def prereq_depth(course: DataFrame) -> DataFrame:
     """Per course, the longest prerequisite chain below it; null when a cycle is reachable."""
-    edges = prerequisite_edges(course)
-    closure = transitive_closure(edges)
-    cyclic = closure.where(F.col("src") == F.col("dst")).select(F.col("src").alias("dst")).distinct()
-    blocked = (
-        closure.join(cyclic, "dst", "left_semi").select(F.col("src").alias("node"))
-        .unionByName(cyclic.select(F.col("dst").alias("node")))
-        .distinct()
-    )
-    clean_edges = edges.join(blocked.select(F.col("node").alias("src")), "src", "left_anti")
     courses = course.select(F.col("course_id").alias("node")).distinct()
-    depth = longest_path_from(courses.join(blocked, "node", "left_anti"), clean_edges)
-    flagged = blocked.withColumn("_cyclic", F.lit(True))
-    return (
-        courses.join(depth, "node", "left")
-        .join(flagged, "node", "left")
-        .select(
-            F.col("node").alias("course_id"),
-            F.when(F.col("_cyclic"), F.lit(None)).otherwise(F.col("depth")).cast("int").alias("depth"),
-        )
-    )
+    settled, _ = peel(courses, prerequisite_edges(course))
+    return courses.join(settled, "node", "left").select(F.col("node").alias("course_id"), F.col("depth").cast("int").alias("depth"))
 
 
 def program_course_components(course: DataFrame) -> DataFrame:

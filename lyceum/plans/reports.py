@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.numeric import NONE_LABEL, half_up_mean, half_up_rate, yes_no
 from lyceum.plans.catalogue import course_teacher_labels, joined_sorted
 from lyceum.plans.learning import student_last_course
-from lyceum.plans.payments import distinct_payments_by
+from lyceum.plans.payments import distinct_payments
 from lyceum.plans.versions import latest_active_version, nth_recent_active_term
 from lyceum.sources.tables import Tables
 
@@ -154,7 +154,7 @@ def student_profile(t: Mapping[str, DataFrame]) -> DataFrame:
     ).select("student_id", "last_course")
     # One pass over the payment feed at the (student, course) grain; the pass flag joins at that grain,
     # and a second, map-side-combined aggregate rolls it up per student.
-    per_course = distinct_payments_by(t["payment"], ["student_id", "course_id"]).groupBy("student_id", "course_id").agg(
+    per_course = distinct_payments(t["payment"], "student_id", "course_id", "price", "status").groupBy("student_id", "course_id").agg(
         F.sum(F.when(F.col("status") == "PAID", F.col("price"))).alias("_paid"),
         F.bool_and(F.coalesce(F.col("status") == "PAID", F.lit(False))).alias("_all_paid"),
         F.count_if(F.col("status") == "PAID").alias("_paid_n"),

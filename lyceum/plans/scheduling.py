@@ -24,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lyceum.functions.hashing import seeded_index
+from lyceum.operators.merge import append_with_ids
 from lyceum.plans.changes import activate_first_version
 from lyceum.plans.derive import assign_group_teachers, slot_of
 from lyceum.plans.params import DEFAULT_AS_OF, DEFAULT_SEED
 from lyceum.session import checkpoint_root
-from lyceum.sources.tables import Tables
+from lyceum.sources.storage import TableStore
 
 SLOTS = 42
 LESSONS_PER_GROUP = 2
@@ -107,7 +108,18 @@ def rooms_in_use(schedule_item: DataFrame, study_group: DataFrame) -> DataFrame:
     )
 
 
+LESSON_ORDER = ["schedule_version_id", "group_id", "day_of_week", "pair_no"]
+
+
+def store_timetable(store: TableStore, term: DataFrame, rooms: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Stores the term's active version, its lessons under new ids and the groups left out; returns the lessons."""
+    made = build_timetable(store, term, rooms, seed)
+    lessons = store.append("schedule_item", append_with_ids(store["schedule_item"], made.lessons, "schedule_item_id", LESSON_ORDER))
+    store.replace("unplaced_groups", made.unplaced)
+    store.replace("schedule_version", made.versions)
+    return lessons.select(*made.lessons.columns)
+
+
 def run_build_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    term = latest_group_term(t["study_group"])
-    return build_timetable(t, term, rooms_in_use(t["schedule_item"], t["study_group"])).lessons
+    store = TableStore.fresh(spark, data_dir, "timetable")
+    return store_timetable(store, latest_group_term(store["study_group"]), rooms_in_use(store["schedule_item"], store["study_group"]))

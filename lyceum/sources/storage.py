@@ -1,19 +1,24 @@
-"""Tables as folders of immutable versions.
+"""Tables as folders of immutable versions, and changes kept beside read-only tables.
 
 Nothing is ever deleted or overwritten in place.  Replacing a table writes a
-new version folder ``<table>/version=<stamp>``; appending adds files to the
-newest version; a reader sees the newest committed version (the one with
-Spark's ``_SUCCESS`` marker).  A write that dies half-way leaves an
-uncommitted folder that readers skip, so a retry simply writes again.
+``version=<stamp>`` folder and appending writes a ``part=<stamp>`` folder; a
+reader takes the newest version and the parts written after it.  Only folders
+with Spark's ``_SUCCESS`` marker count, so a write that dies half-way is
+skipped by readers and a retry simply writes again.  A table has one writer at
+a time.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lyceum.session import fresh_dir
+from lyceum.sources.tables import TABLE_NAMES, table_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -26,46 +31,91 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob pattern whose write finished, in order of their paths."""
+    fs, p = _fs(spark, f"{pattern.rstrip('/')}/_SUCCESS")
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(p) or [])
+
+
+def _name(folder: str) -> str:
+    return folder.rsplit("/", 1)[1]
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
-    fs, p = _fs(spark, table_dir)
-    if not fs.exists(p):
-        return []
-    names = sorted(
-        s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory() and s.getPath().getName().startswith("version=")
-    )
-    return [f"{table_dir.rstrip('/')}/{n}" for n in names if fs.exists(_fs(spark, f"{table_dir.rstrip('/')}/{n}/_SUCCESS")[1])]
+    return committed_folders(spark, f"{table_dir.rstrip('/')}/version=*")
 
 
-def new_version_name() -> str:
-    return f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def committed_parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed appends to the newest version of a table, oldest first."""
+    versions = committed_versions(spark, table_dir)
+    since = _name(versions[-1]).removeprefix("version=") if versions else ""
+    parts = committed_folders(spark, f"{table_dir.rstrip('/')}/part=*")
+    return [p for p in parts if _name(p).removeprefix("part=") > since]
 
 
 def write_table(df: DataFrame, table_dir: str, mode: str = "overwrite") -> str:
-    """Replaces (``overwrite``) or extends (``append``) a table; returns the version folder written.
+    """Replaces (``overwrite``) or extends (``append``) a table; returns the folder written.
 
-    Replace writes a fresh version folder; append adds files to the newest
-    committed version (or starts the first one).  Never point ``table_dir`` at
-    a table that ``df`` reads while replacing it with itself in a single step:
-    the new version is written before the old one stops being the newest, so
-    this is safe here, unlike overwriting a folder in place.
+    ``df`` may read the table it replaces: the old version stays in place.
     """
-    if mode not in ("overwrite", "append"):
+    kinds = {"overwrite": "version", "append": "part"}
+    if mode not in kinds:
         raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-    spark = df.sparkSession
-    current = committed_versions(spark, table_dir)
-    if mode == "append" and current:
-        target = current[-1]
-        df.write.mode("append").parquet(target)
-        return target
-    target = f"{table_dir.rstrip('/')}/{new_version_name()}"
+    target = f"{table_dir.rstrip('/')}/{kinds[mode]}={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(target)
     return target
 
 
 def read_back(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of a table."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
+    """The newest committed version of a table with the parts appended to it."""
+    folders = committed_versions(spark, table_dir)[-1:] + committed_parts(spark, table_dir)
+    if not folders:
         raise FileNotFoundError(f"no committed version below {table_dir}")
-    return spark.read.parquet(versions[-1])
+    return spark.read.parquet(*folders)
+
+
+class TableStore(Mapping):
+    """The tables of a data folder as changed by jobs, whose writes go to a folder of their own.
+
+    The data folder is only read.  An append stores the new rows alone, however
+    large the table is; a replaced table is stored whole.  Two stores over the
+    same folders see the same tables, so a job can be run again on its result.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, changes_dir: str):
+        self.spark, self.data_dir, self.changes_dir = spark, data_dir, changes_dir.rstrip("/")
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, data_dir: str, purpose: str) -> "TableStore":
+        """A store without changes, which will go to a new folder below the shared checkpoint folder."""
+        return cls(spark, data_dir, fresh_dir(spark, purpose))
+
+    def _dir(self, name: str) -> str:
+        return f"{self.changes_dir}/{name}"
+
+    def __getitem__(self, name: str) -> DataFrame:
+        base = committed_versions(self.spark, self._dir(name))[-1:]
+        if not base and path_exists(self.spark, table_path(self.data_dir, name)):
+            base = [table_path(self.data_dir, name)]
+        parts = committed_parts(self.spark, self._dir(name))
+        if not base + parts:
+            raise KeyError(name)
+        table = self.spark.read.parquet((base + parts)[0])
+        later = (base + parts)[1:]
+        # Appended rows may carry further columns for their reader; the table has its own only.
+        return table.unionByName(self.spark.read.schema(table.schema).parquet(*later)) if later else table
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLE_NAMES)
+
+    def __len__(self) -> int:
+        return len(TABLE_NAMES)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Stores new rows of a table and returns them as stored."""
+        return self.spark.read.parquet(write_table(rows, self._dir(name), "append"))
+
+    def replace(self, name: str, table: DataFrame) -> DataFrame:
+        """Stores a new version of a table and returns it as stored."""
+        return self.spark.read.parquet(write_table(table, self._dir(name)))

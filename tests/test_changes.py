@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lyceum.operators.merge import append_with_ids, delete_where, insert_ignore, merge_by_key, upsert
+from lyceum.operators.ordered import dense_ids, in_ranges
 from lyceum.plans import changes
 from tests.oracle import assert_same, duck
 
@@ -36,13 +37,20 @@ def test_append_to_empty_target_starts_at_one(spark):
     assert got == [(1, "a"), (2, "b"), (3, "c")]
 
 
-def test_dense_ids_across_many_buckets(spark):
-    from lyceum.operators.ordered import dense_ids
-
-    df = spark.range(0, 5000).select((F.col("id") * 7919 % 100003).alias("k"))
-    got = dense_ids(df, ["k"], "n", start=10, rows_per_bucket=97).orderBy("k").collect()
+@pytest.mark.parametrize("keys", [
+    ["id * 7919 % 100003"],
+    ["if(id = 0, 1000000000000000, id)"],
+    ["7", "id * 7919 % 100003"],
+    ["concat('certificate-', lpad(id, 8, '0'))"],
+], ids=["spread", "one far-off id", "constant lead key", "common text prefix"])
+def test_dense_ids_in_even_ranges(spark, keys):
+    names = [f"k{i}" for i in range(len(keys))]
+    df = spark.range(0, 5000).selectExpr(*[f"{k} AS {n}" for k, n in zip(keys, names)])
+    largest = in_ranges(df, names, 20).groupBy("_ord_range").count().agg(F.max("count")).first()[0]
+    assert largest < 1000
+    got = dense_ids(df, names, "n", start=10, ranges=20).orderBy("n").collect()
     assert [r.n for r in got] == list(range(10, 5010))
-    assert [r.k for r in got] == sorted(r.k for r in got)
+    assert [tuple(r)[:-1] for r in got] == sorted(tuple(r)[:-1] for r in got)
 
 
 def test_insert_ignore_batch_duplicates_and_rerun(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.text import clean_text, parse_boolean, parse_integer, integer_ok
 from lyceum.plans import ingest
+from lyceum.sources.storage import TableStore
 from lyceum.sources.roster import load_roster, normalize_nulls
 from tests.oracle import assert_same, duck
 
@@ -113,10 +114,14 @@ def test_strict_roster_load_refuses_rejects(spark, tmp_path):
     roster = spark.createDataFrame([("1", "Анна", "10", None, None, None), ("x2", "Борис", "10", None, None, None)],
                                    "user_id string, fio string, group_id string, phone string, email string, comment string")
     groups = spark.createDataFrame([(10,)], "group_id long")
-    load = load_roster(roster, groups)
     enr = spark.createDataFrame([], "enrollment_id long, student_id long, group_id long, start_at timestamp_ntz, end_at timestamp_ntz")
+    for name, table in (("roster_upload", roster), ("study_group", groups), ("student_group_enrollment", enr)):
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    store = TableStore(spark, str(tmp_path), str(tmp_path / "changes"))
     with pytest.raises(RosterRejected):
-        ingest.write_roster_load(load, enr, str(tmp_path / "strict"), dt.datetime(2026, 2, 1), strict=True)
-    ingest.write_roster_load(load, enr, str(tmp_path / "lenient"), dt.datetime(2026, 2, 1))
-    from lyceum.sources.storage import read_back
-    assert [r.reason for r in read_back(spark, str(tmp_path / "lenient" / "roster_rejected")).collect()] == ["bad_integer"]
+        ingest.store_roster_load(store, strict=True)
+    assert "student" not in store
+    for _ in range(2):
+        assert [r.user_id for r in ingest.store_roster_load(store).collect()] == [1]
+        assert [(r.enrollment_id, r.student_id, r.group_id) for r in store["student_group_enrollment"].collect()] == [(1, 1, 10)]
+    assert [r.reason for r in store["roster_rejected"].collect()] == ["bad_integer"]

@@ -7,12 +7,30 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lyceum.operators.ordered import dense_ids
-from lyceum.plans import catalogue, derive, enrolment, grades, ingest, integrity, learning, payments, reports, timetable
+from lyceum.plans import catalogue, derive, enrolment, grades, integrity, learning, payments, reports, timetable
+from lyceum.sources.roster import load_roster
 from lyceum.sources.tables import Tables
 
 PYTHON_NODES = re.compile(r"BatchEvalPython|ArrowEvalPython|FlatMapGroupsInPandas|MapInPandas|PythonUDF")
 
+
+def load_roster_lines(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return load_roster(t["roster_upload"], t["study_group"]).accepted
+
+
+def report_violations(spark, data_dir):
+    return integrity.integrity_report(Tables(spark, data_dir))
+
+
+def bill_students(spark, data_dir):
+    return derive.bill_students(Tables(spark, data_dir))
+
+
+def record_exam_grades(spark, data_dir):
+    return derive.record_exam_grades(Tables(spark, data_dir))
+
+
 JOBS = [
     catalogue.run_course_teacher_labels, catalogue.run_course_pairs_sharing_program, learning.run_student_last_course,
     learning.run_grade_status_flags, payments.run_student_course_payments, payments.run_tuition_balance,
@@ -20,7 +38,7 @@ JOBS = [
     reports.run_teacher_workload, reports.run_student_profile, reports.run_unacknowledged_schedules,
     enrolment.run_enrollment_trend, enrolment.run_course_funnel, grades.run_late_grade_report,
     grades.run_prereq_order_violations, timetable.run_schedule_version_diff, timetable.run_workslot_utilisation,
-    ingest.run_load_roster_upload, integrity.run_integrity_report, derive.run_bill_students, derive.run_record_exam_grades,
+    load_roster_lines, report_violations, bill_students, record_exam_grades,
 ]
 
 
@@ -42,12 +60,6 @@ def test_filters_reach_the_scan(spark, sf_small):
     assert "teacher_id" not in read_schema and "course_id" not in read_schema
 
 
-def test_dense_ids_window_is_bucketed(spark):
-    df = spark.range(0, 100).select(F.col("id").alias("k"))
-    plan = _plan(dense_ids(df, ["k"], "n"))
-    assert "_ord_bucket" in plan and "row_number()" in plan
-
-
 @pytest.mark.parametrize("job", [reports.student_profile, reports.course_outcomes, reports.teacher_workload,
                                  payments.student_course_payments])
 def test_partitioning_does_not_change_results(spark, sf_small, job):
