@@ -3,8 +3,8 @@
 Stages run in order; each reads the current tables from the run folder,
 writes the tables it produces as new versions below
 ``<run>/tables/<table>/<stage>/attempt=<id>``, and then writes its completion
-marker ``<run>/stages/<stage>`` naming that attempt.  Nothing is overwritten.  A restarted run skips every stage whose marker
-exists and redoes an interrupted stage from its inputs on storage, never from
+marker ``<run>/stages/<stage>/attempt=<id>``.  Nothing is overwritten.  A
+restarted run skips every stage with a finished marker and redoes an interrupted stage from its inputs on storage, never from
 in-memory lineage.  Every stage is deterministic (seeded picks, explicit
 ``as_of``), so a resumed run ends with the same tables as an uninterrupted one.
 """
@@ -25,7 +25,7 @@ from lyceum.plans.params import DEFAULT_AS_OF, DEFAULT_SEED
 from lyceum.plans.payments import PAYMENT_COLUMNS
 from lyceum.plans.scheduling import build_timetable, latest_group_term
 from lyceum.sources.centre_csv import assemble_centre_tables, load_csv_files
-from lyceum.sources.storage import path_exists
+from lyceum.sources.storage import committed_folders, path_exists
 
 EMPTY_TABLES = {
     "schedule_version": "schedule_version_id bigint, academic_year smallint, semester smallint, version_no smallint, "
@@ -43,8 +43,8 @@ EMPTY_TABLES = {
                   "taken_at:timestamp_ntz,examiner_teacher_id:bigint>",
 }
 
-STAGES = ("load", "timetable", "acknowledgements", "workslots", "bills", "entrance_exams", "grades", "retakes",
-          "certificates", "audit")
+STAGES = ("load", "timetable", "program_prices", "acknowledgements", "workslots", "bills", "entrance_exams",
+          "grades", "retakes", "certificates", "audit")
 
 
 class LoadRun:
@@ -56,21 +56,17 @@ class LoadRun:
         self.rooms, self.entrance, self.as_of, self.seed = rooms, entrance, as_of, seed
 
     # ---- storage
-    def _marker(self, stage: str) -> str:
-        return f"{self.run_dir}/stages/{stage}"
+    def _attempt(self, stage: str) -> str | None:
+        """The attempt a finished marker of the stage names, if any."""
+        markers = committed_folders(self.spark, f"{self.run_dir}/stages/{stage}/attempt=*")
+        return markers[0].rsplit("=", 1)[1] if markers else None
 
     def done(self, stage: str) -> bool:
-        return path_exists(self.spark, f"{self._marker(stage)}/_SUCCESS")
-
-    def _attempt(self, stage: str) -> str:
-        """The attempt id recorded by a completed stage's marker."""
-        return self.spark.read.parquet(self._marker(stage)).first()["attempt"]
+        return self._attempt(stage) is not None
 
     def table(self, name: str) -> DataFrame:
         """The newest version of a table written by a completed stage (an empty table if none)."""
         for stage in reversed(STAGES):
-            if not self.done(stage):
-                continue
             path = f"{self.run_dir}/tables/{name}/{stage}/attempt={self._attempt(stage)}"
             if path_exists(self.spark, f"{path}/_SUCCESS"):
                 return self.spark.read.parquet(path)
@@ -79,7 +75,8 @@ class LoadRun:
         raise KeyError(f"no stage has written {name}")
 
     def tables(self) -> dict[str, DataFrame]:
-        names = ["account", "course", "teacher_course", "study_group", "student_group_enrollment", *EMPTY_TABLES]
+        names = ["account", "course", "teacher_course", "study_group", "student_group_enrollment", "program_teacher",
+                 *EMPTY_TABLES]
         return {n: self.table(n) for n in names}
 
     def _write(self, stage: str, outputs: dict[str, DataFrame]) -> None:
@@ -91,8 +88,8 @@ class LoadRun:
         attempt = uuid.uuid4().hex
         for name, df in outputs.items():
             df.write.mode("errorifexists").parquet(f"{self.run_dir}/tables/{name}/{stage}/attempt={attempt}")
-        self.spark.createDataFrame([(stage, attempt)], "stage string, attempt string").write.mode(
-            "errorifexists").parquet(self._marker(stage))
+        self.spark.createDataFrame([(stage,)], "stage string").write.mode("errorifexists").parquet(
+            f"{self.run_dir}/stages/{stage}/attempt={attempt}")
 
     # ---- stages
     def _load(self, t) -> dict[str, DataFrame]:
@@ -110,6 +107,10 @@ class LoadRun:
             "unplaced_groups": tt.unplaced,
         }
 
+    def _program_prices(self, t) -> dict[str, DataFrame]:
+        prices = derive.price_program_teachers(t["study_group"], t["schedule_item"], self.seed, t["program_teacher"])
+        return {"program_teacher": prices}
+
     def _acknowledgements(self, t) -> dict[str, DataFrame]:
         acks = derive.acknowledge_schedule(t["schedule_version"], t["schedule_item"], t["schedule_ack"])
         new = acks.join(t["schedule_ack"], ["schedule_version_id", "teacher_id"], "left_anti")
@@ -145,7 +146,8 @@ class LoadRun:
     def run(self, stop_after: str | None = None) -> list[str]:
         """Runs the stages not done yet, stopping after ``stop_after`` if given; returns the stages run."""
         steps: dict[str, Callable] = {
-            "load": self._load, "timetable": self._timetable, "acknowledgements": self._acknowledgements,
+            "load": self._load, "timetable": self._timetable, "program_prices": self._program_prices,
+            "acknowledgements": self._acknowledgements,
             "workslots": self._workslots, "bills": self._bills, "entrance_exams": self._entrance_exams,
             "grades": self._grades, "retakes": self._retakes, "certificates": self._certificates, "audit": self._audit,
         }

@@ -2,8 +2,9 @@
 
 Each file is read as text by column name, cleaned (white space, null
 spellings), parsed per column kind and checked for required values.  Lines
-with a bad or missing required value are returned as rejects with a reason;
-the rest are typed rows that keep their supplied ids.  A missing or empty
+with a bad or missing required value are returned as rejects with a reason, as
+are lines that give one key different values; the rest are typed rows that keep
+their supplied ids, equal lines counting once.  A missing or empty
 file gives no rows.  Columns a file omits take the table's default (or null).
 """
 
@@ -44,6 +45,12 @@ FILE_SPECS: dict[str, list[tuple[str, str, bool]]] = {
                     ("program_id", "long", False), ("curator_staff_id", "long", False), ("curator_teacher_id", "long", False)],
 }
 
+# Files keyed by more than their first column.
+PAIR_KEYS = {
+    "course_prereq": ["course_id", "prereq_course_id"], "program_course": ["program_id", "course_id"],
+    "program_teacher": ["program_id", "teacher_id"], "teacher_course": ["teacher_id", "course_id"],
+}
+
 SPARK_TYPES = {"long": "bigint", "short": "smallint", "bool": "boolean", "money": "decimal(10,2)", "date": "date",
                "ts": "timestamp_ntz", "text": "string"}
 
@@ -114,8 +121,14 @@ def load_file(spark: SparkSession, csv_dir: str, name: str, as_of: dt.datetime)
         *typed,
         F.try_element_at(F.array_compact(F.array(*problems)), F.lit(1)).alias("_reason") if problems else F.lit(None).alias("_reason"),
     )
-    good = checked.where(F.col("_reason").isNull()).select(*[c for c, _, _ in spec])
-    bad = checked.where(F.col("_reason").isNotNull()).select(
+    cols = [c for c, _, _ in spec]
+    key = PAIR_KEYS.get(name, cols[:1])
+    parsed = checked.where(F.col("_reason").isNull())
+    lines = parsed.select(*cols).distinct()
+    conflicts = lines.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+    good = lines.join(conflicts, key, "left_anti").select(*cols)
+    clashing = parsed.join(conflicts, key, "left_semi").withColumn("_reason", F.lit("conflict"))
+    bad = checked.where(F.col("_reason").isNotNull()).unionByName(clashing).select(
         F.lit(name).alias("file"), F.col("_line").alias("line"), F.col("_reason").alias("reason")
     )
     return good, bad
@@ -138,10 +151,10 @@ def assemble_centre_tables(load: CsvLoad, as_of: dt.datetime) -> dict[str, DataF
     becomes open enrolments.
     """
     f = load.tables
-    teacher = f["teacher"].dropDuplicates(["user_id"])
-    staff = f["admin_staff"].dropDuplicates(["user_id"]).select(
+    teacher = f["teacher"]
+    staff = f["admin_staff"].select(
         "user_id", F.col("fio").alias("_sfio"), "position", F.col("phone").alias("_sphone"), F.col("email").alias("_semail"))
-    student = f["student"].dropDuplicates(["user_id"]).select(
+    student = f["student"].select(
         "user_id", F.col("fio").alias("_ufio"), F.col("phone").alias("_uphone"), F.col("email").alias("_uemail"))
     account = (
         f["account"].join(teacher, "user_id", "left").join(staff, "user_id", "left").join(student, "user_id", "left")
@@ -159,7 +172,7 @@ def assemble_centre_tables(load: CsvLoad, as_of: dt.datetime) -> dict[str, DataF
     course = f["course"].join(prereq, "course_id", "left").join(programs, "course_id", "left")
     groups = f["study_group"]
     members = f["student"].where(F.col("group_id").isNotNull()).select(F.col("user_id").alias("student_id"), "group_id")
-    enrol = dense_ids(members.join(groups.select("group_id"), "group_id", "left_semi").dropDuplicates(["student_id"]),
+    enrol = dense_ids(members.join(groups.select("group_id"), "group_id", "left_semi"),
                       ["student_id"], "enrollment_id", start=1).select(
         "enrollment_id", "student_id", "group_id", F.lit(as_of).cast("timestamp_ntz").alias("start_at"),
         F.lit(None).cast("timestamp_ntz").alias("end_at"))

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lyceum.sources.storage import committed_folders
 from lyceum.sources.tables import table_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -53,37 +49,48 @@ class UpsertLog:
     """An updatable result table kept as a log of keyed upserts.
 
     Each micro-batch of an update-mode query is written to a new folder
-    ``batch_id=N/attempt=<id>``.  A batch replayed after a failure carries the
-    same rows (the checkpoint fixes its input offsets), so readers take one
-    committed attempt per batch and ignore the rest; nothing is overwritten.
-    Reading keeps, per key, the row of the latest batch that touched it.
+    ``updates/batch_id=N/attempt=<id>``.  A batch replayed after a failure
+    carries the same rows (the checkpoint fixes its input offsets), so readers
+    take one finished attempt per batch and ignore the rest; nothing is
+    overwritten.  Every ``STATE_EVERY`` batches the table so far is written
+    below ``states``, so reading takes the newest state and the few batches
+    after it, however long the stream has run.
     """
 
+    STATE_EVERY = 20
+
     def __init__(self, path: str, keys: Sequence[str]):
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
+    def _finished(self, spark: SparkSession, kind: str) -> dict[int, str]:
+        """Batch id -> folder of one finished attempt."""
+        folders = committed_folders(spark, f"{self.path}/{kind}/batch_id=*/attempt=*")
+        return {int(f.rsplit("/", 2)[1].removeprefix("batch_id=")): f for f in folders}
+
+    def _write(self, df: DataFrame, kind: str, batch_id: int) -> None:
+        df.write.mode("errorifexists").parquet(f"{self.path}/{kind}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
     def prepare(self, schema: StructType) -> None:
         """Records the result's columns as an empty batch -1, so a stream that has not delivered
         anything yet still reads as an empty table."""
         spark = SparkSession.getActiveSession()
-        target = f"{self.path}/batch_id=-1/attempt=schema"
-        if not _exists(spark, f"{target}/_SUCCESS"):
-            spark.createDataFrame([], schema).write.mode("errorifexists").parquet(target)
+        if -1 not in self._finished(spark, "updates"):
+            self._write(spark.createDataFrame([], schema), "updates", -1)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        self._write(batch, "updates", batch_id)
+        if batch_id % self.STATE_EVERY == self.STATE_EVERY - 1:
+            self._write(self.read(batch.sparkSession), "states", batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.option("basePath", self.path).parquet(f"{self.path}/batch_id=*/attempt=*")
-        first_attempt = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        log = log.join(F.broadcast(first_attempt), ["batch_id", "attempt"], "left_semi")
-        latest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        return (
-            log.withColumn("_rank", F.row_number().over(latest))
-            .where(F.col("_rank") == 1)
-            .drop("_rank", "batch_id", "attempt")
-        )
+        """Per key, the row of the latest batch that touched it."""
+        states, updates = self._finished(spark, "states"), self._finished(spark, "updates")
+        since = max(states, default=-2)
+        folders = {b: f for b, f in updates.items() if b > since} | {b: f for b, f in states.items() if b == since}
+        log = reduce(DataFrame.unionByName, [spark.read.parquet(f).withColumn("_batch", F.lit(b)) for b, f in folders.items()])
+        latest = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
+        return log.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank", "_batch")
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

@@ -62,7 +62,7 @@ REVENUE_KEYS = ["course_id", "day"]
 
 def paid_revenue(payments: DataFrame) -> DataFrame:
     """Running PAID revenue per (course, day of paid_at), each payment counted once however late."""
-    paid = deduplicated_payments(payments).where(F.col("status") == "PAID")
+    paid = deduplicated_payments(payments.where(F.col("status") == "PAID"))
     return paid.groupBy("course_id", F.to_date("paid_at").alias("day")).agg(
         F.sum("price").cast("decimal(20,2)").alias("paid_amount"),
         F.count(F.lit(1)).alias("n_payments"),

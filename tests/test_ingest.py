@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.text import clean_text, parse_boolean, parse_integer, integer_ok
 from lyceum.plans import ingest
-from lyceum.sources.storage import TableStore
+from lyceum.sources.centre_csv import load_file
 from lyceum.sources.roster import load_roster, normalize_nulls
+from lyceum.sources.storage import TableStore
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -125,3 +126,10 @@ def test_strict_roster_load_refuses_rejects(spark, tmp_path):
         assert [r.user_id for r in ingest.store_roster_load(store).collect()] == [1]
         assert [(r.enrollment_id, r.student_id, r.group_id) for r in store["student_group_enrollment"].collect()] == [(1, 1, 10)]
     assert [r.reason for r in store["roster_rejected"].collect()] == ["bad_integer"]
+
+
+def test_csv_lines_that_disagree_are_rejected(spark, tmp_path):
+    (tmp_path / "course.csv").write_text("course_id,name,direction,hours\n1,A,D,10\n1,A,D,10\n2,B,D,10\n2,B,D,12\n3,C,D,x\n")
+    good, bad = load_file(spark, str(tmp_path), "course", dt.datetime(2026, 2, 1))
+    assert [r.course_id for r in good.collect()] == [1]
+    assert sorted(r.reason for r in bad.collect()) == ["bad_value:hours", "conflict", "conflict"]
