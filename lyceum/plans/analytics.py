@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.hashing import seeded_uniform
 from lyceum.plans.params import DEFAULT_SEED
 from lyceum.plans.payments import dedupe_payments, distinct_payments
+from lyceum.session import checkpoint_root
 from lyceum.sources.tables import Tables, read_table
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9)
@@ -158,7 +159,9 @@ def pass_prediction(
     A logistic regression is fitted on first attempts before the cutoff; the
     fit is deterministic, so reruns give the same values.
     """
-    feats = student_history_features(exam_grade, payment, enrollment).where(F.col("first_attempt"))
+    checkpoint_root(exam_grade.sparkSession)
+    # Scaling, fitting and scoring all read the features.
+    feats = student_history_features(exam_grade, payment, enrollment).where(F.col("first_attempt")).checkpoint()
     cut = F.lit(cutoff).cast("timestamp_ntz")
     train = feats.where((F.col("ts") < cut) & F.col("label").isNotNull()).withColumn("y", F.col("label").cast("double"))
     score = feats.where(F.col("ts") >= cut)
@@ -204,7 +207,8 @@ def student_segment_features(t) -> DataFrame:
 def student_segments(t, k: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
     """k segments of students by k-means on standardised, log-scaled features."""
     feats = student_segment_features(t)
-    logged = feats.select("student_id", *SEGMENT_FEATURES, *[F.log1p(F.col(c)).alias(f"_l_{c}") for c in SEGMENT_FEATURES])
+    checkpoint_root(feats.sparkSession)
+    logged = feats.select("student_id", *SEGMENT_FEATURES, *[F.log1p(F.col(c)).alias(f"_l_{c}") for c in SEGMENT_FEATURES]).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_l_{c}" for c in SEGMENT_FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

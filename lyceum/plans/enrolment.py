@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lyceum.functions.numeric import half_up_rate
@@ -43,29 +43,24 @@ def enrollment_trend(study_group: DataFrame, enrollment: DataFrame) -> DataFrame
 def course_funnel(study_group: DataFrame, enrollment: DataFrame, payment: DataFrame, exam_grade: DataFrame) -> DataFrame:
     """Per course: distinct students enrolled, paid, examined and passed, counted independently.
 
-    The four stages are stacked as (course, stage, student) rows, made distinct
-    on all three columns (an even shuffle even for a hot course), and counted
-    per course with a map-side partial aggregate.
+    Each row of a table gives one (course, stage, student) row for every stage it proves, or one without a stage, so
+    that its course is listed.  The rows are made distinct on all three columns (an even shuffle even for a hot
+    course), and counted per course with a map-side partial aggregate.
     """
-    enrolled = enrollment.select("group_id", "student_id").join(
-        study_group.select("group_id", "course_id"), "group_id"
-    ).select("course_id", F.lit("enrolled").alias("stage"), "student_id")
-    paid = payment.where(F.col("status") == "PAID").select(
-        "course_id", F.lit("paid").alias("stage"), "student_id"
-    )
-    examined = exam_grade.select(
-        "course_id", F.lit("examined").alias("stage"), F.col("student_user_id").alias("student_id")
-    )
-    passed = exam_grade.where(F.col("passed")).select(
-        "course_id", F.lit("passed").alias("stage"), F.col("student_user_id").alias("student_id")
-    )
-    present = (
-        study_group.select("course_id")
-        .unionByName(payment.select("course_id"))
-        .unionByName(exam_grade.select("course_id"))
-        .select("course_id", F.lit(None).cast("string").alias("stage"), F.lit(None).cast("bigint").alias("student_id"))
+
+    def stages(df: DataFrame, student: str, **proved: Column) -> DataFrame:
+        found = F.array_compact(F.array(*(F.when(cond, F.lit(stage)) for stage, cond in proved.items())))
+        return df.select("course_id", F.explode_outer(found).alias("stage"), F.col(student).alias("student_id")).withColumn(
+            "student_id", F.when(F.col("stage").isNotNull(), F.col("student_id"))
+        )
+
+    members = study_group.select("group_id", "course_id").join(enrollment.select("group_id", "student_id"), "group_id", "left")
+    stacked = (
+        stages(members, "student_id", enrolled=F.col("student_id").isNotNull())
+        .unionByName(stages(payment, "student_id", paid=F.col("status") == "PAID"))
+        .unionByName(stages(exam_grade, "student_user_id", examined=F.lit(True), passed=F.col("passed")))
+        .distinct()
     )
-    stacked = enrolled.unionByName(paid).unionByName(examined).unionByName(passed).unionByName(present).distinct()
     st = F.col("stage")
     has = F.col("student_id").isNotNull()
     return stacked.groupBy("course_id").agg(

@@ -11,9 +11,8 @@ checkpointed once to the shared checkpoint folder.
 Within each slot, lessons and rooms are both ranked by capacity, largest
 first, and paired by rank (only the top lessons, as many as there are rooms,
 can get one); a group whose lesson finds no room at least as big as the group
-is unplaced as a whole.  The room list is a bounded dimension: its size is
-read once to bound the per-slot ranking, and it is broadcast.  The result obeys every clash and
-capacity rule; it is valid, not optimal.
+is unplaced as a whole.  The number of rooms bounds the ranking in each slot.
+The result obeys every clash and capacity rule; it is valid, not optimal.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.hashing import seeded_index
 from lyceum.operators.merge import append_with_ids
+from lyceum.operators.ordered import dense_ids
 from lyceum.plans.changes import activate_first_version
 from lyceum.plans.derive import assign_group_teachers, slot_of
 from lyceum.plans.params import DEFAULT_AS_OF, DEFAULT_SEED
@@ -71,11 +71,11 @@ def build_timetable(
     n_rooms = rooms.count()
     in_slot = Window.partitionBy("_slot").orderBy(F.col("capacity").desc(), F.col("group_id"), F.col("_j"))
     ranked = lessons.withColumn("_rank", F.row_number().over(in_slot)).where(F.col("_rank") <= F.lit(n_rooms))
-    room_rank = rooms.select(
-        "classroom_id", F.col("capacity").alias("_room_cap"),
-        F.row_number().over(Window.orderBy(F.col("capacity").desc(), F.col("classroom_id"))).alias("_rank"),
-    )
-    fitted = ranked.join(F.broadcast(room_rank), "_rank").where(F.col("_room_cap") >= F.col("capacity"))
+    room_rank = dense_ids(
+        rooms.select("classroom_id", F.col("capacity").alias("_room_cap"), (-F.col("capacity")).alias("_size")),
+        ["_size", "classroom_id"], "_rank",
+    ).drop("_size")
+    fitted = ranked.join(room_rank, "_rank").where(F.col("_room_cap") >= F.col("capacity"))
     fitted = fitted.checkpoint(eager=True)
     whole = fitted.groupBy("group_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == LESSONS_PER_GROUP)
     no_room = lessons.select("group_id").distinct().join(whole, "group_id", "left_anti")

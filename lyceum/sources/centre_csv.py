@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from lyceum.operators.ordered import dense_ids
 from lyceum.functions.text import clean_text, parse_boolean, parse_date, parse_decimal, parse_integer, parse_timestamp
-from lyceum.sources.csv import CSV_OPTIONS, csv_scan
+from lyceum.session import fresh_dir
+from lyceum.sources.csv import CSV_OPTIONS, csv_scan, csv_texts_scan
 from lyceum.sources.storage import path_exists
 
 # (column, kind, required) per source file.
@@ -96,30 +98,35 @@ class CsvLoad:
 
 def load_file(spark: SparkSession, csv_dir: str, name: str, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(typed rows, rejects) of one source file."""
-    spec = FILE_SPECS[name]
-    schema = file_schema(name)
     path = f"{csv_dir.rstrip('/')}/{name}.csv"
-    empty_rejects = spark.createDataFrame([], "file string, line string, reason string")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema), empty_rejects
+        return spark.createDataFrame([], file_schema(name)), spark.createDataFrame([], "file string, line string, reason string")
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    raw = csv_scan(spark, path, [c for c, _, _ in spec])
+    raw = csv_scan(spark, path, [c for c, _, _ in FILE_SPECS[name]])
+    return typed_lines(raw.withColumn("_header", F.array(*map(F.lit, header))), name, as_of)
+
+
+def typed_lines(raw: DataFrame, name: str, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, rejects) of lines given as text columns and ``_header``, the columns that their file has."""
+    spec = FILE_SPECS[name]
     defaults = file_defaults(as_of).get(name, {})
     typed, problems = [], []
     for col, kind, required in spec:
-        if col not in header and col in defaults:
-            typed.append(defaults[col].cast(SPARK_TYPES[kind]).alias(col))
-            continue
         cleaned = clean_text(F.col(col))
         value = _parse(kind, cleaned)
-        typed.append(value.alias(col))
         problems.append(F.when(cleaned.isNotNull() & value.isNull(), F.lit(f"bad_value:{col}")))
+        missing = cleaned.isNull()
+        if col in defaults:
+            given = F.array_contains("_header", col)
+            value = F.when(given, value).otherwise(defaults[col].cast(SPARK_TYPES[kind]))
+            missing = given & missing
+        typed.append(value.alias(col))
         if required:
-            problems.append(F.when(cleaned.isNull(), F.lit(f"null:{col}")))
+            problems.append(F.when(missing, F.lit(f"null:{col}")))
     checked = raw.select(
         F.to_json(F.struct(*[F.col(c) for c, _, _ in spec])).alias("_line"),
         *typed,
-        F.try_element_at(F.array_compact(F.array(*problems)), F.lit(1)).alias("_reason") if problems else F.lit(None).alias("_reason"),
+        F.try_element_at(F.array_compact(F.array(*problems)), F.lit(1)).alias("_reason"),
     )
     cols = [c for c, _, _ in spec]
     key = PAIR_KEYS.get(name, cols[:1])
@@ -134,6 +141,22 @@ def load_file(spark: SparkSession, csv_dir: str, name: str, as_of: dt.datetime)
     return good, bad
 
 
+def load_csv_texts(files: DataFrame, as_of: dt.datetime) -> CsvLoad:
+    """The load from whole files held as text: ``table_name`` (the kind of file) and ``content``.
+
+    A kind may come in any number of files, each with its own header; files of other kinds are left alone.  The files
+    are taken apart once, and the lines of each kind are stored in a folder of their own.
+    """
+    spark = files.sparkSession
+    columns = sorted({c for spec in FILE_SPECS.values() for c, _, _ in spec})
+    lines = csv_texts_scan(files.where(F.col("table_name").isin(*FILE_SPECS)), columns)
+    folder = fresh_dir(spark, "csv-lines")
+    lines.write.partitionBy("table_name").parquet(folder)
+    stored = spark.read.schema(lines.schema).parquet(folder)
+    loads = {name: typed_lines(stored.where(F.col("table_name") == name), name, as_of) for name in FILE_SPECS}
+    return CsvLoad({n: good for n, (good, _) in loads.items()}, reduce(DataFrame.unionByName, (bad for _, bad in loads.values())))
+
+
 def load_csv_files(spark: SparkSession, csv_dir: str, as_of: dt.datetime) -> CsvLoad:
     tables, rejects = {}, None
     for name in FILE_SPECS:
@@ -185,14 +208,3 @@ def assemble_centre_tables(load: CsvLoad, as_of: dt.datetime) -> dict[str, DataF
         "program": f["program"],
         "program_teacher": f["program_teacher"],
     }
-
-
-def load_summary(load: CsvLoad) -> DataFrame:
-    """(file, loaded, rejected) per source file."""
-    spark = load.rejects.sparkSession
-    counts = None
-    for name, df in load.tables.items():
-        c = df.agg(F.count(F.lit(1)).alias("loaded")).select(F.lit(name).alias("file"), "loaded")
-        counts = c if counts is None else counts.unionByName(c)
-    rej = load.rejects.groupBy("file").agg(F.count(F.lit(1)).alias("rejected"))
-    return counts.join(rej, "file", "left").select("file", "loaded", F.coalesce("rejected", F.lit(0).cast("bigint")).alias("rejected"))

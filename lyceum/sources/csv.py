@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +26,7 @@ CSV_OPTIONS = {
     "nullValue": "",
     "mode": "PERMISSIVE",
 }
+LINES_AT_ONCE = 10_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -44,3 +52,28 @@ def csv_scan(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
         else:
             cols.append(F.lit(None).cast("string").alias(c))
     return raw.select(*cols)
+
+
+def csv_texts_scan(files: DataFrame, columns: list[str]) -> DataFrame:
+    """Reads whole CSV files held as text in the column ``content``, each by its own header.
+
+    One row per data line: one text column per requested name, as in :func:`csv_scan`, ``_header`` with the column
+    names of the line's file, and the file's ``table_name``.  Null and empty files have no lines.
+    """
+    schema = pa.schema([*((c, pa.string()) for c in columns), ("_header", pa.list_(pa.string())), ("table_name", pa.string())])
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for text, name in zip(*batch.columns):
+                rows = filter(None, csv.reader(io.StringIO((text.as_py() or "").removeprefix("\ufeff"), newline="")))
+                header = next(rows, [])
+                places = [header.index(c) if c in header else len(header) for c in columns]
+                while part := list(islice(rows, LINES_AT_ONCE)):
+                    values = [[(r[i] or None) if i < min(len(r), len(header)) else None for r in part] for i in places]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(v, t) for v, t in zip([*values, [header] * len(part), [name.as_py()] * len(part)], schema.types)], schema=schema
+                    )
+
+    result = ", ".join(f"`{c}` string" for c in columns) + ", _header array<string>, table_name string"
+    return files.select("content", "table_name").mapInArrow(lines, result)
