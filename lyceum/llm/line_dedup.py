@@ -2,11 +2,14 @@
 
 Lines at most ``edits`` apart share one of ``edits + 1`` segments, at nearly the same place.  Each distinct line is
 indexed under its length and segments, and looks up the segments that lines of its own or a slightly shorter length
-could share with it.  Only lines that meet are compared by edit distance.
+could share with it.  Segments that very many lines share are split up by the rest of the lines.  Only lines that meet
+are compared by edit distance.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from lyceum.sources.tables import read_table
 
 # Common letters, each with a bit that tells whether a line has an odd number of them.
 LETTERS = "etaoinsr"
+# A segment that more lines share is split up further.
+CROWD = 256
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -40,32 +45,64 @@ def _odd_letters(line: Column) -> Column:
     return sum(bits[1:], bits[0])
 
 
-def _segment_keys(line: Column, length: Column, edits: int) -> tuple[Column, Column]:
-    """Keys under which a line is found, and keys under which it looks for others.
+def _segments(text: Column, length: Column, edits: int) -> Column:
+    """Where a text is found, and where it looks for others: ``key, seeks, start, width`` of each segment.
 
     Before segment ``i`` there is room for ``i`` edits and after it for ``edits - i``, which bounds how far the
     segment can have moved.
     """
-    own, sought = [], []
+    found = []
     for longer in range(edits + 1):
         other = length - longer
         size = F.floor(other / (edits + 1)).cast("int")
         for i in range(edits + 1):
-            width = size if i < edits else other - size * edits
+            width = size if i < edits else (other - size * edits).cast("int")
             for moved in range(-i, i + 1):
                 if abs(longer - moved) <= edits - i:
-                    key = F.xxhash64(other, F.lit(i), F.substring(line, size * i + moved + 1, width))
-                    (own if longer == moved == 0 else sought).append(key)
-    return F.array(*own), F.array(*sought)
+                    start = size * i + moved + 1
+                    key = F.xxhash64("key", other, F.lit(i), F.substring(text, start, width))
+                    found.append(F.struct(
+                        key.alias("key"), F.lit(not longer == moved == 0).alias("seeks"), start.alias("start"), width.alias("width")
+                    ))
+    return F.array(*found)
+
+
+def _indexed(texts: DataFrame, edits: int) -> DataFrame:
+    """``key, code, odd, seeks, text`` for each segment of ``texts`` (the same columns); ``text`` is what is left of it."""
+    cut = texts.withColumn("s", F.explode(_segments(F.col("text"), F.char_length("text"), edits)))
+    return cut.select(
+        "s.key", "code", "odd", (F.col("seeks") | F.col("s.seeks")).alias("seeks"),
+        F.overlay("text", F.lit(""), "s.start", "s.width").alias("text"),
+    )
+
 
+def _entries(texts: DataFrame, edits: int, crowd: int) -> DataFrame:
+    """``key, code, odd, seeks``: the index of all lines.
 
-def _links(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
+    Many lines may share a segment, such as the beginning of a form letter.  What is left of two such lines is at most
+    ``edits`` apart too, so a segment that more than ``crowd`` lines share is split up by the segments of the rest, until
+    no crowd or no rest remains.  No pair is lost.
+    """
+    done = []
+    while True:
+        left = F.char_length("text").alias("left")
+        entries = stored(_indexed(texts, edits).select("key", "code", "odd", "seeks", left).distinct(), "line-segments")
+        crowded = entries.where("not seeks").groupBy("key").agg(F.count("*").alias("n"), F.max("left").alias("left"))
+        crowded = stored(crowded.where((F.col("n") > crowd) & (F.col("left") > edits)).select("key"), "shared-segments")
+        done.append(entries.join(crowded, "key", "left_anti").drop("left"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, done)
+        again = entries.join(crowded, "key", "left_semi").select("code").distinct()
+        texts = texts.join(again, "code", "left_semi").distinct()  # copies of a line count once
+        texts = stored(_indexed(texts, edits).join(crowded, "key", "left_semi"), "line-rests")
+
+
+def _links(lines: DataFrame, edits: int, least_chars: int, crowd: int) -> DataFrame:
     """``a, b``: hashes of different lines at most ``edits`` apart."""
-    long = lines.withColumn("length", F.char_length("line")).where(F.col("length") >= least_chars)
-    own, sought = _segment_keys(F.col("line"), F.col("length"), edits)
-    keyed = long.select("code", _odd_letters(F.col("line")).alias("odd"), own.alias("own"), sought.alias("sought"))
-    entries = keyed.select("code", "odd", F.posexplode(F.concat("own", "sought")).alias("n", "key"))
-    entries = stored(entries.select("key", "code", "odd", (F.col("n") > edits).alias("seeks")).distinct(), "line-segments")
+    long = lines.where(F.char_length("line") >= least_chars).select(
+        F.lit(0).cast("long").alias("key"), "code", _odd_letters(F.col("line")).alias("odd"), F.lit(False).alias("seeks"), F.col("line").alias("text")
+    )
+    entries = _entries(long, edits, crowd)
     # An edit changes the number of at most two letters.
     near = F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd"))) <= 2 * edits
     pairs = (
@@ -80,7 +117,7 @@ def _links(lines: DataFrame, edits: int, least_chars: int) -> DataFrame:
     )
 
 
-def dedup_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, crowd: int = CROWD) -> DataFrame:
     """All rows and columns of ``docs`` with repeated lines taken out of ``text``, plus ``lines`` and ``lines_dropped``.
 
     Of each group of lines, linked by at most ``edits`` edits, the one in the document with the smallest id stays (null
@@ -89,7 +126,7 @@ def dedup_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20) -> DataF
     as often as they came.
     """
     lines = _lines(docs)
-    groups = components(_links(lines, edits, least_chars))
+    groups = components(_links(lines, edits, least_chars, crowd))
     firsts = lines.groupBy("code").agg(F.min("place").alias("place"), F.count("*").alias("n"))
     grouped = firsts.join(groups, firsts["code"] == groups["node"], "left").select("code", "place", "n", F.coalesce("root", "code").alias("root"), "node")
     repeated = grouped.where("n > 1 or node is not null")

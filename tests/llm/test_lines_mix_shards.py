@@ -24,8 +24,9 @@ def test_lines_equal_brute_force(spark):
         for _ in lines:
             group = [min(group[j] for j, b in enumerate(lines) if near(a, b)) for a in lines]
         docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
-        got = {r.doc_id: r.lines_dropped for r in dedup_lines(docs, edits=edits).collect()}
-        assert got == {i: int(g != i) for i, g in enumerate(group)}
+        for crowd in (256, 1):
+            got = {r.doc_id: r.lines_dropped for r in dedup_lines(docs, edits=edits, crowd=crowd).collect()}
+            assert got == {i: int(g != i) for i, g in enumerate(group)}
 
 
 def test_odd_lines(odd_docs, no_docs):
