@@ -107,13 +107,10 @@ def _stars(codes: np.ndarray, depth: int, most: int) -> tuple[np.ndarray, np.nda
     hi = np.append(lo[1:], len(codes))
     label = np.arange(len(codes))
     for i, j in trie_pairs(codes, lo[hi - lo > 1], hi[hi - lo > 1], depth, most):
-        while (label[i] != label[j]).any():
-            least = np.minimum(label[i], label[j])
-            np.minimum.at(label, label[i], least)
-            np.minimum.at(label, label[j], least)
-            label = label[label]
-    while (label != label[label]).any():
-        label = label[label]
+        while ((a := label[i]) != (b := label[j])).any():
+            np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+            while (label != label[label]).any():  # only first codes may be linked anew, or their groups come apart
+                label = label[label]
     linked = np.flatnonzero(label != np.arange(len(codes)))
     return linked, label[linked]
 

@@ -2,7 +2,7 @@ import numpy as np
 import xxhash
 
 from lyceum.llm.components import components
-from lyceum.llm.near_dedup import near_copies, simhash, trie_pairs
+from lyceum.llm.near_dedup import _stars, near_copies, simhash, trie_pairs
 from lyceum.llm.simhash import fingerprint_edits, near_fingerprints
 
 
@@ -63,3 +63,15 @@ def test_block_tables_find_all_near_fingerprints(spark):
     table = spark.createDataFrame([(i, f"{p:032x}") for i, p in enumerate(prints)], "doc_id long, fingerprint string")
     got = {(r.query_id, r.doc_id, r.bits) for r in near_fingerprints(table.where("doc_id < 9"), table, 6).collect()}
     assert got == {(i, j, (a ^ b).bit_count()) for i, a in enumerate(prints[:9]) for j, b in enumerate(prints) if (a ^ b).bit_count() <= 6}
+
+
+def test_groups_within_one_block_equal_brute_force():
+    for seed in (0, 1, 179, 270):  # in the last two, groups that have merged before meet others again
+        steps = np.uint64(1) << np.random.default_rng(seed).integers(0, 43, 600, dtype=np.uint64)
+        codes = np.unique(np.bitwise_xor.accumulate(steps)[::2])
+        near = np.bitwise_count(codes[:, None] ^ codes) <= 2
+        group = np.arange(len(codes))
+        while (group != (least := np.where(near, group, len(codes)).min(axis=1))).any():
+            group = least
+        linked, first = (x.tolist() for x in _stars(codes, 21, 2))
+        assert [dict(zip(linked, first)).get(i, i) for i in range(len(codes))] == group.tolist()
