@@ -1,7 +1,8 @@
 """Secrets in texts, also below layers of URL, Unicode, base64 and compressed encoding.
 
 A worklist holds decoded layers.  Each is scanned, and every encoded run in it is unwrapped to a new layer until
-nothing new appears.  A layer seen before is not opened again, so encodings that decode to themselves end.
+nothing new appears.  A layer seen before at the same place is not opened again, so encodings that decode to
+themselves end, while each copy of a secret is found.
 Each layer knows which stretch of the original text its characters come from.
 """
 
@@ -132,11 +133,11 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Plain secrets, and all secrets with those below encodings at the stretch of text that holds them."""
     plain = sorted(scan(text))
-    found, seen, work = set(plain), {text}, [Layer(text, None, None)]
+    found, seen, work = set(plain), {(text, 0, len(text))}, [Layer(text, None, None)]
     while work:
         for inner in unwrap(work.pop()):
-            if inner.text and inner.text not in seen:
-                seen.add(inner.text)
+            if inner.text and (place := (inner.text, inner.starts[0], inner.ends[-1])) not in seen:
+                seen.add(place)
                 work.append(inner)
                 found.update(Span(inner.starts[s.start], s.kind, inner.ends[s.end - 1]) for s in scan(inner.text))
     return plain, sorted(found)
