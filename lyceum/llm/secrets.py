@@ -4,18 +4,21 @@ A worklist holds decoded layers.  Each is scanned, and every encoded run in it i
 nothing new appears.  A layer seen before at the same place is not opened again, so encodings that decode to
 themselves end, while each copy of a secret is found.
 Each layer knows which stretch of the original text its characters come from.
+
+Base64 may be wrapped, and may follow or precede other letters.  So each run is decoded from all four offsets, line by
+line and with its lines joined, and every stretch of text or compressed data in the result is a layer.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +29,12 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ENCODED = re.compile(
-    r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<unicode>(?:\\u[0-9A-Fa-f]{4})+)|(?P<base64>[A-Za-z0-9+/_-]{16,}={0,2})"
+    r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<unicode>(?:\\u[0-9A-Fa-f]{4})+)|(?P<base64>[A-Za-z0-9+/_-]{16,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2})"
 )
+LINE = re.compile(r"[^\r\n=]+")
+# No secret is shorter than 12 characters, plain or encoded.
+READABLE = re.compile(r"[^\x00-\x08\x0e-\x1f\udc80-\udcff]{12,}")
+COMPRESSED = re.compile(rb"\x1f\x8b|[\x08\x18\x28\x38\x48\x58\x68\x78](?=.)", re.DOTALL)
 # Bytes that compressed data is unfolded to at a time.
 UNFOLD_STEP = 1 << 20
 
@@ -54,8 +61,8 @@ def scan(text: str) -> Iterator[Span]:
             yield Span(m.start(), kind, m.end())
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """The content of gzip or zlib data, or None if it is neither."""
+def _inflated(data: bytes | memoryview) -> tuple[bytes, int] | None:
+    """The content of gzip or zlib data and the bytes after its end, or None if it is neither."""
     if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] & 15 != 8 or (data[0] << 8 | data[1]) % 31):
         return None
     unfold, parts = zlib.decompressobj(47), []
@@ -67,7 +74,7 @@ def _inflated(data: bytes) -> bytes | None:
                 break
     except zlib.error:
         return None
-    return b"".join(parts)
+    return b"".join(parts), len(unfold.unused_data)
 
 
 def _text_of(data: bytes) -> str | None:
@@ -75,7 +82,7 @@ def _text_of(data: bytes) -> str | None:
     opened = set()  # compressed data can unfold to itself
     while data not in opened and (inner := _inflated(data)) is not None:
         opened.add(data)
-        data = inner
+        data = inner[0]
     try:
         text = data.decode()
     except UnicodeDecodeError:
@@ -84,19 +91,53 @@ def _text_of(data: bytes) -> str | None:
 
 
 def _unwrapped(m: re.Match[str]) -> str | None:
+    """The text of a run of URL or Unicode escapes."""
     run = m.group()
     if m.lastgroup == "url":
         return _text_of(bytes.fromhex(run.replace("%", "")))
-    if m.lastgroup == "unicode":
-        units = b"".join(int(u, 16).to_bytes(2, "big") for u in run.split("\\u")[1:])
-        return units.decode("utf-16-be", "replace")
-    run = run.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-    if len(run) % 4 == 1:
-        return None
-    try:
-        return _text_of(base64.b64decode(run + "=" * (-len(run) % 4), validate=True))
-    except binascii.Error:
-        return None
+    units = b"".join(int(u, 16).to_bytes(2, "big") for u in run.split("\\u")[1:])
+    return units.decode("utf-16-be", "replace")
+
+
+def _payloads(run: str, lines: list[tuple[int, int]], end: int) -> Iterator[Layer]:
+    """Texts in one base64 run, whose characters come from ``lines`` and end, with padding, at ``end``.
+
+    A character's source begins where the payload or its line does, and ends likewise.
+    """
+    first = np.cumsum([0] + [b - a for a, b in lines])  # of each line, its place in the run
+    begins, ends = (np.array(x) for x in zip(*lines))
+    ends[-1] = end
+    plain = run.translate({ord("-"): "+", ord("_"): "/"})
+
+    def placed(text: str, start: np.ndarray, stop: np.ndarray, offset: int) -> Layer:
+        """``text`` whose characters are the bytes ``start`` to ``stop`` of what is decoded from ``offset``."""
+        a, b = offset + start * 4 // 3, offset + (stop * 4 + 2) // 3
+        head = a[0]
+        marks = [head, *first[1:-1][first[1:-1] > head]]
+        if head:  # what comes before a separator may look like text by chance
+            marks += [i + 1 for i in range(head + (offset - head - 1) % 4, min(b[-1], head + 16), 4) if run[i] in "/_-"][:1]
+        marks = np.unique(marks)
+        mark = marks[np.searchsorted(marks, a, "right") - 1]
+        line = np.searchsorted(first, mark, "right") - 1
+        last = np.searchsorted(first, b - 1, "right") - 1
+        close = np.where(b[-1] >= first[last + 1], ends[last], begins[last] + b[-1] - first[last])
+        return Layer(text, (begins[line] + mark - first[line]).tolist(), close.tolist())
+
+    for offset in range(4):
+        part = plain[offset:]
+        part = part[: len(part) - (len(part) % 4 == 1)]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        text, at, done = data.decode("utf-8", "surrogateescape"), 0, 0
+        for m in READABLE.finditer(text):
+            at += len(text[done : m.start()].encode("utf-8", "surrogateescape"))
+            codes = np.frombuffer(m.group().encode("utf-32-le"), np.uint32)
+            stop = at + np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))
+            yield placed(m.group(), np.append(at, stop[:-1]), stop, offset)
+            at, done = int(stop[-1]), m.end()
+        for m in COMPRESSED.finditer(data):
+            if (found := _inflated(memoryview(data)[m.start() :])) and (inner := _text_of(found[0])):
+                size = len(inner)
+                yield placed(inner, np.full(size, m.start()), np.full(size, len(data) - found[1]), offset)
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
@@ -112,12 +153,19 @@ def unwrap(layer: Layer) -> Iterator[Layer]:
         ends.extend(range(a + 1, b + 1) if layer.ends is None else layer.ends[a:b])
 
     for m in ENCODED.finditer(layer.text):
+        if m.lastgroup == "base64":
+            lines = [x.span() for x in LINE.finditer(layer.text, *m.span())]
+            for some in ([lines] if len(lines) > 1 else []) + [[x] for x in lines]:
+                run = "".join(layer.text[a:b] for a, b in some)
+                for inner in _payloads(run, some, m.end() if some[-1] == lines[-1] else some[-1][1]):
+                    if layer.starts is None:
+                        yield inner
+                    else:
+                        yield Layer(inner.text, [layer.starts[a] for a in inner.starts], [layer.ends[b - 1] for b in inner.ends])
+            continue
         if (inner := _unwrapped(m)) is None:
             continue
         start, end = source(*m.span())
-        if m.lastgroup == "base64":
-            yield Layer(inner, [start] * len(inner), [end] * len(inner))
-            continue
         keep(done, m.start())
         done = m.end()
         out.append(inner)
