@@ -24,8 +24,14 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts that are in no language that the labelled documents teach, such as those without letters."""
-    found = with_language(docs.select(F.struct("*").alias("doc"), "text"), learn_filter(docs))
+    """Drops texts that are in no language that the labelled documents teach, such as those without letters.
+
+    If the documents teach no language, all texts with a letter stay.
+    """
+    taught = learn_filter(docs)
+    if not taught.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = with_language(docs.select(F.struct("*").alias("doc"), "text"), taught)
     return found.where("score > 0").select("doc.*")
 
 
