@@ -4,7 +4,8 @@ All sets are put in one common order.  Two sets that agree well share shingles n
 ``k`` longer than it must be to share one shingle, the two share ``k`` more.  Shingles of many documents make a prefix
 costly, as each would bring many candidates.  They are skipped, and the prefix is made longer by one for each of them,
 so that similar documents still share ``MATCHES`` rarer ones.  Documents whose prefix would grow too long, such as
-large groups of near copies, are ordered anew by how rare their shingles are among themselves.
+large groups of near copies, are each compared with the most typical one of their kind, and with one another only where
+what they added to it or left out allows for it.
 
 Only groups are asked for, not all pairs: each document is first compared with its most likely partner, and of the
 other candidates only those between different groups are.  No link between groups is left out by that.
@@ -73,6 +74,11 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _agree(both: Column, a: Column, b: Column, percent: int) -> Column:
+    """Whether sets of sizes ``a`` and ``b`` with ``both`` codes in common agree to ``percent``."""
+    return 100 * both >= percent * (a + b - both)
+
+
 def shared_prefix_codes(sets: DataFrame) -> DataFrame:
     """``code, place, set_id, n_shingles, sets`` of all prefix codes that occur in several different sets."""
     codes = sets.select("set_id", "n_shingles", F.posexplode("codes").alias("place", "code"))
@@ -119,14 +125,33 @@ def prefix_candidates(shared: DataFrame, lengths: DataFrame, percent: int) -> Da
     )
 
 
-def rarest_codes(crowded: DataFrame, percent: int) -> DataFrame:
-    """``code, set_id, n_shingles, nth``: of whole crowded sets, the rarest codes, one of which similar sets share."""
+def centres(crowded: DataFrame, percent: int) -> DataFrame:
+    """``centre, set_id``: crowded sets around the most typical set that has one of their rarest codes.
+
+    Two similar sets share one of their rarest codes, so they have a centre in common.
+    """
     codes = crowded.select("set_id", "n_shingles", F.explode("codes").alias("code"))
     counts = codes.groupBy("code").agg(F.count("*").alias("sets"))
-    nth = F.dense_rank().over(Window.partitionBy("set_id").orderBy("sets", "code"))
-    ranked = codes.join(counts, "code").withColumn("nth", nth)
+    one = Window.partitionBy("set_id")
+    ranked = codes.join(counts, "code").withColumns({
+        "nth": F.dense_rank().over(one.orderBy("sets", "code")), "typical": F.avg("sets").over(one),
+    })
     must = F.floor(F.col("n_shingles") * (100 - percent) / 100)
-    return ranked.where((F.col("nth") <= must + 1) & (F.col("sets") > 1)).select("code", "set_id", "n_shingles", "nth")
+    rarest = stored(ranked.where((F.col("nth") <= must + 1) & (F.col("sets") > 1)).select("code", "set_id", "typical"), "rarest-codes")
+    best = rarest.groupBy("code").agg(F.max_by("set_id", F.struct("typical", "set_id")).alias("centre"))
+    return rarest.join(best, "code").select("centre", "set_id").distinct()
+
+
+def compared_with_centre(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Adds to ``centre, set_id``: both sizes, the codes ``added`` to the centre's, the number ``missing``, and ``linked``."""
+    middle = sets.select(F.col("set_id").alias("centre"), F.col("codes").alias("middle"))
+    added = F.array_except("codes", "middle")
+    met = members.join(middle, "centre").join(sets.select("set_id", "codes"), "set_id").select(
+        "centre", "set_id", F.size("codes").alias("n_shingles"), F.size("middle").alias("centre_size"), added.alias("added"))
+    both = F.col("n_shingles") - F.size("added")
+    return met.withColumns({
+        "missing": F.col("centre_size") - both, "linked": _agree(both, F.col("n_shingles"), F.col("centre_size"), percent),
+    })
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -134,21 +159,44 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     one, other = (sets.select(F.col("set_id").alias(x), F.col("codes").alias(f"codes_{x}")) for x in "ab")
     both = F.size(F.array_intersect("codes_a", "codes_b"))
     return pairs.select("a", "b").join(one, "a").join(other, "b").where(
-        100 * both >= percent * (F.size("codes_a") + F.size("codes_b") - both)
+        _agree(both, F.size("codes_a"), F.size("codes_b"), percent)
     ).select("a", "b")
 
 
-def _between_groups(codes: DataFrame, group: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets of different groups that share one of ``codes``.
+def around_centres(around: DataFrame, group: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: all sets of one centre but different groups that may be similar.
 
-    Most sets with one code are in one group.  Only the others meet all sets that have the code.
+    What two sets have in common is common to the centre too, and then misses neither's missing codes, or was added to
+    both.  So unless they share added codes, the numbers of missing codes tell whether they can be similar, and most
+    copies with many edits drop out without a look at other copies.
     """
-    placed = codes.join(group, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    main = placed.groupBy("code", "root").count().groupBy("code").agg(F.max_by("root", "count").alias("main"), F.count("*").alias("roots"))
-    mixed = stored(placed.join(main.where("roots > 1"), "code"), "mixed-codes")
-    a, b = mixed.where("root <> main").alias("a"), mixed.alias("b")
-    met = a.join(b, (F.col("a.code") == F.col("b.code")) & (F.col("a.root") != F.col("b.root")) & _alike(F.col("a.n_shingles"), F.col("b.n_shingles"), percent))
-    return met.select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
+    placed = around.join(group, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    placed = stored(placed, "around-centres")
+    fits = _agree(F.col("centre_size") - F.greatest("missing_a", "missing_b") + F.col("both_added"), F.col("n_shingles_a"), F.col("n_shingles_b"), percent)
+
+    def side(rows: DataFrame, end: str, keys: list[str]) -> DataFrame:
+        return rows.select(*keys, *(F.col(c).alias(f"{c}_{end}") for c in rows.columns if c not in keys))
+
+    kind, centre = ["n_shingles", "missing", "linked"], ["centre", "centre_size"]
+    kinds = placed.select(*centre, *kind).distinct()
+    fitting = side(kinds, "a", centre).join(side(kinds, "b", centre), centre).withColumn("both_added", F.lit(0)).where(~F.col("linked_a") & fits)
+    rows = placed.select("centre", "set_id", "root", *kind)
+    a, b = side(rows, "a", ["centre"]), side(rows, "b", ["centre"])
+    plain = fitting.join(a, ["centre", *(f"{c}_a" for c in kind)]).join(b, ["centre", *(f"{c}_b" for c in kind)]).where("root_a <> root_b")
+
+    # Most sets with one added code are in one group.  Only the others meet all sets that have the code.
+    codes = placed.select(*centre, "set_id", "root", *kind, F.explode("added").alias("code"))
+    main = codes.groupBy("centre", "code", "root").count().groupBy("centre", "code").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
+    mixed = stored(codes.join(main.where("roots > 1"), ["centre", "code"]).drop("roots"), "added-codes")
+    keys = [*centre, "code", "main"]
+    shared = side(mixed.where("root <> main"), "a", keys).join(side(mixed, "b", keys), keys).where(
+        "root_a <> root_b and (root_b = main or set_id_a < set_id_b)")
+    ends = ["set_id", "n_shingles", "missing"]
+    sums = shared.select(*centre, *(F.when(F.col("set_id_a") < F.col("set_id_b"), F.col(f"{c}_{x}")).otherwise(F.col(f"{c}_{y}")).alias(f"{c}_{x}") for c in ends for x, y in ("ab", "ba")))
+    sums = sums.groupBy(*sums.columns).agg(F.count("*").alias("both_added")).where(fits)
+    return plain.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).union(
+        sums.select("set_id_a", "set_id_b")).distinct()
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -173,18 +221,18 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     texts = rows.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("wanted", "text")
     sets = stored(with_sets(texts, words, percent, prefix=False).where("set_id = wanted").drop("wanted"), "whole-sets")
 
-    rarest = stored(rarest_codes(sets.join(crowded, "set_id", "left_semi"), percent), "rarest-codes")
-    partners = found.groupBy(F.col("b").alias("b")).agg(F.max_by("a", "shared").alias("a")).select("a", "b")
-    middle = rarest.groupBy("code").agg(F.min_by("set_id", F.xxhash64("code", "set_id")).alias("a"))
-    near_middle = rarest.where(F.col("nth") <= 4).join(middle, "code").select("a", F.col("set_id").alias("b")).where("a <> b").distinct()
-    first = stored(similar(partners.union(near_middle), sets, percent), "first-links")
+    members = centres(sets.join(crowded, "set_id", "left_semi"), percent)
+    around = stored(compared_with_centre(members, sets, percent), "set-centres")
+    partners = found.groupBy("b").agg(F.max_by("a", "shared").alias("a")).select("a", "b")
+    stars = around.where("linked and centre <> set_id").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
+    first = stored(similar(partners, sets, percent).union(stars), "first-links")
 
     group = stored(components(first).distinct(), "first-groups").withColumnRenamed("node", "set_id")
     root_a, root_b = (group.select(F.col("set_id").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
     apart = found.join(root_a, "a", "left").join(root_b, "b", "left").where(
         F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
     ).select("a", "b")
-    rest = similar(apart.union(_between_groups(rarest, group, percent)).distinct(), sets, percent)
+    rest = similar(apart.union(around_centres(around, group, percent)).distinct(), sets, percent)
     roots = components(first.union(rest)).distinct().withColumnRenamed("node", "set_id")
 
     named = known.groupBy("set_id").agg(F.min("doc_id").alias("first")).join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
