@@ -7,6 +7,7 @@ new rows or the new table, which the caller writes to a fresh folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +45,13 @@ def fill_defaults(batch: DataFrame, schema: StructType, defaults: dict[str, Colu
 
 
 def insert_ignore(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Batch rows whose key is not in the target, each key once (nulls compare equal)."""
+    """Batch rows whose key is not in the target, each key once; a key with a null part never collides.
+
+    For several unique keys, or an order in which rows come, see :func:`lyceum.operators.turns.accept_in_turn`.
+    """
     keys = list(key)
-    fresh = batch.dropDuplicates(keys)
-    cond = [fresh[k].eqNullSafe(target[k]) for k in keys]
-    return fresh.join(target.select(*keys).distinct(), cond, "left_anti")
+    fresh = batch.dropna(subset=keys).dropDuplicates(keys).join(target.select(*keys), keys, "left_anti")
+    return fresh.select(*batch.columns).unionByName(batch.where(reduce(Column.__or__, (F.col(k).isNull() for k in keys))))
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], set_cols: Sequence[str]) -> DataFrame:

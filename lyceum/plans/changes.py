@@ -294,9 +294,8 @@ WITH b AS (
   FROM schedule_item si JOIN schedule_version sv USING (schedule_version_id) WHERE sv.is_active
 ),
 n AS (SELECT * FROM b WHERE NOT EXISTS (
-  SELECT 1 FROM teacher_workslot w WHERE w.teacher_id IS NOT DISTINCT FROM b.teacher_id
-    AND w.academic_year IS NOT DISTINCT FROM b.academic_year AND w.semester IS NOT DISTINCT FROM b.semester
-    AND w.day_of_week IS NOT DISTINCT FROM b.day_of_week AND w.pair_no IS NOT DISTINCT FROM b.pair_no))
+  SELECT 1 FROM teacher_workslot w WHERE w.teacher_id = b.teacher_id AND w.academic_year = b.academic_year
+    AND w.semester = b.semester AND w.day_of_week = b.day_of_week AND w.pair_no = b.pair_no))
 SELECT (SELECT COALESCE(MAX(workslot_id), 0) FROM teacher_workslot)
        + row_number() OVER (ORDER BY teacher_id, academic_year, semester, day_of_week, pair_no) AS workslot_id,
        teacher_id, academic_year, semester, day_of_week, pair_no

@@ -59,7 +59,7 @@ def test_insert_ignore_batch_duplicates_and_rerun(spark):
     fresh = insert_ignore(target, batch, ["k"])
     assert sorted((r.k, r.v) for r in fresh.collect() if r.k is not None) == [(2, "y")]
     again = insert_ignore(target.unionByName(fresh), batch, ["k"])
-    assert again.count() == 0
+    assert [tuple(r) for r in again.collect()] == [(None, "z")]  # a missing key is unlike any other
 
 
 def test_upsert_updates_only_listed_columns(spark):
