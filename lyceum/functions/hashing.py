@@ -27,3 +27,9 @@ def seeded_index(seed: int, n: Column, *keys: Column) -> Column:
 def seeded_uniform(seed: int, *keys: Column) -> Column:
     """Value in [0, 1) from the seed and keys."""
     return seeded_hash(seed, *keys) / F.lit(float(HASH_RANGE))
+
+
+def hash_sql(seed: int, *keys: str) -> str:
+    """:func:`seeded_hash` of SQL expressions, in DuckDB's SQL."""
+    parts = ", ".join(f"CAST({k} AS VARCHAR)" for k in keys)
+    return f"(('0x' || substr(md5(concat_ws('|', '{seed}', {parts})), 1, 8))::BIGINT)"
