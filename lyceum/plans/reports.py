@@ -291,49 +291,6 @@ SELECT pc.course_id, c.name AS course_name, COALESCE(lab.teachers, '—') AS tea
 FROM pc LEFT JOIN gc USING (course_id) LEFT JOIN lab USING (course_id) LEFT JOIN course c USING (course_id)
 """
 
-TEACHER_WORKLOAD_SQL = """
-WITH cur AS (
-  SELECT * FROM schedule_version WHERE is_active
-  ORDER BY academic_year DESC, semester DESC, version_no DESC, schedule_version_id DESC LIMIT 1
-),
-l AS (SELECT si.* FROM schedule_item si JOIN cur USING (schedule_version_id)),
-cn AS (SELECT teacher_id, COUNT(DISTINCT course_id) AS courses_now FROM l GROUP BY 1),
-st AS (
-  SELECT t.teacher_id, COUNT(DISTINCT e.student_id) AS students
-  FROM (SELECT DISTINCT teacher_id, group_id FROM l) t
-  JOIN study_group g ON g.group_id = t.group_id
-  JOIN cur ON cur.academic_year = g.academic_year AND cur.semester = g.semester
-  JOIN student_group_enrollment e ON e.group_id = t.group_id AND e.end_at IS NULL
-  GROUP BY 1
-),
-pd AS (SELECT teacher_id, day_of_week, COUNT(*) AS n FROM l GROUP BY 1, 2),
-bd AS (SELECT teacher_id, day_of_week, n, row_number() OVER (PARTITION BY teacher_id ORDER BY n DESC, day_of_week) AS rn FROM pd),
-ld AS (SELECT teacher_id, day_of_week, n, row_number() OVER (PARTITION BY teacher_id ORDER BY n, day_of_week) AS rn FROM pd),
-wd AS (
-  SELECT w.teacher_id, COUNT(DISTINCT w.day_of_week) AS working_days
-  FROM teacher_workslot w JOIN cur ON cur.academic_year = w.academic_year AND cur.semester = w.semester GROUP BY 1
-),
-cu AS (
-  SELECT DISTINCT g.curator_teacher_id AS teacher_id
-  FROM study_group g JOIN cur ON cur.academic_year = g.academic_year AND cur.semester = g.semester
-  WHERE g.curator_teacher_id IS NOT NULL
-)
-SELECT a.user_id AS teacher_id, a.fio, a.qualification,
-       COALESCE(cn.courses_now, 0) AS courses_now, COALESCE(st.students, 0) AS students,
-       COALESCE(wd.working_days, 0) AS working_days,
-       CAST(COALESCE(bd.day_of_week, -1) AS INTEGER) AS busiest_day, COALESCE(bd.n, 0) AS busiest_day_lessons,
-       CAST(COALESCE(ld.day_of_week, -1) AS INTEGER) AS least_loaded_day, COALESCE(ld.n, 0) AS least_loaded_day_lessons,
-       CASE WHEN cu.teacher_id IS NOT NULL THEN 'Да' ELSE 'Нет' END AS is_curator
-FROM account a
-LEFT JOIN cn ON cn.teacher_id = a.user_id
-LEFT JOIN st ON st.teacher_id = a.user_id
-LEFT JOIN wd ON wd.teacher_id = a.user_id
-LEFT JOIN bd ON bd.teacher_id = a.user_id AND bd.rn = 1
-LEFT JOIN ld ON ld.teacher_id = a.user_id AND ld.rn = 1
-LEFT JOIN cu ON cu.teacher_id = a.user_id
-WHERE a.role = 'TEACHER'
-"""
-
 STUDENT_PROFILE_SQL = """
 WITH sg AS (SELECT DISTINCT student_id, group_id FROM student_group_enrollment),
 l AS (
@@ -379,26 +336,3 @@ LEFT JOIN cp ON cp.student_id = a.user_id
 LEFT JOIN gr ON gr.student_id = a.user_id
 WHERE a.role = 'STUDENT'
 """
-
-UNACKNOWLEDGED_SCHEDULES_SQL = """
-WITH cur AS (
-  SELECT schedule_version_id FROM schedule_version WHERE is_active
-  ORDER BY academic_year DESC, semester DESC, version_no DESC, schedule_version_id DESC LIMIT 1
-),
-pairs AS (SELECT DISTINCT si.teacher_id, si.course_id FROM schedule_item si JOIN cur USING (schedule_version_id)),
-tot AS (SELECT teacher_id, COUNT(*) AS n FROM pairs GROUP BY 1),
-ok AS (
-  SELECT DISTINCT a.teacher_id FROM schedule_ack a JOIN cur USING (schedule_version_id)
-  WHERE a.status IN ('SEEN', 'APPROVED')
-),
-un AS (
-  SELECT p.teacher_id, COUNT(*) AS not_ack_cnt, string_agg(DISTINCT c.name, ', ' ORDER BY c.name) AS courses
-  FROM pairs p JOIN course c ON c.course_id = p.course_id
-  WHERE p.teacher_id NOT IN (SELECT teacher_id FROM ok)
-  GROUP BY 1
-)
-SELECT un.teacher_id, a.fio, a.qualification, un.not_ack_cnt, un.courses,
-       CAST(((20000 * un.not_ack_cnt + tot.n) // (2 * tot.n)) * 0.01 AS DECIMAL(5,2)) AS not_ack_pct
-FROM un JOIN tot USING (teacher_id) JOIN account a ON a.user_id = un.teacher_id
-ORDER BY un.not_ack_cnt DESC, un.teacher_id
-"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from lyceum.plans import catalogue, learning, payments, reports, versions
+from lyceum.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -22,9 +25,7 @@ CASES = [
     ("cashier_activity", payments.run_cashier_activity, payments.CASHIER_ACTIVITY_SQL),
     ("teacher_revenue", payments.run_teacher_revenue, payments.TEACHER_REVENUE_SQL),
     ("course_outcomes", reports.run_course_outcomes, reports.COURSE_OUTCOMES_SQL),
-    ("teacher_workload", reports.run_teacher_workload, reports.TEACHER_WORKLOAD_SQL),
     ("student_profile", reports.run_student_profile, reports.STUDENT_PROFILE_SQL),
-    ("unacknowledged_schedules", reports.run_unacknowledged_schedules, reports.UNACKNOWLEDGED_SCHEDULES_SQL),
 ]
 
 
@@ -33,7 +34,36 @@ CASES = [
 def test_matches_oracle(spark, request, which, name, run, sql):
     data_dir = request.getfixturevalue(which)
     df = run(spark, data_dir)
-    assert_same(df, duck(data_dir), sql, ordered=(name == "unacknowledged_schedules"))
+    assert_same(df, duck(data_dir), sql)
+
+
+def test_teacher_reports_by_loops(spark, sf_small):
+    """Both reports on the current timetable, recounted teacher by teacher."""
+    t = {n: read_table(spark, sf_small, n).collect() for n in ("account", "course", "schedule_item", "schedule_ack", "study_group", "student_group_enrollment", "teacher_workslot")}
+    now = versions.run_latest_active_version(spark, sf_small).first()
+    term = (now.academic_year, now.semester)
+    lessons = [x for x in t["schedule_item"] if x.schedule_version_id == now.schedule_version_id]
+    groups = {g.group_id: g for g in t["study_group"] if (g.academic_year, g.semester) == term}
+    names = {c.course_id: c.name for c in t["course"]}
+    accepted = {a.teacher_id for a in t["schedule_ack"] if a.schedule_version_id == now.schedule_version_id and a.status != "REJECTED"}
+    workload, open_ones = {}, {}
+    for a in (a for a in t["account"] if a.role == "TEACHER"):
+        own = [x for x in lessons if x.teacher_id == a.user_id]
+        taught = {x.group_id for x in own} & set(groups)
+        days = Counter(x.day_of_week for x in own)
+        busiest, lightest = (min(days, key=lambda d: (sign * days[d], d), default=-1) for sign in (-1, 1))
+        workload[a.user_id] = (
+            len({x.course_id for x in own}), len({e.student_id for e in t["student_group_enrollment"] if e.end_at is None and e.group_id in taught}),
+            len({w.day_of_week for w in t["teacher_workslot"] if w.teacher_id == a.user_id and (w.academic_year, w.semester) == term}),
+            busiest, days[busiest], lightest, days[lightest], "Да" if any(g.curator_teacher_id == a.user_id for g in groups.values()) else "Нет",
+        )
+        if own and a.user_id not in accepted:
+            courses = {x.course_id for x in own}
+            open_ones[a.user_id] = (len(courses), ", ".join(sorted(names[c] for c in courses)), 100)
+    assert {r.teacher_id: tuple(r)[3:] for r in reports.run_teacher_workload(spark, sf_small).collect()} == workload
+    got = reports.run_unacknowledged_schedules(spark, sf_small).collect()
+    assert {r.teacher_id: tuple(r)[3:] for r in got} == open_ones
+    assert [r.teacher_id for r in got] == sorted(open_ones, key=lambda i: (-open_ones[i][0], i))
 
 
 def test_reports_not_empty(spark, sf_mid):
