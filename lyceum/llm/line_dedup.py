@@ -28,7 +28,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "doc", "at").alias("place")
     return (
         docs.select("doc_id", _document("doc_id", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .where(F.trim("line") != "").select("doc", "at", place, "line", F.xxhash64("line").alias("code"))
+        .where(F.col("line").rlike(r"\S")).select("doc", "at", place, "line", F.xxhash64("line").alias("code"))
     )
 
 
@@ -121,9 +121,9 @@ def dedup_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, crowd: i
     """All rows and columns of ``docs`` with repeated lines taken out of ``text``, plus ``lines`` and ``lines_dropped``.
 
     Of each group of lines, linked by at most ``edits`` edits, the one in the document with the smallest id stays (null
-    first; the earlier line within a document).  Lines under ``least_chars`` characters only repeat exact copies.  Blank
-    lines stay and are not counted.  Null texts stay null with 0 lines.  Repeated rows are one document, and come back
-    as often as they came.
+    first; the earlier line within a document).  Lines under ``least_chars`` characters only repeat exact copies.  Lines of
+    white space alone stay and are not counted.  Null texts stay null with 0 lines.  Repeated rows are one document, and
+    come back as often as they came.
     """
     lines = _lines(docs)
     groups = components(_links(lines, edits, least_chars, crowd))
@@ -140,7 +140,7 @@ def dedup_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20, crowd: i
     left = F.filter(F.transform(all_lines, lambda x, i: F.struct(i.alias("at"), x.alias("line"))), lambda x: ~F.array_contains("_dropped", x["at"]))
     n_dropped = F.coalesce(F.size("_dropped"), F.lit(0))
     marked = docs.withColumn("_doc", _document("doc_id", "text")).join(dropped.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    n_lines = F.coalesce(F.size(F.filter(all_lines, lambda x: F.trim(x) != "")), F.lit(0))
+    n_lines = F.coalesce(F.size(F.filter(all_lines, lambda x: x.rlike(r"\S"))), F.lit(0))
     return marked.withColumns({
         "lines": n_lines, "lines_dropped": F.when(F.col("_dropped").isNull(), 0).otherwise(n_dropped),
         "text": F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(left["line"], "\n")),

@@ -15,6 +15,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from lyceum.llm.frames import stored
 from lyceum.llm.vocabulary import SPLIT, default_vocabulary, load_vocabulary
@@ -30,14 +31,27 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=vocabulary.tokens, special_tokens=vocabulary.special)
 
 
+@cache
+def library(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    encoding = encoder(path)
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # runs of about a million white-space characters are too long for its pattern
+        return np.array(library(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def encoded(docs: DataFrame, path: str) -> DataFrame:
     """``doc_id, tokens, before, part, ids``: ids as unsigned 16-bit numbers if the vocabulary allows, else 32-bit."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, before = encoder(path), 0
-        small = np.uint16 if encoding.n_vocab <= 1 << 16 else np.uint32
+        before = 0
+        small = np.uint16 if encoder(path).n_vocab <= 1 << 16 else np.uint32
         for batch in batches:
-            ids = [np.append(encoding.encode_to_numpy(t.as_py() or "", allowed_special="all"), END).astype(small) for t in batch.column(1)]
+            ids = [np.append(token_ids(t.as_py() or "", path), END).astype(small) for t in batch.column(1)]
             tokens = np.array([len(x) for x in ids], dtype=np.int64)
             start = before + np.cumsum(tokens) - tokens
             before += int(tokens.sum())

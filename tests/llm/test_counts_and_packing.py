@@ -40,3 +40,9 @@ def test_pieces_rebuild_every_document(odd_docs, ids_of):
 
 def test_empty_tables(no_docs):
     assert count_tokens(no_docs).count() == pack_documents(no_docs).count() == 0
+
+
+def test_very_long_white_space(spark, ids_of):
+    text = "a" + " " * 2_000_000 + "b\n"
+    pieces = pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("start").collect()
+    assert np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist() == [*ids_of(text), 0]

@@ -29,6 +29,12 @@ def test_lines_equal_brute_force(spark):
             assert got == {i: int(g != i) for i, g in enumerate(group)}
 
 
+def test_blank_lines_stay(spark):
+    texts = ["One paragraph here.\r\n\r\nThe shared second one.\r", "Another paragraph.\r\n\r\nThe shared second one.\r\n\t\r\nEnd."]
+    got = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: texts[0], 1: "Another paragraph.\r\n\r\n\t\r\nEnd."}
+
+
 def test_odd_lines(odd_docs, no_docs):
     got = dedup_lines(odd_docs).collect()
     assert len(got) == odd_docs.count() and dedup_lines(no_docs).count() == 0
