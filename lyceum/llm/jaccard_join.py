@@ -31,6 +31,8 @@ MATCHES = 6
 SPARE = 16
 # A shingle in more sets than this is frequent.
 FREQUENT = 32
+# Tables of ids up to this many rows are sent to every task instead of dealing out texts or whole sets by id.
+SENT_ROWS = 1 << 22
 
 
 def shingle_set(text: bytes | None, words: int = 4) -> np.ndarray:
@@ -69,6 +71,11 @@ def with_sets(docs: DataFrame, words: int, percent: int, prefix: bool) -> DataFr
     return docs.mapInArrow(sets, f"{schema}{', ' if others else ''}n_shingles long, set_id long, codes array<long>")
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """Stored rows of ids, to be broadcast if they are few enough for every task to hold."""
+    return F.broadcast(ids) if ids.count() <= SENT_ROWS else ids
+
+
 def _alike(a: Column, b: Column, percent: int) -> Column:
     """Whether sets of these sizes can agree to ``percent`` at all."""
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
@@ -144,9 +151,10 @@ def centres(crowded: DataFrame, percent: int) -> DataFrame:
 
 def compared_with_centre(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Adds to ``centre, set_id``: both sizes, the codes ``added`` to the centre's, the number ``missing``, and ``linked``."""
-    middle = sets.select(F.col("set_id").alias("centre"), F.col("codes").alias("middle"))
+    chosen = stored(members.select(F.col("centre").alias("set_id")).distinct(), "centre-ids")
+    middle = sets.join(_sent(chosen), "set_id", "left_semi").select(F.col("set_id").alias("centre"), F.col("codes").alias("middle"))
     added = F.array_except("codes", "middle")
-    met = members.join(middle, "centre").join(sets.select("set_id", "codes"), "set_id").select(
+    met = sets.select("set_id", "codes").join(_sent(members), "set_id").join(middle, "centre").select(
         "centre", "set_id", F.size("codes").alias("n_shingles"), F.size("middle").alias("centre_size"), added.alias("added"))
     both = F.col("n_shingles") - F.size("added")
     return met.withColumns({
@@ -156,11 +164,10 @@ def compared_with_centre(members: DataFrame, sets: DataFrame, percent: int) -> D
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose whole sets agree to ``percent``."""
-    one, other = (sets.select(F.col("set_id").alias(x), F.col("codes").alias(f"codes_{x}")) for x in "ab")
-    both = F.size(F.array_intersect("codes_a", "codes_b"))
-    return pairs.select("a", "b").join(one, "a").join(other, "b").where(
-        _agree(both, F.size("codes_a"), F.size("codes_b"), percent)
-    ).select("a", "b")
+    codes = sets.select("set_id", "codes")
+    met = pairs.select("a", "b").join(codes.alias("x"), F.col("a") == F.col("x.set_id")).join(codes.alias("y"), F.col("b") == F.col("y.set_id"))
+    both = F.size(F.array_intersect("x.codes", "y.codes"))
+    return met.where(_agree(both, F.size("x.codes"), F.size("y.codes"), percent)).select("a", "b")
 
 
 def around_centres(around: DataFrame, group: DataFrame, percent: int) -> DataFrame:
@@ -214,14 +221,14 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     lengths = stored(prefix_lengths(shared, percent), "prefix-lengths")
     found = stored(prefix_candidates(shared, lengths, percent), "candidates")
 
-    crowded = lengths.where("crowded").select("set_id")
+    crowded = stored(lengths.where("crowded").select("set_id"), "crowded-ids")
     wanted = found.select(F.explode(F.array("a", "b")).alias("set_id")).union(crowded).distinct()
     # One document of each set is read again; ids that repeat or are missing are told apart by the set they give.
     holders = known.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("holder")).withColumnRenamed("set_id", "wanted")
-    texts = rows.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("wanted", "text")
+    texts = rows.join(_sent(stored(holders, "holders")), F.col("doc_id").eqNullSafe(F.col("holder"))).select("wanted", "text")
     sets = stored(with_sets(texts, words, percent, prefix=False).where("set_id = wanted").drop("wanted"), "whole-sets")
 
-    members = centres(sets.join(crowded, "set_id", "left_semi"), percent)
+    members = stored(centres(sets.join(_sent(crowded), "set_id", "left_semi"), percent), "members")
     around = stored(compared_with_centre(members, sets, percent), "set-centres")
     partners = found.groupBy("b").agg(F.max_by("a", "shared").alias("a")).select("a", "b")
     stars = around.where("linked and centre <> set_id").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
