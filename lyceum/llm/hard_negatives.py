@@ -147,7 +147,8 @@ def hard_negatives(
     pieces = stored(whole.groupBy("size", piece).agg(F.collect_list(F.struct("vec_id", "label", "vector")).alias("rows")), "list-pieces")
 
     asked = whole.where(anchors)
-    leaders = [r.vector for r in asked.orderBy(F.xxhash64("vec_id")).limit(LEADERS).select("vector").collect()]
+    clusters = min(LEADERS, asked.count() // MEMBERS + 1)
+    leaders = [r.vector for r in asked.orderBy(F.xxhash64("vec_id")).limit(clusters).select("vector").collect()]
     none = F.lit(None).cast("long")
     first = _clusters(asked.withColumns({"positive_id": none, "positive_score": none}), leaders)
     found = stored(_search(first, pieces, count, positives), "positives")
