@@ -12,10 +12,12 @@ line and with its lines joined, and every stretch of text or compressed data in
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +37,9 @@ LINE = re.compile(r"[^\r\n=]+")
 # No secret is shorter than 12 characters, plain or encoded.
 READABLE = re.compile(r"[^\x00-\x08\x0e-\x1f\udc80-\udcff]{12,}")
 COMPRESSED = re.compile(rb"\x1f\x8b|[\x08\x18\x28\x38\x48\x58\x68\x78](?=.)", re.DOTALL)
+CONTROL = re.compile(r"[\x00-\x08\x0e-\x1f]")
+# Everything up to the last single space that is not beside the sign of an assignment.
+BETWEEN_WORDS = re.compile(r".*[^\s:=]\x20(?=[^\s:=])", re.DOTALL)
 # Bytes that compressed data is unfolded to at a time.
 UNFOLD_STEP = 1 << 20
 
@@ -45,10 +50,36 @@ class Span(NamedTuple):
     end: int
 
 
+class Stretch(NamedTuple):
+    """Characters of a layer from ``at`` on: each from the next ``each`` characters of the original text after ``start``, or,
+    if ``each`` is 0, all from the whole of ``start`` to ``end``."""
+
+    at: int
+    start: int
+    end: int
+    each: int
+
+
 class Layer(NamedTuple):
     text: str
-    starts: list[int] | None  # of each character, where its source begins in the original text; None: the original
-    ends: list[int] | None
+    stretches: list[Stretch]
+
+    def _stretch(self, at: int) -> int:
+        return bisect_right(self.stretches, at, key=lambda s: s.at) - 1
+
+    def source(self, a: int, b: int) -> tuple[int, int]:
+        """The stretch of the original text that characters ``a`` to ``b`` come from."""
+        first, last = self.stretches[self._stretch(a)], self.stretches[self._stretch(b - 1)]
+        return first.start + (a - first.at) * first.each, last.start + (b - last.at) * last.each if last.each else last.end
+
+    def part(self, a: int, b: int, at: int) -> Iterator[Stretch]:
+        """The stretches of characters ``a`` to ``b``, for use in another layer from ``at`` on."""
+        for i in range(self._stretch(a), len(self.stretches)):
+            s = self.stretches[i]
+            if s.at >= b:
+                break
+            begin = max(a, s.at)
+            yield Stretch(at + begin - a, s.start + (begin - s.at) * s.each, s.end, s.each)
 
 
 def scan(text: str) -> Iterator[Span]:
@@ -61,67 +92,99 @@ def scan(text: str) -> Iterator[Span]:
             yield Span(m.start(), kind, m.end())
 
 
-def _inflated(data: bytes | memoryview) -> tuple[bytes, int] | None:
-    """The content of gzip or zlib data and the bytes after its end, or None if it is neither."""
-    if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] & 15 != 8 or (data[0] << 8 | data[1]) % 31):
-        return None
-    unfold, parts = zlib.decompressobj(47), []
-    try:
-        while not unfold.eof:
-            parts.append(unfold.decompress(data, UNFOLD_STEP))
-            data = unfold.unconsumed_tail
-            if not data and not parts[-1]:
+def _unfolded(chunks: Iterable[bytes | memoryview], by: zlib._Decompress | None = None) -> Iterator[bytes]:
+    """The content of gzip or zlib data, a piece at a time."""
+    by = by or zlib.decompressobj(47)
+    for data in chunks:
+        while not by.eof:
+            part, data = by.decompress(data, UNFOLD_STEP), by.unconsumed_tail
+            if part:
+                yield part
+            elif not data:
                 break
-    except zlib.error:
-        return None
-    return b"".join(parts), len(unfold.unused_data)
 
 
-def _text_of(data: bytes) -> str | None:
-    """Decoded bytes as text, below any number of compressed layers; None for other binary data."""
-    opened = set()  # compressed data can unfold to itself
-    while data not in opened and (inner := _inflated(data)) is not None:
-        opened.add(data)
-        data = inner[0]
+def _is_text(chunks: Iterable[bytes]) -> bool:
+    """Whether bytes are text without control characters.  Reads them to the end."""
+    decoder, good = codecs.getincrementaldecoder("utf-8")(), True
+    for data in chunks:
+        try:
+            good = good and not CONTROL.search(decoder.decode(data))
+        except UnicodeDecodeError:
+            good = False
+    return good and not decoder.getstate()[0]
+
+
+def _compressed_text(data: bytes | memoryview) -> tuple[bytes | memoryview, int] | None:
+    """The innermost compressed layer of ``data`` and the length of the outermost, or None if no text is below."""
+    if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] & 15 != 8 or (data[0] << 8 | data[1]) % 31):
+        return None
+    outer, opened = zlib.decompressobj(47), set()  # compressed data can unfold to itself
     try:
-        text = data.decode()
-    except UnicodeDecodeError:
+        text = _is_text(_unfolded([data], outer))
+        size = len(data) - len(outer.unused_data)
+        while not text:
+            text = _is_text(_unfolded(_unfolded([data])))
+            data = b"".join(_unfolded([data]))  # compressed again, so short beside its content
+            if data in opened:
+                return None
+            opened.add(data)
+    except zlib.error:
         return None
-    return text if text.isprintable() or not re.search(r"[\x00-\x08\x0e-\x1f]", text) else None
+    return data, size
 
 
-def _unwrapped(m: re.Match[str]) -> str | None:
-    """The text of a run of URL or Unicode escapes."""
-    run = m.group()
-    if m.lastgroup == "url":
-        return _text_of(bytes.fromhex(run.replace("%", "")))
-    units = b"".join(int(u, 16).to_bytes(2, "big") for u in run.split("\\u")[1:])
-    return units.decode("utf-16-be", "replace")
+def _windows(data: bytes | memoryview) -> Iterator[str]:
+    """The text in compressed data, cut only where no secret or encoded run can go on."""
+    decoder, text, least = codecs.getincrementaldecoder("utf-8")(), "", UNFOLD_STEP
+    for part in _unfolded([data]):
+        text += decoder.decode(part)
+        if len(text) >= least:
+            if cut := BETWEEN_WORDS.match(text):
+                yield cut.group()
+                text, least = text[cut.end() :], UNFOLD_STEP
+            else:
+                least = 2 * len(text)
+    yield text
 
 
-def _payloads(run: str, lines: list[tuple[int, int]], end: int) -> Iterator[Layer]:
+def _payloads(run: str, lines: list[tuple[int, int]], end: int) -> Iterator[tuple[str, list[tuple[int, int, int]]]]:
     """Texts in one base64 run, whose characters come from ``lines`` and end, with padding, at ``end``.
 
-    A character's source begins where the payload or its line does, and ends likewise.
+    With each text come places ``(at, start, end)``: from character ``at`` on, the source is ``start`` to ``end``.  A
+    character's source begins where the payload or its line does, and ends likewise.
     """
     first = np.cumsum([0] + [b - a for a, b in lines])  # of each line, its place in the run
     begins, ends = (np.array(x) for x in zip(*lines))
     ends[-1] = end
     plain = run.translate({ord("-"): "+", ord("_"): "/"})
 
-    def placed(text: str, start: np.ndarray, stop: np.ndarray, offset: int) -> Layer:
-        """``text`` whose characters are the bytes ``start`` to ``stop`` of what is decoded from ``offset``."""
-        a, b = offset + start * 4 // 3, offset + (stop * 4 + 2) // 3
-        head = a[0]
+    def marks_of(head: int, tail: int) -> np.ndarray:
+        """Where the sources of characters can begin, for a text from ``head`` to ``tail`` in the run."""
         marks = [head, *first[1:-1][first[1:-1] > head]]
         if head:  # what comes before a separator may look like text by chance
-            marks += [i + 1 for i in range(head + (offset - head - 1) % 4, min(b[-1], head + 16), 4) if run[i] in "/_-"][:1]
-        marks = np.unique(marks)
+            marks += [i + 1 for i in range(head + (offset - head - 1) % 4, min(tail, head + 16), 4) if run[i] in "/_-"][:1]
+        return np.unique(marks)
+
+    def sources(a: np.ndarray, b: np.ndarray, marks: np.ndarray, tail: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sources of characters that are decoded from ``a`` to ``b`` in the run."""
         mark = marks[np.searchsorted(marks, a, "right") - 1]
         line = np.searchsorted(first, mark, "right") - 1
         last = np.searchsorted(first, b - 1, "right") - 1
-        close = np.where(b[-1] >= first[last + 1], ends[last], begins[last] + b[-1] - first[last])
-        return Layer(text, (begins[line] + mark - first[line]).tolist(), close.tolist())
+        return begins[line] + mark - first[line], np.where(tail >= first[last + 1], ends[last], begins[last] + tail - first[last])
+
+    def placed(text: str, at: int, size: int) -> list[tuple[int, int, int]]:
+        """Places of a text in the decoded bytes from ``at`` on."""
+        tail, found = offset + ((at + size) * 4 + 2) // 3, []
+        marks = marks_of(offset + at * 4 // 3, tail)
+        for done in range(0, len(text), UNFOLD_STEP):
+            codes = np.frombuffer(text[done : done + UNFOLD_STEP].encode("utf-32-le"), np.uint32)
+            stop = at + np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))
+            start, close = sources(offset + np.append(at, stop[:-1]) * 4 // 3, offset + (stop * 4 + 2) // 3, marks, tail)
+            new = np.flatnonzero(np.append(True, (np.diff(start) != 0) | (np.diff(close) != 0)))
+            found += zip((new + done).tolist(), start[new].tolist(), close[new].tolist())
+            at = int(stop[-1])
+        return found
 
     for offset in range(4):
         part = plain[offset:]
@@ -130,64 +193,72 @@ def _payloads(run: str, lines: list[tuple[int, int]], end: int) -> Iterator[Laye
         text, at, done = data.decode("utf-8", "surrogateescape"), 0, 0
         for m in READABLE.finditer(text):
             at += len(text[done : m.start()].encode("utf-8", "surrogateescape"))
-            codes = np.frombuffer(m.group().encode("utf-32-le"), np.uint32)
-            stop = at + np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))
-            yield placed(m.group(), np.append(at, stop[:-1]), stop, offset)
-            at, done = int(stop[-1]), m.end()
+            size = len(m.group().encode())
+            yield m.group(), placed(m.group(), at, size)
+            at, done = at + size, m.end()
         for m in COMPRESSED.finditer(data):
-            if (found := _inflated(memoryview(data)[m.start() :])) and (inner := _text_of(found[0])):
-                size = len(inner)
-                yield placed(inner, np.full(size, m.start()), np.full(size, len(data) - found[1]), offset)
+            if found := _compressed_text(memoryview(data)[m.start() :]):
+                head, tail = offset + m.start() * 4 // 3, offset + ((m.start() + found[1]) * 4 + 2) // 3
+                start, close = sources(np.array([head]), np.array([tail]), marks_of(head, tail), tail)
+                for inner in _windows(found[0]):
+                    yield inner, [(0, int(start[0]), int(close[0]))]
 
 
 def unwrap(layer: Layer) -> Iterator[Layer]:
-    """The next layers: the text with its URL and Unicode escapes replaced, and each base64 run's content alone."""
-    out, starts, ends, done = [], [], [], 0
-
-    def source(a: int, b: int) -> tuple[int, int]:
-        return (a, b) if layer.starts is None else (layer.starts[a], layer.ends[b - 1])
-
-    def keep(a: int, b: int) -> None:
-        out.append(layer.text[a:b])
-        starts.extend(range(a, b) if layer.starts is None else layer.starts[a:b])
-        ends.extend(range(a + 1, b + 1) if layer.ends is None else layer.ends[a:b])
-
+    """The next layers: the text with its URL and Unicode escapes replaced, and the content of each base64 run and of each
+    compressed run alone."""
+    out, stretches, size, done = [], [], 0, 0
     for m in ENCODED.finditer(layer.text):
         if m.lastgroup == "base64":
             lines = [x.span() for x in LINE.finditer(layer.text, *m.span())]
             for some in ([lines] if len(lines) > 1 else []) + [[x] for x in lines]:
                 run = "".join(layer.text[a:b] for a, b in some)
-                for inner in _payloads(run, some, m.end() if some[-1] == lines[-1] else some[-1][1]):
-                    if layer.starts is None:
-                        yield inner
-                    else:
-                        yield Layer(inner.text, [layer.starts[a] for a in inner.starts], [layer.ends[b - 1] for b in inner.ends])
+                for inner, places in _payloads(run, some, m.end() if some[-1] == lines[-1] else some[-1][1]):
+                    yield Layer(inner, [Stretch(at, *layer.source(a, b), 0) for at, a, b in places])
             continue
-        if (inner := _unwrapped(m)) is None:
-            continue
-        start, end = source(*m.span())
-        keep(done, m.start())
-        done = m.end()
+        start, end = layer.source(*m.span())
+        if m.lastgroup == "url":
+            each, data = 3, bytes.fromhex(m.group().replace("%", ""))
+            if not _is_text([data]):
+                if found := _compressed_text(data):
+                    yield from (Layer(text, [Stretch(0, start, end, 0)]) for text in _windows(found[0]))
+                continue
+            inner = data.decode()
+        else:
+            each, inner = 6, bytes.fromhex(m.group().replace("\\u", "")).decode("utf-16-be", "replace")
+        if done < m.start():
+            out.append(layer.text[done : m.start()])
+            stretches += layer.part(done, m.start(), size)
+            size += m.start() - done
+        exact = len(inner) * each == end - start  # one character for each escape
         out.append(inner)
-        each = 3 if m.lastgroup == "url" else 6
-        exact = layer.starts is None and len(inner) * each == end - start  # one character for each escape
-        starts.extend(range(start, end, each) if exact else [start] * len(inner))
-        ends.extend(range(start + each, end + 1, each) if exact else [end] * len(inner))
+        stretches.append(Stretch(size, start, end, each if exact else 0))
+        size, done = size + len(inner), m.end()
     if done:
-        keep(done, len(layer.text))
-        yield Layer("".join(out), starts, ends)
+        if done < len(layer.text):
+            out.append(layer.text[done:])
+            stretches += layer.part(done, len(layer.text), size)
+        yield Layer("".join(out), stretches)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
-    """Plain secrets, and all secrets with those below encodings at the stretch of text that holds them."""
+    """Plain secrets, and all secrets with those below encodings at the stretch of text that holds them.
+
+    Only one layer of each depth is held at a time, and compressed text in windows, so highly compressed data needs little memory.
+    """
     plain = sorted(scan(text))
-    found, seen, work = set(plain), {(text, 0, len(text))}, [Layer(text, None, None)]
+    found, seen, work = set(plain), set(), [unwrap(Layer(text, [Stretch(0, 0, len(text), 1)]))]
     while work:
-        for inner in unwrap(work.pop()):
-            if inner.text and (place := (inner.text, inner.starts[0], inner.ends[-1])) not in seen:
+        if (inner := next(work[-1], None)) is None:
+            work.pop()
+        elif inner.text:
+            place = (hashlib.sha256(inner.text.encode("utf-8", "surrogatepass")).digest(), *inner.source(0, len(inner.text)))
+            if place not in seen:
                 seen.add(place)
-                work.append(inner)
-                found.update(Span(inner.starts[s.start], s.kind, inner.ends[s.end - 1]) for s in scan(inner.text))
+                for s in scan(inner.text):
+                    start, end = inner.source(s.start, s.end)
+                    found.add(Span(start, s.kind, end))
+                work.append(unwrap(inner))
     return plain, sorted(found)
 
 
@@ -199,7 +270,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``.
 
     Counts and digest cover the plain secrets, ``spans`` also those below encodings, as ``kind:start:end`` in code
-    points of the text.  A null text is empty.  Other columns are ignored.
+    points of the text.  A null text is empty.  Repeated rows come back as often as they came.  A text is read whole,
+    whatever its length.  Other columns are ignored.
     """
     result = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
