@@ -80,18 +80,20 @@ def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
 
 
 def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Vectors in rows of up to ``size``: ``name`` (the row's number), ids and components."""
+    """Vectors in rows of up to ``size`` of one length: ``name`` (the row's number), length, ids and components."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, size):
-                part = batch.slice(at, size)
-                flat = part.column(1).flatten().to_numpy().astype("<f8")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part.column(0).to_numpy().astype("<i8").tobytes()], pa.binary()), pa.array([flat.tobytes()], pa.binary())], names=["ids", "components"]
-                )
+            lengths = batch.column(1).value_lengths().to_numpy()
+            for length in np.unique(lengths):
+                same = batch.filter(pa.array(lengths == length))
+                for at in range(0, same.num_rows, size):
+                    part = same.slice(at, size)
+                    flat = part.column(1).flatten().to_numpy().astype("<f8")
+                    columns = [pa.array([length], pa.int32())] + [pa.array([x.tobytes()], pa.binary()) for x in (part.column(0).to_numpy().astype("<i8"), flat)]
+                    yield pa.RecordBatch.from_arrays(columns, names=["length", "ids", "components"])
 
-    return vectors.mapInArrow(gather, "ids binary, components binary").withColumn(name, F.monotonically_increasing_id())
+    return vectors.mapInArrow(gather, "length int, ids binary, components binary").withColumn(name, F.monotonically_increasing_id())
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, query_block: int = 4096) -> DataFrame:
@@ -99,13 +101,15 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, query_block: in
 
     Both tables hold ``vec_id, embedding``.  Scores are double precision on the original components; ties go to the
     smaller id; a query's own id is no candidate.  Null and zero vectors, and those with a null or non-finite
-    component, take no part.  Blocks of queries meet blocks of vectors, so no task holds more than one of each.
+    component, take no part.  Vectors of another length than the query's are no candidates.  A repeated query row gets its
+    neighbours each time, and a repeated vector is a candidate each time.  Blocks of queries meet blocks of vectors, so no
+    task holds more than one of each.
     """
     usable = "embedding is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('Infinity')) and exists(embedding, x -> x <> 0) and vec_id is not null"
     pick = [F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")]
     asked = stored(_blocks(queries.where(usable).select(*pick), query_block, "query_block"), "query-blocks")
     held = stored(_blocks(vectors.where(usable).select(*pick), 1 << 14, "block"), "vector-blocks")
-    turns = F.array(*(F.lit(r[0]) for r in asked.select("query_block").collect()))
+    turns = asked.groupBy("length").agg(F.collect_list("query_block").alias("turns"))  # 8 bytes for each block of queries
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,17 +117,18 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, query_block: in
                 query_ids, ids = (np.frombuffer(row[c], "<i8") for c in ("query_ids", "ids"))
                 asked, held = (np.frombuffer(row[c], "<f8").reshape(len(i), -1) for c, i in (("queries", query_ids), ("components", ids)))
                 found = best_in_block(query_ids, asked, ids, held, k)
-                columns = zip(*found)
-                types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names=["query_id", "near", "scores"])
+                columns = [[row["query_block"]] * len(found), range(len(found)), *zip(*found)]
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
+                names = ["query_block", "place", "query_id", "near", "scores"]
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names=names)
 
-    met = held.withColumn("query_block", F.explode(turns)).join(
+    met = held.join(F.broadcast(turns), "length").withColumn("query_block", F.explode("turns")).join(
         asked.select("query_block", F.col("ids").alias("query_ids"), F.col("components").alias("queries")), "query_block"
     )
-    met = met.repartition("block", "query_block").select("query_ids", "queries", "ids", "components")
-    found = met.mapInArrow(search, "query_id long, near array<long>, scores array<double>")
-    ranked = found.select("query_id", F.explode(F.arrays_zip("near", "scores")).alias("n")).select("query_id", F.col("n.near").alias("vec_id"), F.col("n.scores").alias("score"))
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    met = met.repartition("block", "query_block").select("query_block", "query_ids", "queries", "ids", "components")
+    found = met.mapInArrow(search, "query_block long, place long, query_id long, near array<long>, scores array<double>")
+    ranked = found.select("query_block", "place", "query_id", F.inline(F.arrays_zip(F.col("near").alias("vec_id"), F.col("scores").alias("score"))))
+    best = F.row_number().over(Window.partitionBy("query_block", "place").orderBy(F.desc("score"), "vec_id"))
     return ranked.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
