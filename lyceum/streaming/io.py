@@ -1,16 +1,12 @@
-"""Stream sources over table files and an idempotent upsert sink."""
+"""Stream sources over table files, and result tables that update-mode queries keep current."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lyceum.sources.storage import committed_folders
 from lyceum.sources.tables import table_path
 
 
@@ -45,52 +41,25 @@ def folder_stream(spark: SparkSession, folder: str, like: DataFrame, max_files_p
     return reader.parquet(folder)
 
 
-class UpsertLog:
-    """An updatable result table kept as a log of keyed upserts.
+def append_updates(result: DataFrame, path: str) -> Callable[[DataFrame, int], None]:
+    """For ``foreachBatch`` of an update-mode query: appends each micro-batch to the Parquet folder ``path``.
 
-    Each micro-batch of an update-mode query is written to a new folder
-    ``updates/batch_id=N/attempt=<id>``.  A batch replayed after a failure
-    carries the same rows (the checkpoint fixes its input offsets), so readers
-    take one finished attempt per batch and ignore the rest; nothing is
-    overwritten.  Every ``STATE_EVERY`` batches the table so far is written
-    below ``states``, so reading takes the newest state and the few batches
-    after it, however long the stream has run.
+    ``batch_id`` tells the batches apart.  A batch replayed after a stop carries the same rows again, since the
+    checkpoint fixes its input, so :func:`latest_rows` reads the same table with or without the copies.
     """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-    STATE_EVERY = 20
-
-    def __init__(self, path: str, keys: Sequence[str]):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-
-    def _finished(self, spark: SparkSession, kind: str) -> dict[int, str]:
-        """Batch id -> folder of one finished attempt."""
-        folders = committed_folders(spark, f"{self.path}/{kind}/batch_id=*/attempt=*")
-        return {int(f.rsplit("/", 2)[1].removeprefix("batch_id=")): f for f in folders}
-
-    def _write(self, df: DataFrame, kind: str, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.path}/{kind}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-
-    def prepare(self, schema: StructType) -> None:
-        """Records the result's columns as an empty batch -1, so a stream that has not delivered
-        anything yet still reads as an empty table."""
-        spark = SparkSession.getActiveSession()
-        if -1 not in self._finished(spark, "updates"):
-            self._write(spark.createDataFrame([], schema), "updates", -1)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._write(batch, "updates", batch_id)
-        if batch_id % self.STATE_EVERY == self.STATE_EVERY - 1:
-            self._write(self.read(batch.sparkSession), "states", batch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Per key, the row of the latest batch that touched it."""
-        states, updates = self._finished(spark, "states"), self._finished(spark, "updates")
-        since = max(states, default=-2)
-        folders = {b: f for b, f in updates.items() if b > since} | {b: f for b, f in states.items() if b == since}
-        log = reduce(DataFrame.unionByName, [spark.read.parquet(f).withColumn("_batch", F.lit(b)) for b, f in folders.items()])
-        latest = Window.partitionBy(*self.keys).orderBy(F.col("_batch").desc())
-        return log.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank", "_batch")
+    # No rows, but the columns: a stream that has delivered nothing yet reads as an empty table.
+    write(result.sparkSession.createDataFrame([], result.schema), -1)
+    return write
+
+
+def latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the latest batch that touched it."""
+    updates = spark.read.parquet(path)
+    values = F.struct(*[c for c in updates.columns if c not in (*keys, "batch_id")])
+    return updates.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("latest")).select(*keys, "latest.*")
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

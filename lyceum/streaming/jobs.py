@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lyceum.functions.numeric import half_up_rate
 from lyceum.plans.payments import PAYMENT_COLUMNS, month_of
 from lyceum.session import fresh_dir
-from lyceum.streaming.io import UpsertLog, table_stream, use_rocksdb_state
+from lyceum.streaming.io import append_updates, latest_rows, table_stream, use_rocksdb_state
 
 
 @dataclass
@@ -70,15 +70,13 @@ def paid_revenue(payments: DataFrame) -> DataFrame:
 
 
 def start_payment_revenue(payments: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    sink = UpsertLog(run.sink, REVENUE_KEYS)
     result = paid_revenue(payments)
-    sink.prepare(result.schema)
-    writer = result.writeStream.outputMode("update").foreachBatch(sink.write_batch)
+    writer = result.writeStream.outputMode("update").foreachBatch(append_updates(result, run.sink))
     return _start(writer, run, available_now)
 
 
 def read_payment_revenue(spark: SparkSession, run: StreamRun) -> DataFrame:
-    return UpsertLog(run.sink, REVENUE_KEYS).read(spark).select("course_id", "day", "paid_amount", "n_payments")
+    return latest_rows(spark, run.sink, REVENUE_KEYS).select("course_id", "day", "paid_amount", "n_payments")
 
 
 # ---------------------------------------------------------------- grades
@@ -95,15 +93,13 @@ def pass_counts(grades: DataFrame) -> DataFrame:
 
 
 def start_grade_pass_rate(grades: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    sink = UpsertLog(run.sink, PASS_RATE_KEYS)
     result = pass_counts(grades)
-    sink.prepare(result.schema)
-    writer = result.writeStream.outputMode("update").foreachBatch(sink.write_batch)
+    writer = result.writeStream.outputMode("update").foreachBatch(append_updates(result, run.sink))
     return _start(writer, run, available_now)
 
 
 def read_grade_pass_rate(spark: SparkSession, run: StreamRun) -> DataFrame:
-    counts = UpsertLog(run.sink, PASS_RATE_KEYS).read(spark)
+    counts = latest_rows(spark, run.sink, PASS_RATE_KEYS)
     return counts.select(
         "course_id", "month", "attempts", "passed", half_up_rate(F.col("passed"), F.col("attempts")).alias("pass_pct")
     )
@@ -124,15 +120,13 @@ def current_groups(enrolments: DataFrame) -> DataFrame:
 
 
 def start_current_group(enrolments: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:
-    sink = UpsertLog(run.sink, CURRENT_GROUP_KEYS)
     result = current_groups(enrolments)
-    sink.prepare(result.schema)
-    writer = result.writeStream.outputMode("update").foreachBatch(sink.write_batch)
+    writer = result.writeStream.outputMode("update").foreachBatch(append_updates(result, run.sink))
     return _start(writer, run, available_now)
 
 
 def read_current_group(spark: SparkSession, run: StreamRun) -> DataFrame:
-    state = UpsertLog(run.sink, CURRENT_GROUP_KEYS).read(spark)
+    state = latest_rows(spark, run.sink, CURRENT_GROUP_KEYS)
     return state.where(F.col("open_rows") > 0).select(
         "student_id", F.col("_current.group_id").alias("group_id"), F.col("_current.start_at").alias("start_at"), "open_rows"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lyceum.session import fresh_dir
 from lyceum.streaming import jobs
-from lyceum.streaming.io import UpsertLog, folder_stream
+from lyceum.streaming.io import append_updates, folder_stream, latest_rows
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -77,14 +77,12 @@ def test_empty_feed_reads_as_empty_result(spark, sf_small):
     assert out.count() == 0 and out.columns == ["course_id", "day", "paid_amount", "n_payments"]
 
 
-def test_upsert_log_reads_finished_attempts_and_states(spark, tmp_path):
-    log = UpsertLog(str(tmp_path), ["k"])
-    (tmp_path / "updates" / "batch_id=-1" / "attempt=0-half").mkdir(parents=True)
-    log.prepare(spark.createDataFrame([], "k long, v long").schema)
-    log.STATE_EVERY = 3
-    for batch in range(5):
-        (tmp_path / "updates" / f"batch_id={batch}" / "attempt=0-half").mkdir(parents=True)
-        log.write_batch(spark.createDataFrame([(batch % 2, batch), (10 + batch, batch)], "k long, v long"), batch)
-    log.write_batch(spark.createDataFrame([(0, 4), (14, 4)], "k long, v long"), 4)
-    assert [p.name for p in (tmp_path / "states").iterdir()] == ["batch_id=2"]
-    assert sorted(map(tuple, log.read(spark).collect())) == [(0, 4), (1, 3), (10, 0), (11, 1), (12, 2), (13, 3), (14, 4)]
+def test_replayed_batches_change_nothing(spark, tmp_path):
+    rows = [spark.createDataFrame([(batch % 2, batch), (None, batch)], "k long, v long") for batch in range(4)]
+    write = append_updates(rows[0], str(tmp_path))
+    for batch in (0, 1, 2, 2, 3, 3):
+        write(rows[batch], batch)
+    append_updates(rows[0], str(tmp_path))  # a restart
+    latest = latest_rows(spark, str(tmp_path), ["k"])
+    assert latest.columns == ["k", "v"]
+    assert {r.k: r.v for r in latest.collect()} == {0: 2, 1: 3, None: 3}
