@@ -1,12 +1,12 @@
 """The whole load as a restartable sequence of stages.
 
-Stages run in order; each reads the current tables from the run folder,
-writes the tables it produces as new versions below
-``<run>/tables/<table>/<stage>/attempt=<id>``, and then writes its completion
-marker ``<run>/stages/<stage>/attempt=<id>``.  Nothing is overwritten.  A
-restarted run skips every stage with a finished marker and redoes an interrupted stage from its inputs on storage, never from
-in-memory lineage.  Every stage is deterministic (seeded picks, explicit
-``as_of``), so a resumed run ends with the same tables as an uninterrupted one.
+Stages run in order.  Each reads the current tables from storage, writes the
+tables it produces to a new folder, and then adds a row to the table of
+finished stages, which names that folder.  A restarted run skips the finished
+stages and does an interrupted one again, in another folder, so tables cut
+short by a stop are never read.  Every stage is deterministic (seeded picks,
+explicit ``as_of``), so a resumed run ends with the same tables as an
+uninterrupted one.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ from lyceum.plans.changes import WORKSLOT_KEY
 from lyceum.plans.params import DEFAULT_AS_OF, DEFAULT_SEED
 from lyceum.plans.payments import PAYMENT_COLUMNS
 from lyceum.plans.scheduling import build_timetable, latest_group_term
-from lyceum.sources.centre_csv import assemble_centre_tables, load_csv_files
-from lyceum.sources.storage import committed_folders, path_exists
+from lyceum.sources.centre_csv import assemble_centre_tables, load_csv_texts
 
 EMPTY_TABLES = {
     "schedule_version": "schedule_version_id bigint, academic_year smallint, semester smallint, version_no smallint, "
@@ -48,28 +48,37 @@ STAGES = ("load", "timetable", "program_prices", "acknowledgements", "workslots"
 
 
 class LoadRun:
-    """One run of the whole load below ``run_dir``, resumable after a stop."""
+    """One run of the whole load below ``run_dir``, resumable after a stop.
 
-    def __init__(self, spark: SparkSession, csv_dir: str, run_dir: str, rooms: DataFrame, entrance: derive.EntranceTerms,
+    ``files`` holds the source files, one a row: ``table_name`` (the kind of file) and ``content`` (its text).
+    """
+
+    def __init__(self, spark: SparkSession, files: DataFrame, run_dir: str, rooms: DataFrame, entrance: derive.EntranceTerms,
                  as_of: dt.datetime = DEFAULT_AS_OF, seed: int = DEFAULT_SEED):
-        self.spark, self.csv_dir, self.run_dir = spark, csv_dir, run_dir.rstrip("/")
+        self.spark, self.files, self.run_dir = spark, files, run_dir.rstrip("/")
         self.rooms, self.entrance, self.as_of, self.seed = rooms, entrance, as_of, seed
+        self._finish([])
 
     # ---- storage
-    def _attempt(self, stage: str) -> str | None:
-        """The attempt a finished marker of the stage names, if any."""
-        markers = committed_folders(self.spark, f"{self.run_dir}/stages/{stage}/attempt=*")
-        return markers[0].rsplit("=", 1)[1] if markers else None
+    def _finish(self, stages: list[tuple[str, str, str]]) -> None:
+        rows = self.spark.createDataFrame(stages, "stage string, table_name string, folder string")
+        rows.coalesce(1).write.mode("append").parquet(f"{self.run_dir}/finished")
 
-    def done(self, stage: str) -> bool:
-        return self._attempt(stage) is not None
+    def finished(self) -> dict[str, dict[str, str]]:
+        """Finished stages, each with the folders of its tables."""
+        stages: dict[str, dict[str, str]] = {}
+        for row in self.spark.read.parquet(f"{self.run_dir}/finished").collect():
+            stages.setdefault(row.stage, {})[row.table_name] = row.folder
+        return stages
 
     def table(self, name: str) -> DataFrame:
-        """The newest version of a table written by a completed stage (an empty table if none)."""
+        """A table as the latest finished stage left it (an empty table if none wrote it)."""
+        return self._read(name, self.finished())
+
+    def _read(self, name: str, finished: dict[str, dict[str, str]]) -> DataFrame:
         for stage in reversed(STAGES):
-            path = f"{self.run_dir}/tables/{name}/{stage}/attempt={self._attempt(stage)}"
-            if path_exists(self.spark, f"{path}/_SUCCESS"):
-                return self.spark.read.parquet(path)
+            if name in finished.get(stage, {}):
+                return self.spark.read.parquet(finished[stage][name])
         if name in EMPTY_TABLES:
             return self.spark.createDataFrame([], EMPTY_TABLES[name])
         raise KeyError(f"no stage has written {name}")
@@ -77,23 +86,18 @@ class LoadRun:
     def tables(self) -> dict[str, DataFrame]:
         names = ["account", "course", "teacher_course", "study_group", "student_group_enrollment", "program_teacher",
                  *EMPTY_TABLES]
-        return {n: self.table(n) for n in names}
+        finished = self.finished()
+        return {n: self._read(n, finished) for n in names}
 
     def _write(self, stage: str, outputs: dict[str, DataFrame]) -> None:
-        """Writes a stage's tables under a new attempt id, then the marker naming that attempt.
-
-        An attempt cut short by a stop is never named by a marker, so readers
-        never see it; the redone stage writes a new attempt beside it.
-        """
-        attempt = uuid.uuid4().hex
+        folder = f"{self.run_dir}/{stage}-{uuid.uuid4().hex}"
         for name, df in outputs.items():
-            df.write.mode("errorifexists").parquet(f"{self.run_dir}/tables/{name}/{stage}/attempt={attempt}")
-        self.spark.createDataFrame([(stage,)], "stage string").write.mode("errorifexists").parquet(
-            f"{self.run_dir}/stages/{stage}/attempt={attempt}")
+            df.write.parquet(f"{folder}/{name}")
+        self._finish([(stage, name, f"{folder}/{name}") for name in outputs])
 
     # ---- stages
     def _load(self, t) -> dict[str, DataFrame]:
-        load = load_csv_files(self.spark, self.csv_dir, self.as_of)
+        load = load_csv_texts(self.files, self.as_of)
         out = assemble_centre_tables(load, self.as_of)
         out["load_rejects"] = load.rejects
         return out
@@ -151,9 +155,9 @@ class LoadRun:
             "workslots": self._workslots, "bills": self._bills, "entrance_exams": self._entrance_exams,
             "grades": self._grades, "retakes": self._retakes, "certificates": self._certificates, "audit": self._audit,
         }
-        ran = []
+        ran, finished = [], self.finished()
         for stage in STAGES:
-            if not self.done(stage):
+            if stage not in finished:
                 t = self.tables() if stage != "load" else {}
                 self._write(stage, steps[stage](t))
                 ran.append(stage)
@@ -165,16 +169,7 @@ class LoadRun:
         """(table_name, rows) of the current tables."""
         names = ["account", "course", "teacher_course", "study_group", "student_group_enrollment", "schedule_version",
                  "schedule_item", "schedule_ack", "teacher_workslot", "payment", "exam_grade"]
-        extra = [n for n in ("entrance_exam", "certificate", "audit_log") if self._has(n)]
-        out = None
-        for n in names + extra:
-            c = self.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
-            out = c if out is None else out.unionByName(c)
-        return out
-
-    def _has(self, name: str) -> bool:
-        try:
-            self.table(name)
-            return True
-        except KeyError:
-            return False
+        finished = self.finished()
+        extra = [n for n in ("entrance_exam", "certificate", "audit_log") if any(n in written for written in finished.values())]
+        return reduce(DataFrame.unionByName, (
+            self._read(n, finished).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n in names + extra))
