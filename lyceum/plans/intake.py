@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.plans.params import DEFAULT_AS_OF
-from lyceum.sources.centre_csv import load_csv_texts
+from lyceum.sources.centre_csv import load_csv_texts, parsed_values
 from lyceum.sources.storage import TableStore
 from lyceum.sources.tables import read_table
 
@@ -74,3 +74,11 @@ def run_delete_unused_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("course", "course_prereq", *COURSE_USES):
         store.replace(name, load.tables[name])
     return delete_unused_courses(store)
+
+
+def run_coerce_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsed_values(read_table(spark, data_dir, "csv_file"), ["bool"])
+
+
+def run_coerce_money_and_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parsed_values(read_table(spark, data_dir, "csv_file"), ["money", "date", "ts"])

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from lyceum.plans.params import DEFAULT_AS_OF
 from lyceum.session import checkpoint_root, fresh_dir
-from lyceum.sources.storage import write_table
 from lyceum.sources.tables import Tables
 
 RESULT_COLUMNS = ["table_name", "rule", "row_key", "n_rows"]
@@ -481,9 +480,10 @@ class IntegrityViolations(ValueError):
 
 def write_integrity_report(t: Mapping[str, DataFrame], path: str, strict: bool = False,
                            as_of: dt.date = DEFAULT_AS_OF.date()) -> DataFrame:
-    """Writes the violations table as a new version below ``path``; in strict mode raises when it has rows."""
+    """Writes the violations table to the new folder ``path``; in strict mode raises when it has rows."""
     report = integrity_report(t, as_of)
-    written = report.sparkSession.read.parquet(write_table(report, path))
+    report.write.parquet(path)
+    written = report.sparkSession.read.parquet(path)
     if strict and written.limit(1).count() > 0:
         raise IntegrityViolations(f"integrity violations found; see {path}")
     return written

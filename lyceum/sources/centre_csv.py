@@ -11,6 +11,7 @@ file gives no rows.  Columns a file omits take the table's default (or null).
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -157,6 +158,31 @@ def load_csv_texts(files: DataFrame, as_of: dt.datetime) -> CsvLoad:
     return CsvLoad({n: good for n, (good, _) in loads.items()}, reduce(DataFrame.unionByName, (bad for _, bad in loads.values())))
 
 
+def parsed_values(files: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Every value of the given kinds (of ``SPARK_TYPES``) in source files, as text and parsed.
+
+    ``files`` is as in :func:`load_csv_texts`.  One row per line and column: the file's ``table_name``, the line's key,
+    ``column_name``, ``text``, a column named after each kind, and ``accepted``, which is false where text that is not
+    blank could not be parsed.
+    """
+    values, columns = [], set()
+    for name, spec in FILE_SPECS.items():
+        key = PAIR_KEYS.get(name, [spec[0][0]])
+        for column, kind, _ in spec:
+            if kind in kinds:
+                columns |= {column, *key}
+                values.append(F.when(F.col("table_name") == name, F.struct(
+                    F.concat_ws("|", *key).alias("row_key"), F.lit(column).alias("column_name"), F.lit(kind).alias("kind"), F.col(column).alias("text"))))
+    lines = csv_texts_scan(files.where(F.col("table_name").isin(*FILE_SPECS)), sorted(columns))
+    cleaned = clean_text(F.col("text"))
+    return (
+        lines.select("table_name", F.explode(F.array_compact(F.array(*values))).alias("value")).select("table_name", "value.*")
+        .withColumns({kind: F.when(F.col("kind") == kind, _parse(kind, cleaned)) for kind in kinds})
+        .withColumn("accepted", reduce(Column.__or__, (F.col(kind).isNotNull() for kind in kinds), cleaned.isNull()))
+        .drop("kind")
+    )
+
+
 def load_csv_files(spark: SparkSession, csv_dir: str, as_of: dt.datetime) -> CsvLoad:
     tables, rejects = {}, None
     for name in FILE_SPECS:

@@ -37,42 +37,8 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().getParent().toString() for s in fs.globStatus(p) or [])
 
 
-def _name(folder: str) -> str:
-    return folder.rsplit("/", 1)[1]
-
-
-def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed version folders of a table, oldest first."""
-    return committed_folders(spark, f"{table_dir.rstrip('/')}/version=*")
-
-
-def committed_parts(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed appends to the newest version of a table, oldest first."""
-    versions = committed_versions(spark, table_dir)
-    since = _name(versions[-1]).removeprefix("version=") if versions else ""
-    parts = committed_folders(spark, f"{table_dir.rstrip('/')}/part=*")
-    return [p for p in parts if _name(p).removeprefix("part=") > since]
-
-
-def write_table(df: DataFrame, table_dir: str, mode: str = "overwrite") -> str:
-    """Replaces (``overwrite``) or extends (``append``) a table; returns the folder written.
-
-    ``df`` may read the table it replaces: the old version stays in place.
-    """
-    kinds = {"overwrite": "version", "append": "part"}
-    if mode not in kinds:
-        raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-    target = f"{table_dir.rstrip('/')}/{kinds[mode]}={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
-
-
-def read_back(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of a table with the parts appended to it."""
-    folders = committed_versions(spark, table_dir)[-1:] + committed_parts(spark, table_dir)
-    if not folders:
-        raise FileNotFoundError(f"no committed version below {table_dir}")
-    return spark.read.parquet(*folders)
+def _stamp(folder: str) -> str:
+    return folder.rsplit("=", 1)[1]
 
 
 class TableStore(Mapping):
@@ -94,11 +60,17 @@ class TableStore(Mapping):
     def _dir(self, name: str) -> str:
         return f"{self.changes_dir}/{name}"
 
+    def _write(self, name: str, kind: str, rows: DataFrame) -> DataFrame:
+        folder = f"{self._dir(name)}/{kind}={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(folder)
+        return self.spark.read.parquet(folder)
+
     def __getitem__(self, name: str) -> DataFrame:
-        base = committed_versions(self.spark, self._dir(name))[-1:]
+        base = committed_folders(self.spark, f"{self._dir(name)}/version=*")[-1:]
+        since = _stamp(base[0]) if base else ""
+        parts = [p for p in committed_folders(self.spark, f"{self._dir(name)}/part=*") if _stamp(p) > since]
         if not base and path_exists(self.spark, table_path(self.data_dir, name)):
             base = [table_path(self.data_dir, name)]
-        parts = committed_parts(self.spark, self._dir(name))
         if not base + parts:
             raise KeyError(name)
         table = self.spark.read.parquet((base + parts)[0])
@@ -114,8 +86,8 @@ class TableStore(Mapping):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Stores new rows of a table and returns them as stored."""
-        return self.spark.read.parquet(write_table(rows, self._dir(name), "append"))
+        return self._write(name, "part", rows)
 
     def replace(self, name: str, table: DataFrame) -> DataFrame:
         """Stores a new version of a table and returns it as stored."""
-        return self.spark.read.parquet(write_table(table, self._dir(name)))
+        return self._write(name, "version", table)

@@ -6,6 +6,8 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lyceum.session import fresh_dir
+
 TABLE_NAMES = (
     "account",
     "roster_upload",
@@ -55,3 +57,15 @@ class Tables(Mapping):
         frames = dict(self._frames)
         frames[name] = df
         return Tables(self.spark, self.data_dir, frames)
+
+
+def run_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments written to a new folder twice in replace mode, refunds appended, and the folder read back."""
+    payment, folder = read_table(spark, data_dir, "payment"), fresh_dir(spark, "payments")
+    payment.write.parquet(folder)
+    payment.write.mode("overwrite").parquet(folder)
+    payment.where("status = 'REFUND'").write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+TABLE_ROUNDTRIP_SQL = "SELECT * FROM payment UNION ALL SELECT * FROM payment WHERE status = 'REFUND'"

@@ -94,18 +94,15 @@ def test_roster_merge_is_idempotent(spark):
     assert ingest.roster_enrollment_changes(accepted, after, groups, as_of).count() == 0
 
 
-def test_versioned_table_writes_never_delete(spark, tmp_path):
-    from lyceum.sources.storage import committed_versions, read_back, write_table
-
-    folder = str(tmp_path / "t")
+def test_replaced_tables_stay_in_place(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), str(tmp_path / "changes"))
     a = spark.createDataFrame([(1,), (2,)], "x long")
-    b = spark.createDataFrame([(3,)], "x long")
-    first = write_table(a, folder)
-    write_table(b, folder)
-    write_table(a.limit(1), folder, "append")
-    assert sorted(r.x for r in read_back(spark, folder).collect()) == [1, 3]
-    assert len(committed_versions(spark, folder)) == 2
-    assert sorted(r.x for r in spark.read.parquet(first).collect()) == [1, 2]
+    first = store.replace("t", a)
+    store.append("t", a)
+    store.replace("t", spark.createDataFrame([(3,)], "x long"))
+    store.append("t", a.limit(1))
+    assert sorted(r.x for r in store["t"].collect()) == [1, 3]
+    assert sorted(r.x for r in first.collect()) == [1, 2]
 
 
 def test_strict_roster_load_refuses_rejects(spark, tmp_path):

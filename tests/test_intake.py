@@ -1,6 +1,10 @@
 """Source files held as text, and deleting courses from what they bring."""
 
+import datetime as dt
+from decimal import Decimal
+
 from lyceum.plans.intake import delete_unused_courses, store_intake
+from lyceum.sources.centre_csv import parsed_values
 from lyceum.sources.csv import csv_texts_scan
 from lyceum.sources.storage import TableStore
 
@@ -40,3 +44,22 @@ def test_courses_in_use_stay(spark):
     assert rows(delete_unused_courses(store)) == {("course", 2, None), ("course", 3, None), ("course_prereq", 2, 1), ("course_prereq", 3, 2)}
     assert rows(delete_unused_courses(store)) == set()
     assert [r.course_id for r in store["course"].collect()] == [1] and store["course_prereq"].count() == 1
+
+
+def test_values_of_source_files_by_kind(spark):
+    files = spark.createDataFrame([
+        ("account", "user_id,is_active,created_at\n1, Yes ,2024-02-29 10:00:00\n2,off,2024-02-30\n3,,nan\n"),
+        ("teacher_course", "tuition_price,course_id,teacher_id\n5.5,7,1\n1e99,8,1\n"),
+        ("program", "program_id,price\n4,free\n"), ("other", "price\n1\n"), ("account", None),
+    ], "table_name string, content string")
+    flags = parsed_values(files, ["bool"])
+    assert {(r.row_key, r.text, r.bool, r.accepted) for r in flags.collect()} == {("1", " Yes ", True, True), ("2", "off", False, True), ("3", None, None, True)}
+    got = {(r.row_key, r.column_name): (r.money, r.date, r.ts, r.accepted) for r in parsed_values(files, ["money", "date", "ts"]).where("text is not null").collect()}
+    assert got == {
+        ("1", "created_at"): (None, None, dt.datetime(2024, 2, 29, 10), True),
+        ("2", "created_at"): (None, None, None, False),
+        ("3", "created_at"): (None, None, None, True),
+        ("1|7", "tuition_price"): (Decimal("5.50"), None, None, True),
+        ("1|8", "tuition_price"): (None, None, None, False),
+        ("4", "price"): (None, None, None, False),
+    }
