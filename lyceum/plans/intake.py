@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.plans.params import DEFAULT_AS_OF
+from lyceum.session import side_by_side
 from lyceum.sources.centre_csv import load_csv_texts, parsed_values
 from lyceum.sources.storage import TableStore
 from lyceum.sources.tables import read_table
@@ -25,12 +26,13 @@ def store_intake(store: TableStore, files: DataFrame, as_of: dt.datetime = DEFAU
     null for loaded rows.
     """
     load = load_csv_texts(files, as_of)
+    *tables, rejects = side_by_side(store.spark, (
+        partial(store.replace, name, table) for name, table in [*load.tables.items(), ("load_rejects", load.rejects)]))
     loaded = [
-        store.replace(name, table).select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("line"), F.lit(None).cast("string").alias("reason"))
-        for name, table in load.tables.items()
+        table.select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("line"), F.lit(None).cast("string").alias("reason"))
+        for name, table in zip(load.tables, tables)
     ]
-    rejects = store.replace("load_rejects", load.rejects).withColumnRenamed("file", "table_name")
-    return reduce(DataFrame.unionByName, [*loaded, rejects])
+    return reduce(DataFrame.unionByName, [*loaded, rejects.withColumnRenamed("file", "table_name")])
 
 
 def courses_in_use(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,8 +73,7 @@ def run_load_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_delete_unused_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.fresh(spark, data_dir, "catalogue")
     load = load_csv_texts(read_table(spark, data_dir, "csv_file"), DEFAULT_AS_OF)
-    for name in ("course", "course_prereq", *COURSE_USES):
-        store.replace(name, load.tables[name])
+    side_by_side(spark, (partial(store.replace, name, load.tables[name]) for name in ("course", "course_prereq", *COURSE_USES)))
     return delete_unused_courses(store)
 
 

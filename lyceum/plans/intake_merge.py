@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.operators.merge import append_with_ids, insert_ignore
 from lyceum.plans.params import DEFAULT_AS_OF
+from lyceum.session import side_by_side
 from lyceum.sources.centre_csv import CsvLoad, assemble_centre_tables, load_csv_texts
 from lyceum.sources.storage import TableStore
 from lyceum.sources.tables import read_table
@@ -53,7 +54,8 @@ def merge_intake(store: TableStore, load: CsvLoad, as_of: dt.datetime = DEFAULT_
     with a course.  Rows that the centre has already are not changed, so merging an intake again adds nothing.  A known
     student who has an open enrolment elsewhere keeps it beside the new one; the partial-key check reports them.
     """
-    loaded = {name: store.replace(f"loaded_{name}", rows) for name, rows in load.tables.items()}  # parsed once
+    parsed = side_by_side(store.spark, (partial(store.replace, f"loaded_{name}", rows) for name, rows in load.tables.items()))
+    loaded = dict(zip(load.tables, parsed))
     people = reduce(DataFrame.union, (loaded[n].select("user_id") for n in ("teacher", "admin_staff", "student")))
     taken = {
         "account": loaded["account"].join(people, "user_id", "left_semi"), "course": loaded["course"],
@@ -85,9 +87,8 @@ def merge_intake(store: TableStore, load: CsvLoad, as_of: dt.datetime = DEFAULT_
     members = _translated(_translated(new["student_group_enrollment"].drop("enrollment_id"), users, "student_id"), groups, "group_id")
     members = insert_ignore(enrollment.where("end_at is null"), members, ["student_id", "group_id"])
     tables["student_group_enrollment"] = append_with_ids(enrollment, members, "enrollment_id", ["student_id", "group_id"])
-    for name, rows in tables.items():
-        schema = store[name].schema
-        store.append(name, rows.select(*(F.col(f.name).cast(f.dataType) for f in schema)))
+    side_by_side(store.spark, (
+        partial(store.append, name, rows.select(*(F.col(f.name).cast(f.dataType) for f in store[name].schema))) for name, rows in tables.items()))
     return matched
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from lyceum.plans.changes import WORKSLOT_KEY
 from lyceum.plans.params import DEFAULT_AS_OF, DEFAULT_SEED
 from lyceum.plans.payments import PAYMENT_COLUMNS
 from lyceum.plans.scheduling import build_timetable, latest_group_term
+from lyceum.session import side_by_side
 from lyceum.sources.centre_csv import assemble_centre_tables, load_csv_texts
 
 EMPTY_TABLES = {
@@ -91,8 +92,7 @@ class LoadRun:
 
     def _write(self, stage: str, outputs: dict[str, DataFrame]) -> None:
         folder = f"{self.run_dir}/{stage}-{uuid.uuid4().hex}"
-        for name, df in outputs.items():
-            df.write.parquet(f"{folder}/{name}")
+        side_by_side(self.spark, (partial(df.write.parquet, f"{folder}/{name}") for name, df in outputs.items()))
         self._finish([(stage, name, f"{folder}/{name}") for name in outputs])
 
     # ---- stages
