@@ -23,8 +23,11 @@ BITS_PER_DIMENSION = 4
 # How many standard errors the bound allows for.
 SURE = 4.0
 SEED = 11
-# Vectors that are compared with all queries of a block at a time.
+# Vectors and queries that are compared at a time.
 STEP = 2048
+QUERIES = 1024
+# Components that exact scores gather at a time.
+GATHER = 1 << 22
 
 
 @cache
@@ -51,6 +54,15 @@ def estimate(turned: np.ndarray, codes: np.ndarray, lengths: np.ndarray, correct
     return (turned @ signs.T) * scale, SURE * error
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray, q: np.ndarray, v: np.ndarray) -> np.ndarray:
+    """Inner products of the pairs ``q, v`` of row numbers, gathering a bounded number of components at a time."""
+    score, step = np.empty(len(q)), max(1, GATHER // vectors.shape[1])
+    for at in range(0, len(q), step):
+        part = slice(at, at + step)
+        score[part] = np.einsum("nd,nd->n", queries[q[part]], vectors[v[part]])
+    return score
+
+
 def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
     """Of each query, the ``k`` nearest vectors of one block and their inner products, leaving out its own id."""
     codes, lengths, corrections = encode(vectors)
@@ -63,13 +75,13 @@ def best_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
         reach = guess + norms[:, None].astype(np.float32) * error.astype(np.float32)
         if at == 0 and len(ids) > k + 1:  # exact scores of the most promising give a first mark to reach
             top = np.argpartition(-guess, k, axis=1)[:, : k + 1]
-            mark = np.sort(np.einsum("qkd,qd->qk", vectors[part][top], queries), axis=1)[:, 0]
+            mark = inner_products(queries, vectors[part], np.repeat(np.arange(len(queries)), k + 1), top.ravel()).reshape(-1, k + 1).min(axis=1)
         elif at == 0:
             mark = np.full(len(queries), -np.inf)
         q, v = np.nonzero(reach >= np.maximum(mark, found[:, -1])[:, None] - 1e-6)
         own = query_ids[q] == ids[part][v]
         q, v = q[~own], v[~own]
-        score = np.einsum("nd,nd->n", queries[q], vectors[part][v])
+        score = inner_products(queries, vectors[part], q, v)
         q = np.concatenate([np.repeat(np.arange(len(queries)), k), q])
         score, near = np.concatenate([found.ravel(), score]), np.concatenate([found_id.ravel(), ids[part][v]])
         order = np.lexsort((near, -score, q))
@@ -111,22 +123,21 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 20, query_block: in
     held = stored(_blocks(vectors.where(usable).select(*pick), 1 << 14, "block"), "vector-blocks")
     turns = asked.groupBy("length").agg(F.collect_list("query_block").alias("turns"))  # 8 bytes for each block of queries
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                query_ids, ids = (np.frombuffer(row[c], "<i8") for c in ("query_ids", "ids"))
-                asked, held = (np.frombuffer(row[c], "<f8").reshape(len(i), -1) for c, i in (("queries", query_ids), ("components", ids)))
-                found = best_in_block(query_ids, asked, ids, held, k)
-                columns = [[row["query_block"]] * len(found), range(len(found)), *zip(*found)]
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
-                names = ["query_block", "place", "query_id", "near", "scores"]
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names=names)
+    def search(met: pa.Table) -> pa.Table:
+        row = met.to_pylist()[0]
+        query_ids, ids = (np.frombuffer(row[c], "<i8") for c in ("query_ids", "ids"))
+        asked, held = (np.frombuffer(row[c], "<f8").reshape(len(i), -1) for c, i in (("queries", query_ids), ("components", ids)))
+        found = [best for at in range(0, len(asked), QUERIES) for best in best_in_block(query_ids[at : at + QUERIES], asked[at : at + QUERIES], ids, held, k)]
+        columns = [[row["query_block"]] * len(found), range(len(found)), *zip(*found)]
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.float64()))
+        names = ["query_block", "place", "query_id", "near", "scores"]
+        return pa.Table.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names=names)
 
     met = held.join(F.broadcast(turns), "length").withColumn("query_block", F.explode("turns")).join(
         asked.select("query_block", F.col("ids").alias("query_ids"), F.col("components").alias("queries")), "query_block"
     )
-    met = met.repartition("block", "query_block").select("query_block", "query_ids", "queries", "ids", "components")
-    found = met.mapInArrow(search, "query_block long, place long, query_id long, near array<long>, scores array<double>")
+    # A group is one pair of blocks, so that Arrow never puts several of these large rows into one batch.
+    found = met.groupBy("block", "query_block").applyInArrow(search, "query_block long, place long, query_id long, near array<long>, scores array<double>")
     ranked = found.select("query_block", "place", "query_id", F.inline(F.arrays_zip(F.col("near").alias("vec_id"), F.col("scores").alias("score"))))
     best = F.row_number().over(Window.partitionBy("query_block", "place").orderBy(F.desc("score"), "vec_id"))
     return ranked.withColumn("rank", best).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
