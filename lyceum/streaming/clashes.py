@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lyceum.streaming.io import table_stream, use_rocksdb_state
 from lyceum.streaming.jobs import StreamRun, _start
 
 ALERT = "kind string, resource_id long, row_id long, first_row_id long"
-CLAIM = ["kind", "resource_id", "slot"]
 
 
 def claims(lessons: DataFrame, enrolments: DataFrame) -> DataFrame:
@@ -28,21 +23,17 @@ def claims(lessons: DataFrame, enrolments: DataFrame) -> DataFrame:
     return lessons.select("claim.*", "slot", "row_id").union(open_ones)
 
 
-def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Every row but the first to arrive gives one alert; the rows seen are kept, so that a repeated one gives none."""
-    seen = list(state.get[0]) if state.exists else []
-    known = len(seen)
-    for batch in batches:
-        seen += [i for i in batch["row_id"].unique().tolist() if i not in seen]
-    if len(seen) > known:
-        state.update((seen,))
-    new = seen[max(known, 1):]
-    yield pd.DataFrame({"kind": key[0], "resource_id": key[1], "row_id": new, "first_row_id": seen[0]}, index=range(len(new)))
-
-
 def clash_alerts(lessons: DataFrame, enrolments: DataFrame) -> DataFrame:
-    return claims(lessons, enrolments).groupBy(*CLAIM).applyInPandasWithState(
-        _alerts, ALERT, "seen array<long>", "append", GroupStateTimeout.NoTimeout)
+    """One alert for each row but the first to arrive of a claim.
+
+    The first row of a claim and every other row meet in a join of streams, each pair once; rows seen are kept, so that a
+    repeated one gives no alert.
+    """
+    claim = F.concat_ws("|", "kind", F.coalesce(F.col("resource_id").cast("string"), F.lit("")), "slot")
+    rows = claims(lessons, enrolments).select(claim.alias("claim"), "kind", "resource_id", "row_id")
+    first = rows.dropDuplicates(["claim"]).select(F.col("claim").alias("first_claim"), F.col("row_id").alias("first_row_id"))
+    met = rows.dropDuplicates(["claim", "row_id"]).join(first, F.expr("claim = first_claim and row_id <> first_row_id"))
+    return met.select("kind", "resource_id", "row_id", "first_row_id")
 
 
 def start_clash_alerts(lessons: DataFrame, enrolments: DataFrame, run: StreamRun, available_now: bool = True) -> StreamingQuery:

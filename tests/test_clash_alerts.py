@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from lyceum.session import fresh_dir
 from lyceum.sources.tables import read_table
-from lyceum.streaming.clashes import claims, read_clash_alerts, run_clash_alerts_stream, start_clash_alerts
+from lyceum.streaming.clashes import claims, clash_alerts, read_clash_alerts, run_clash_alerts_stream, start_clash_alerts
 from lyceum.streaming.io import folder_stream, use_rocksdb_state
 from lyceum.streaming.jobs import StreamRun
 
@@ -45,3 +45,13 @@ def test_alerts_come_at_once_and_once(spark):
     assert arrive([(2, 1, 1, 1, 8, 6, 7), (3, 2, 1, 1, 5, 6, 7)], [(9, 3, 6, None)]) == first
     assert arrive([(2, 1, 1, 1, 8, 6, 7), (1, 1, 1, 1, 5, 6, 7)], [(9, 3, 6, None)]) == first
     assert arrive([(4, 1, 1, 1, 8, 1, 7)], []) == sorted([*first, ("classroom", 7, 4, 1), ("group", 8, 4, 2)])
+
+
+def test_claims_are_not_handled_one_by_one_in_python(spark, capsys):
+    folder = fresh_dir(spark, "clash-plan")
+    lessons, enrolments = spark.createDataFrame([], LESSON), spark.createDataFrame([], ENROLMENT)
+    for rows, name in ((lessons, "lessons"), (enrolments, "enrolments")):
+        rows.write.parquet(f"{folder}/{name}")
+    clash_alerts(folder_stream(spark, f"{folder}/lessons", lessons), folder_stream(spark, f"{folder}/enrolments", enrolments)).explain()
+    plan = capsys.readouterr().out
+    assert "StreamingSymmetricHashJoin" in plan and "Pandas" not in plan
