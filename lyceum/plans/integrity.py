@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.plans.params import DEFAULT_AS_OF
-from lyceum.session import checkpoint_root, fresh_dir
+from lyceum.session import checkpoint_root, fresh_dir, side_by_side
 from lyceum.sources.tables import Tables
 
 RESULT_COLUMNS = ["table_name", "rule", "row_key", "n_rows"]
@@ -255,6 +255,19 @@ def unique_rule(cols: list[str], role: str | None = None) -> str:
     return "unique:" + (f"{ROLE_PROFILES[role]}." if role else "") + ",".join(cols)
 
 
+# Table rows whose keys one task compares.
+ROWS_PER_TASK = 250_000
+
+
+def _dealt_by_key(entries: DataFrame, t: Mapping[str, DataFrame]) -> DataFrame:
+    """``entries`` dealt out by key, to more tasks the more rows the tables hold.
+
+    Nearly all keys differ, so counting them before they are dealt out would only fill each task's memory.
+    """
+    rows = sum(side_by_side(entries.sparkSession, [t[name].count for name in CHECKED_TABLES]))
+    return entries.repartition(rows // ROWS_PER_TASK + 1, "table_name", "rule", "row_key")
+
+
 def _stacked_duplicates(df: DataFrame, table: str, keys: list[tuple[list[str], str | None]]) -> DataFrame:
     """All of a table's unique keys in one scan: each row yields one (table, rule, key text) entry per
     key without a null part.  Keys are numbers or single text columns, so the key text identifies the
@@ -276,7 +289,8 @@ def check_unique(t: Mapping[str, DataFrame]) -> DataFrame:
     )
     frames = [_stacked_duplicates(t[name], name, keys) for name, keys in UNIQUE_KEYS.items()]
     frames.append(_stacked_duplicates(programs, "course", [(cols, None) for cols in PROGRAM_KEYS]))
-    return _count_entries(reduce(DataFrame.unionByName, frames), 2)
+    entries = reduce(DataFrame.unionByName, frames)
+    return _count_entries(_dealt_by_key(entries, t), 2)
 
 
 def check_partial_unique(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -465,9 +479,10 @@ def integrity_report(t: Mapping[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF.
         F.explode(F.array_compact(F.array(*[_key_entry("unique:" + ",".join(c), c) for c in PROGRAM_KEYS]))).alias("e"),
     )
     entries = reduce(DataFrame.unionByName, [_table_entries(t, name, as_of) for name in CHECKED_TABLES] + [program_entries])
+    entries = _dealt_by_key(entries.select("table_name", "e.*"), t)
     counted = (
-        entries.groupBy("table_name", F.col("e.rule").alias("rule"), F.col("e.row_key").alias("row_key"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.max("e.least").alias("_least"))
+        entries.groupBy("table_name", "rule", "row_key")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.max("least").alias("_least"))
         .where(F.col("n_rows") >= F.col("_least"))
         .select(*RESULT_COLUMNS)
     )

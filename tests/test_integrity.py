@@ -88,3 +88,14 @@ def test_an_email_is_unique_within_a_role(spark, sf_small):
     for check in (integrity.check_unique, integrity.integrity_report):
         found = check(t).where("table_name = 'account' and rule like 'unique:%'").collect()
         assert [(r.rule, r.row_key, r.n_rows) for r in found] == [("unique:teacher.email", "two@example.org", 2)]
+
+
+def test_keys_of_larger_tables_go_to_more_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(integrity, "ROWS_PER_TASK", 1000, raising=False)
+    t = Tables(spark, sf_small)
+    for name in integrity.CHECKED_TABLES:
+        t = t.with_table(name, t[name].limit(0))
+    few, many = (t.with_table("schedule_ack", spark.range(n).selectExpr("id div 2 as schedule_version_id", "0L as teacher_id")) for n in (10, 40_000))
+    assert integrity.check_unique(few).rdd.getNumPartitions() == 1
+    found = integrity.check_unique(many)
+    assert found.rdd.getNumPartitions() == 41 and found.count() == 20_000
