@@ -28,7 +28,8 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     Breadth-first: step k extends the pairs first found at step k - 1 by one
     edge and keeps only pairs not seen before, so the first depth found is the
     shortest.  Only each step's new pairs are checkpointed; the reached set is
-    the union of those steps, never rewritten.  ``edges`` has columns src, dst.
+    the union of those steps, never rewritten.  Pairs meet by sorting, as broadcasts
+    would pass many steps' pairs through the driver.  ``edges`` has columns src, dst.
     """
     e = _cut(edges.select("src", "dst").dropna().distinct())
     steps = [e.withColumn("depth", F.lit(1))]
@@ -37,11 +38,11 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         reached = reduce(DataFrame.unionByName, steps).select("src", "dst")
         step = (
             frontier.select("src", F.col("dst").alias("mid"), "depth")
-            .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
+            .join(e.select(F.col("src").alias("mid"), "dst").hint("merge"), "mid")
             .groupBy("src", "dst")
             .agg((F.min("depth") + 1).alias("depth"))
         )
-        new = _cut(step.join(reached, ["src", "dst"], "left_anti"))
+        new = _cut(step.join(reached.hint("merge"), ["src", "dst"], "left_anti"))
         if new.isEmpty():
             break
         steps.append(new)

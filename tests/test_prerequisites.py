@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from lyceum.operators import graph
 from lyceum.plans import prerequisites as pq
 from tests.oracle import assert_same, duck
 
@@ -42,3 +43,17 @@ def test_hand_made_graph(spark):
     assert depth == {1: 2, 2: 1, 3: 0, 4: None, 5: None, 6: None, 7: None, 8: 1}
     comps = {r.course_id: (r.component_id, r.component_size) for r in pq.program_course_components(course).collect()}
     assert comps == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1)}
+
+
+def test_closure_sends_no_pairs_through_the_driver(spark, monkeypatch):
+    plans, cut = [], graph._cut
+
+    def watched(df):
+        done = cut(df)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return done
+
+    monkeypatch.setattr(graph, "_cut", watched)
+    edges = spark.createDataFrame([(i, i + 1) for i in range(5)], "src long, dst long")
+    assert graph.transitive_closure(edges).count() == 15
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
