@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from lyceum.plans import rebalance, recommendations
@@ -28,6 +30,46 @@ def test_recommendations_by_hand(spark):
     assert got == {(1, 1, 2): pytest.approx(2 / 3), (1, 2, 3): pytest.approx(1 / 3), (2, 1, 3): pytest.approx(1 / 3 + 1 / 2)}
 
 
+@pytest.mark.parametrize("popular", [0, 8, 1024])
+def test_best_courses_against_all_scores(monkeypatch, popular):
+    """Students with few, some or only popular courses, and offers in several batches."""
+    monkeypatch.setattr(recommendations, "POPULAR", popular)
+    monkeypatch.setattr(recommendations, "STEP", 50)
+    rng = np.random.default_rng(popular)
+    taken = [sorted({1, *rng.integers(1, 40, rng.integers(0, 6))} if i % 3 else {*rng.integers(1, 40, 2)}) for i in range(90)]
+    both = Counter((int(a), int(b)) for t in taken for a in t for b in t)
+    students = pa.table({"id": range(90), "courses": [[int(a) for a in t] for t in taken], "counts": [[both[int(a), int(a)] for a in t] for t in taken]})
+    offers = [[(a, n) for (a, b), n in sorted(both.items()) if b == c != a] for c in range(1, 40)]
+    offers = pa.table({"id": range(1, 40), "courses": [[a for a, _ in o] for o in offers], "counts": [[n for _, n in o] for o in offers]})
+    best_id, best = recommendations.best_courses(students, iter(offers.to_batches(16)), 5)
+    for t, found, scores in zip(taken, best_id, best):
+        want = {b: sum(both[int(a), b] / both[int(a), int(a)] for a in t) for b in range(1, 40) if b not in t}
+        want = sorted((-round(x, 10), b) for b, x in want.items() if x)[:5]
+        assert [(-round(x, 10), b) for b, x in zip(found.tolist(), scores.tolist()) if x > 0] == want
+
+
+def shuffled_rows(plan) -> int:
+    """Rows written by all shuffles of an executed plan."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_recommendations_shuffle_no_scores_of_all_courses(spark):
+    rng = random.Random(3)
+    course = spark.createDataFrame([(c, None) for c in range(300)], "course_id long, prereq_course_ids array<long>")
+    groups = spark.createDataFrame([(c, c) for c in range(300)], "group_id long, course_id long")
+    enrollment = spark.createDataFrame([(s, g) for s in range(2000) for g in (0, rng.randrange(300), rng.randrange(300))], "student_id long, group_id long")
+    grades = spark.createDataFrame([], "student_user_id long, course_id long, passed boolean")
+    best = recommendations.recommend_courses(course, groups, enrollment, grades)
+    assert len(best.collect()) == 2000 * 5
+    assert shuffled_rows(best._jdf.queryExecution().executedPlan()) < 2000 * 300 / 4
+
+
 def check_moves(groups, seats, moves):
     """``groups``: id -> (siblings, capacity); ``seats``: open (student, group) pairs."""
     seats = {(s, g) for s, g in seats if g in groups}
