@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from lyceum.functions.numeric import NONE_LABEL
 from lyceum.sources.tables import read_table
 
+# Cells of the wide course matrix that a task fills at a time.
+CELLS = 1 << 24
 
 def teacher_label(fio: F.Column, qualification: F.Column) -> F.Column:
     """'fio (qualification)'; null when either part is null."""
@@ -66,15 +73,29 @@ def course_cooccurrence(course: DataFrame, courses: list[int] | None = None) ->
     members = program_membership(course).select("course_id").distinct()
     if courses is None:
         courses = [r[0] for r in members.collect()]
-    courses = sorted(int(c) for c in courses)
-    pairs = course_pairs_sharing_program(course)
-    wide = pairs.groupBy("row_course").pivot("col_course", courses).agg(F.max(F.lit(1)))
-    rows = members.select(F.col("course_id").alias("row_course"))
-    if courses:
-        rows = rows.where(F.col("row_course").isin(courses))
-    out = rows.join(wide, "row_course", "left")
-    cells = [F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("int").alias(f"c_{c}") for c in courses]
-    return out.select("row_course", *cells)
+    ids = np.unique(np.array(courses, np.int64))
+    pairs = course_pairs_sharing_program(course).groupBy("row_course").agg(F.collect_list("col_course").alias("others"))
+    rows = members.select(F.col("course_id").cast("long").alias("row_course")).join(pairs, "row_course", "left")
+    columns = ["row_course", *(f"c_{c}" for c in ids.tolist())]
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, CELLS // max(1, len(ids)))
+        schema = pa.schema([(c, pa.int32() if i else pa.int64()) for i, c in enumerate(columns)])
+        for batch in batches:
+            if len(ids):
+                batch = batch.filter(pa.compute.is_in(batch.column("row_course"), pa.array(ids)))
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                others = part.column("others")
+                row, other = pa.compute.list_parent_indices(others).to_numpy(), others.flatten().to_numpy()
+                shown = np.isin(other, ids)
+                cells = np.zeros((len(ids), part.num_rows), np.int32)
+                cells[np.searchsorted(ids, other[shown]), row[shown]] = 1
+                yield pa.RecordBatch.from_arrays([part.column("row_course"), *map(pa.array, cells)], schema=schema)
+
+    # The rows are short until they are filled, so their number of tasks must follow the cells.
+    rows = rows.repartition(1 + len(ids) ** 2 // CELLS, "row_course")
+    return rows.mapInArrow(fill, StructType([StructField(n, IntegerType() if i else LongType()) for i, n in enumerate(columns)]))
 
 
 def run_course_teacher_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,3 +83,13 @@ def test_cooccurrence_matrix_matches_pairs(spark, sf_small):
             assert r[c] == (1 if (r.row_course, i) in pairs else 0)
         assert r[f"c_{r.row_course}"] == 0
     assert all((b, a) in pairs for a, b in pairs)
+
+
+def test_cooccurrence_matrix_plan_does_not_grow_with_courses(spark):
+    course = spark.createDataFrame([(c, [(c // 3,), (c % 2 + 100,)] if c else None) for c in range(40)], "course_id long, programs array<struct<program_id: long>>")
+    few, many = (catalogue.course_cooccurrence(course, ids) for ids in ([7, 3, 8, 99], range(1, 40)))
+    assert sorted(tuple(r) for r in few.collect()) == [(3, 0, 1, 0, 0), (7, 1, 0, 1, 0), (8, 0, 1, 0, 0)]
+    wide = {r.row_course: tuple(r)[1:] for r in many.collect()}
+    assert wide == {a: tuple(int(a != b and (a // 3 == b // 3 or a % 2 == b % 2)) for b in range(1, 40)) for a in range(1, 40)}
+    lines = [df._jdf.queryExecution().optimizedPlan().toString().lower() for df in (few, many)]
+    assert not any("pivot" in plan or "coalesce" in plan for plan in lines)
