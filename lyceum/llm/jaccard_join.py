@@ -87,16 +87,18 @@ def _agree(both: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def shared_prefix_codes(sets: DataFrame) -> DataFrame:
-    """``code, place, set_id, n_shingles, sets`` of all prefix codes that occur in several different sets."""
+    """``code, place, set_id, n_shingles, sets`` of all prefix codes that occur in several different sets.
+
+    The codes are by far the largest table here, so they are dealt out only once.
+    """
     codes = sets.select("set_id", "n_shingles", F.posexplode("codes").alias("place", "code"))
-    repeated = codes.groupBy("code").count().where("count > 1").select("code")
-    shared = stored(codes.join(repeated, "code").distinct(), "shared-codes")
-    counts = shared.groupBy("code").agg(F.count("*").alias("sets")).where("sets > 1")
-    return stored(shared.join(counts, "code"), "shared-codes")
+    found = F.count("*").over(Window.partitionBy("code"))
+    repeated = codes.withColumn("sets", found).where("sets > 1").drop("sets").distinct()
+    return stored(repeated.withColumn("sets", found).where("sets > 1"), "shared-codes")
 
 
 def prefix_lengths(shared: DataFrame, percent: int) -> DataFrame:
-    """``set_id, length, matches, crowded`` of the sets with frequent codes near their beginning.
+    """``set_id, length, frequent, matches, crowded`` of the sets with ``frequent`` codes near their beginning.
 
     ``matches`` rare codes at least are shared with any similar set, unless both are ``crowded``.
     """
@@ -109,26 +111,38 @@ def prefix_lengths(shared: DataFrame, percent: int) -> DataFrame:
     )
     length = F.least(base + F.least("frequent", F.lit(SPARE)), "n_shingles")
     rare = length - must - F.col("frequent")
-    return met.select("set_id", length.alias("length"), rare.alias("rare")).select(
-        "set_id", "length", F.when(F.col("rare") > 0, F.col("rare")).otherwise(MATCHES).alias("matches"), (F.col("rare") <= 0).alias("crowded")
+    return met.select("set_id", length.alias("length"), "frequent", rare.alias("rare")).select(
+        "set_id", "length", "frequent", F.when(F.col("rare") > 0, F.col("rare")).otherwise(MATCHES).alias("matches"), (F.col("rare") <= 0).alias("crowded")
     )
 
 
 def prefix_candidates(shared: DataFrame, lengths: DataFrame, percent: int) -> DataFrame:
-    """``a, b, shared``: pairs of sets that share as many rare prefix codes as similar ones must."""
+    """``a, b, shared``: pairs of sets that share as many rare prefix codes as similar ones must.
+
+    Up to the last of these codes, two sets can have only frequent ones in common besides.  Pairs that would not be
+    similar even if they agreed in all codes after it are left out.
+    """
     must = F.floor(F.col("n_shingles") * (100 - percent) / 100)
     rare = stored(
         shared.where(F.col("sets") <= FREQUENT).join(lengths, "set_id", "left")
         .where(F.col("place") < F.coalesce("length", must + MATCHES))
-        .select("code", "set_id", "n_shingles", F.coalesce("matches", F.least(F.lit(MATCHES), F.col("n_shingles") - must)).alias("matches")),
+        .select(
+            "code", "set_id", "n_shingles", (F.col("n_shingles") - F.col("place") - 1).alias("after"), F.coalesce("frequent", F.lit(0)).alias("frequent"),
+            F.coalesce("matches", F.least(F.lit(MATCHES), F.col("n_shingles") - must)).alias("matches"),
+        ),
         "prefix-codes",
     )
     a, b = rare.alias("a"), rare.alias("b")
     met = a.join(b, (F.col("a.code") == F.col("b.code")) & (F.col("a.set_id") < F.col("b.set_id")) & _alike(F.col("a.n_shingles"), F.col("b.n_shingles"), percent))
+    unseen = F.least("a.after", "b.after") + F.least("a.frequent", "b.frequent")
     return (
         met.groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-        .agg(F.count("*").alias("shared"), F.first(F.least("a.matches", "b.matches")).alias("matches"))
-        .where("shared >= matches").select("a", "b", "shared")
+        .agg(
+            F.count("*").alias("shared"), F.first(F.least("a.matches", "b.matches")).alias("matches"), F.min(unseen).alias("unseen"),
+            F.first("a.n_shingles").alias("size_a"), F.first("b.n_shingles").alias("size_b"),
+        )
+        .where((F.col("shared") >= F.col("matches")) & _agree(F.col("shared") + F.col("unseen"), F.col("size_a"), F.col("size_b"), percent))
+        .select("a", "b", "shared")
     )
 
 
@@ -162,12 +176,29 @@ def compared_with_centre(members: DataFrame, sets: DataFrame, percent: int) -> D
     })
 
 
+def maybe_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that may agree to ``percent`` as far as the last 16 bits of their codes tell.
+
+    Codes of one set that end alike count once here, so as many as either set loses by that may be in common besides.
+    """
+    ends = sets.select("set_id", F.size("codes").alias("size"), F.array_distinct(F.transform("codes", lambda c: F.shiftright(F.shiftleft(c, 48), 48).cast("short"))).alias("ends"))
+    met = pairs.select("a", "b").join(ends.alias("x"), F.col("a") == F.col("x.set_id")).join(ends.alias("y"), F.col("b") == F.col("y.set_id"))
+    lost = F.least(*(F.col(f"{x}.size") - F.size(f"{x}.ends") for x in "xy"))
+    both = F.size(F.array_intersect("x.ends", "y.ends")) + lost
+    return met.where(_agree(both, F.col("x.size"), F.col("y.size"), percent)).select("a", "b")
+
+
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets agree to ``percent``."""
+    """The pairs ``a, b`` whose whole sets agree to ``percent``.
+
+    Most pairs drop out by a quarter of the bytes of their sets.  Only the others' sets are dealt out whole.
+    """
+    near = stored(maybe_similar(pairs, sets, percent), "near-pairs")
     codes = sets.select("set_id", "codes")
-    met = pairs.select("a", "b").join(codes.alias("x"), F.col("a") == F.col("x.set_id")).join(codes.alias("y"), F.col("b") == F.col("y.set_id"))
-    both = F.size(F.array_intersect("x.codes", "y.codes"))
-    return met.where(_agree(both, F.size("x.codes"), F.size("y.codes"), percent)).select("a", "b")
+    x = codes.join(_sent(near), F.col("a") == F.col("set_id")).select("a", "b", F.col("codes").alias("codes_a"))
+    y = codes.join(_sent(near.select(F.col("b").alias("set_id"))), "set_id", "left_semi").select(F.col("set_id").alias("b"), F.col("codes").alias("codes_b"))
+    both = F.size(F.array_intersect("codes_a", "codes_b"))
+    return x.join(y, "b").where(_agree(both, F.size("codes_a"), F.size("codes_b"), percent)).select("a", "b")
 
 
 def around_centres(around: DataFrame, group: DataFrame, percent: int) -> DataFrame:

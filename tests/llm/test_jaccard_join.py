@@ -55,3 +55,43 @@ def test_copies_passages_and_chains(spark, monkeypatch, frequent):
         texts.append(chain)
     docs = spark.createDataFrame([(i * 7 % 1000, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
     _check(docs)
+
+
+def _sets(spark, sets):
+    return spark.createDataFrame([(i, len(s), sorted(s)) for i, s in sets.items()], "set_id long, n_shingles long, codes array<long>")
+
+
+def test_prefix_codes_are_dealt_out_once(spark, monkeypatch, capsys):
+    """Also where they are too many to be sent to every task."""
+    stored = []
+    monkeypatch.setattr(jaccard_join, "stored", lambda df, purpose: stored.append(df) or df)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shared = jaccard_join.shared_prefix_codes(_sets(spark, {1: {5, 6}, 2: {6, 7}, 3: {6, 7, 8}}).union(_sets(spark, {1: {5, 6}})))
+        capsys.readouterr()
+        shared.explain()
+        plan = capsys.readouterr().out
+        assert sorted((r.code, r.place, r.set_id, r.sets) for r in shared.collect()) == [(6, 0, 2, 3), (6, 0, 3, 3), (6, 1, 1, 3), (7, 1, 2, 2), (7, 1, 3, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(stored) == 1
+    assert plan.count("Exchange") == 1
+
+
+def test_pairs_too_far_apart_are_no_candidates(spark):
+    """Sets 1 and 2 share just enough codes near their beginnings, but too late; 1 and 3 are similar."""
+    one = set(range(0, 1000, 10))
+    sets = _sets(spark, {1: one, 2: {c if 150 <= c <= 200 else c + 1 for c in one}, 3: one - {0, 500} | {3, 503}})
+    shared = jaccard_join.shared_prefix_codes(sets)
+    found = jaccard_join.prefix_candidates(shared, jaccard_join.stored(jaccard_join.prefix_lengths(shared, 85), "lengths"), 85)
+    assert [(r.a, r.b) for r in found.collect()] == [(1, 3)]
+
+
+def test_codes_that_end_alike(spark):
+    """Such codes tell nothing before whole sets are compared, but lose no similar pair and link no other."""
+    one = {i << 16 for i in range(100)}
+    sets = _sets(spark, {1: one, 2: {c for c in one if c >> 16 != 7} | {-5}, 3: {c + (1 << 40) for c in one}, 4: set(range(100)), 5: set(range(50, 150))})
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (4, 5)], "a long, b long")
+    assert sorted(map(tuple, jaccard_join.maybe_similar(pairs, sets, 85).collect())) == [(1, 2), (1, 3), (2, 3)]
+    assert [tuple(r) for r in jaccard_join.similar(pairs, sets, 85).collect()] == [(1, 2)]
